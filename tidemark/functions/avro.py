@@ -183,15 +183,16 @@ def decode_batch(column: pa.Array) -> list[pa.Array]:
     for field in ("reading_id", "device_id", "metric"):
         texts[field], pos = f.string(pos, field)
 
-    branch = f.byte(pos)
-    f.fail(pos + 1 > f.length, "value: union index cut short")
-    f.fail((branch != 0) & (branch != 2), "value: bad union index")
-    has_double = branch == 2
-    f.fail(has_double & (pos + 9 > f.length), "value: double cut short")
-    idx = np.where(f.ok & has_double, f.start + pos + 1, 0)[:, None] + np.arange(8)
+    branch, body, complete = f.varint(pos, 10)
+    f.fail(~complete, "value: union index cut short")
+    f.fail((branch != 0) & (branch != 1), "value: bad union index")
+    has_double = branch == 1
+    pos = np.where(f.ok, body, pos)
+    f.fail(has_double & (pos + 8 > f.length), "value: double cut short")
+    idx = np.where(f.ok & has_double, f.start + pos, 0)[:, None] + np.arange(8)
     doubles = np.ascontiguousarray(f.data[idx]).view("<f8").ravel()
     value_ok = f.ok & has_double
-    pos = np.where(f.ok, np.where(has_double, pos + 9, pos + 1), pos)
+    pos = np.where(f.ok & has_double, pos + 8, pos)
 
     texts["unit"], pos = f.string(pos, "unit")
 

@@ -90,3 +90,21 @@ def next_commits(read: DataFrame, starts: DataFrame, group: str = INGEST_GROUP,
         F.current_timestamp().alias("commit_time"),
         F.lit("").alias("metadata"),
     )
+
+
+# Reference SQL (DuckDB): lag of every consumer group of the topic on every log partition.
+CONSUMER_LAG_SQL = """
+WITH b AS (SELECT partition, min("offset") AS log_start_offset, max("offset") + 1 AS log_end_offset
+           FROM reading_log WHERE topic = 'sensor-readings' GROUP BY partition),
+g AS (SELECT DISTINCT group_id FROM group_offsets WHERE topic = 'sensor-readings'),
+c AS (SELECT group_id, partition, max(committed_offset) AS committed_offset
+      FROM group_offsets WHERE topic = 'sensor-readings' GROUP BY group_id, partition),
+j AS (SELECT g.group_id, b.partition, b.log_start_offset, b.log_end_offset, c.committed_offset,
+             CASE WHEN c.committed_offset >= b.log_start_offset THEN c.committed_offset
+                  ELSE b.log_start_offset END AS position
+      FROM g CROSS JOIN b
+      LEFT JOIN c ON c.group_id = g.group_id AND c.partition = b.partition)
+SELECT group_id, partition, log_start_offset, log_end_offset, committed_offset, position,
+       log_end_offset - position AS lag
+FROM j
+"""

@@ -188,3 +188,98 @@ def quality_report(
         threshold[F.col("check")].alias("threshold"),
     ).withColumn("passed", F.coalesce(F.col("observed") <= F.col("threshold"), F.lit(False)))
     return report.select(*QUALITY_REPORT.fieldNames())
+
+
+# Reference SQL (DuckDB, over tables registered as views under their names), stating what the
+# checks above return with their default parameters and as_of 2026-03-09 06:00:00 UTC.
+
+NULL_RATE_SQL = """
+SELECT day, device_id, metric, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       (count(*) FILTER (WHERE value IS NULL))::DOUBLE / count(*) AS null_rate,
+       (count(*) FILTER (WHERE value IS NULL))::DOUBLE / count(*) <= 0.05 AS passed
+FROM readings_raw
+GROUP BY day, device_id, metric
+"""
+
+RANGE_SQL = """
+SELECT r.day, r.metric, count(r.value) AS evaluated,
+       count(*) FILTER (WHERE isnan(r.value) OR r.value < l.lo OR r.value > l.hi) AS out_of_range,
+       CASE WHEN count(r.value) > 0 THEN
+         (count(*) FILTER (WHERE isnan(r.value) OR r.value < l.lo OR r.value > l.hi))::DOUBLE
+         / count(r.value) END AS out_rate,
+       coalesce(CASE WHEN count(r.value) > 0 THEN
+         (count(*) FILTER (WHERE isnan(r.value) OR r.value < l.lo OR r.value > l.hi))::DOUBLE
+         / count(r.value) END <= 0.03, false) AS passed
+FROM readings_raw r JOIN metric_limits l ON r.metric = l.metric
+GROUP BY r.day, r.metric
+"""
+
+FRESHNESS_SQL = """
+SELECT device_id, metric, max(event_time) AS last_event_time,
+       epoch_ms(TIMESTAMPTZ '2026-03-09 06:00:00+00') - epoch_ms(max(event_time)) AS age_ms,
+       epoch_ms(TIMESTAMPTZ '2026-03-09 06:00:00+00') - epoch_ms(max(event_time)) > 300000 AS stale
+FROM readings_raw
+GROUP BY device_id, metric
+"""
+
+GAP_SQL = """
+SELECT device_id, metric, prev AS gap_start, event_time AS gap_end,
+       epoch_ms(event_time) - epoch_ms(prev) AS gap_ms
+FROM (SELECT device_id, metric, event_time,
+             lag(event_time) OVER (PARTITION BY device_id, metric ORDER BY event_time) AS prev
+      FROM readings_raw)
+WHERE prev IS NOT NULL AND epoch_ms(event_time) - epoch_ms(prev) > 60000
+"""
+
+DUPLICATE_KEY_SQL = """
+SELECT reading_id, sum(n)::BIGINT AS occurrences, count(*) AS variants
+FROM (SELECT reading_id, device_id, metric, value, unit, event_time, day, count(*) AS n
+      FROM readings_raw GROUP BY ALL)
+GROUP BY reading_id
+HAVING sum(n) > 1
+"""
+
+SCORECARD_SQL = """
+WITH g AS (
+  SELECT r.*, l.lo, l.hi,
+         epoch_ms(r.event_time) - epoch_ms(lag(r.event_time) OVER (
+           PARTITION BY r.day, r.device_id, r.metric ORDER BY r.event_time)) AS diff
+  FROM readings_raw r LEFT JOIN metric_limits l ON r.metric = l.metric)
+SELECT day, device_id, metric, count(*) AS rows,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       CASE WHEN max(lo) IS NOT NULL THEN
+         count(*) FILTER (WHERE isnan(value) OR value < lo OR value > hi) END AS out_of_range,
+       max(diff) AS max_gap_ms,
+       count(*) - count(DISTINCT reading_id) AS extra_copies
+FROM g
+GROUP BY day, device_id, metric
+"""
+
+QUALITY_REPORT_SQL = """
+WITH r AS (SELECT r.*, l.lo, l.hi FROM readings_raw r LEFT JOIN metric_limits l ON r.metric = l.metric),
+s AS (SELECT device_id, metric, max(event_time) AS last FROM readings_raw GROUP BY ALL),
+p AS (SELECT epoch_ms(event_time) - epoch_ms(lag(event_time) OVER (
+        PARTITION BY device_id, metric ORDER BY event_time)) AS d FROM readings_raw),
+i AS (SELECT reading_id, count(*) AS n FROM readings_raw GROUP BY reading_id),
+c AS (
+  SELECT 'null_rate' AS "check", count(*) AS evaluated,
+         count(*) FILTER (WHERE value IS NULL) AS failed, 0.05 AS threshold FROM r
+  UNION ALL
+  SELECT 'range', count(*) FILTER (WHERE lo IS NOT NULL AND value IS NOT NULL),
+         count(*) FILTER (WHERE lo IS NOT NULL AND (isnan(value) OR value < lo OR value > hi)),
+         0.03 FROM r
+  UNION ALL
+  SELECT 'freshness', count(*),
+         count(*) FILTER (WHERE epoch_ms(TIMESTAMPTZ '2026-03-09 06:00:00+00') - epoch_ms(last) > 300000),
+         0 FROM s
+  UNION ALL
+  SELECT 'gap', count(d), count(*) FILTER (WHERE d > 60000), 0 FROM p
+  UNION ALL
+  SELECT 'duplicate_key', count(*), count(*) FILTER (WHERE n > 1), 0 FROM i)
+SELECT "check", evaluated, failed,
+       CASE WHEN evaluated > 0 THEN failed::DOUBLE / evaluated END AS observed,
+       threshold::DOUBLE AS threshold,
+       coalesce(CASE WHEN evaluated > 0 THEN failed::DOUBLE / evaluated END <= threshold, false) AS passed
+FROM c
+"""

@@ -33,3 +33,16 @@ def minute_rollup(readings: DataFrame, width: str = "1 minute", keys=ROLLUP_KEYS
         "max_value",
         "avg_value",
     )
+
+
+# Reference SQL (DuckDB): one-minute aggregates of the raw table's accepted readings.
+MINUTE_ROLLUP_SQL = """
+SELECT r.device_id, r.metric,
+       to_timestamp(floor(epoch_ms(r.event_time) / 60000.0) * 60) AS window_start,
+       to_timestamp(floor(epoch_ms(r.event_time) / 60000.0) * 60 + 60) AS window_end,
+       count(*) AS reading_count, count(r.value) AS value_count,
+       min(r.value) AS min_value, max(r.value) AS max_value, avg(r.value) AS avg_value
+FROM readings_raw r JOIN metric_limits l ON r.metric = l.metric
+WHERE r.value IS NULL OR (NOT isnan(r.value) AND r.value >= l.lo AND r.value <= l.hi)
+GROUP BY ALL
+"""

@@ -47,3 +47,7 @@ def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> D
     if days is not None:
         df = df.where(F.col("day").isin(list(days)))
     return df
+
+
+# Reference SQL (DuckDB): loading raw readings keeps every row exactly as it is.
+RAW_HISTORY_LOAD_SQL = "SELECT reading_id, device_id, metric, value, unit, event_time, day FROM readings_raw"
