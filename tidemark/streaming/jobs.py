@@ -56,7 +56,7 @@ def _start(frame: DataFrame, sink: str, checkpoint: str, *, mode: str = "append"
 
 def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint: str, *,
                      fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream every decodable message into the day-partitioned raw table.
 
     Nothing is filtered or de-duplicated; undecodable messages are skipped here and left to the
@@ -66,7 +66,7 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
     session.configure(spark)
     guard_sink(spark, table, checkpoint)
     raw_table.create_raw_table(spark, table)
-    stream = logsrc.stream_log(spark, log_path, fmt, options)
+    stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
     return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger,
                   available_now=available_now, name=None)
@@ -74,11 +74,12 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
 
 def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
                        checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
-                       trigger: str = COMMIT_INTERVAL, available_now: bool = False) -> StreamingQuery:
+                       trigger: str = COMMIT_INTERVAL, available_now: bool = False,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream rejected messages, bytes unchanged, with reason and source position."""
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
-    stream = logsrc.stream_log(spark, log_path, fmt, options)
+    stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     decoded = ingest.decode_log(stream, keep=["key"], keep_bytes_as="message")
     rejects = routing.dead_letters(routing.classify(decoded, limits))
     return _start(rejects, sink, checkpoint, trigger=trigger, available_now=available_now)
@@ -87,12 +88,12 @@ def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, si
 def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
                         checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
                         watermark: str = WATERMARK_DELAY, trigger: str = COMMIT_INTERVAL,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream accepted readings into one-minute windows per series; closed windows are
     appended once the watermark passes their end, and later rows for them are dropped."""
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
-    stream = logsrc.stream_log(spark, log_path, fmt, options)
+    stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     decoded = ingest.decode_log(stream)
     kept = routing.accepted(routing.classify(decoded, limits)).withWatermark("event_time", watermark)
     return _start(rollup.minute_rollup(kept), sink, checkpoint, trigger=trigger,
@@ -101,10 +102,11 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
 
 def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base: str, *,
                     fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
-                    available_now: bool = False) -> dict[str, StreamingQuery]:
+                    available_now: bool = False, max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery]:
     """The full streaming job: raw passthrough, dead letters and rollup, each with its own
     checkpoint below ``base/_checkpoints``."""
-    kw = dict(fmt=fmt, options=options, trigger=trigger, available_now=available_now)
+    kw = dict(fmt=fmt, options=options, trigger=trigger, available_now=available_now,
+              max_files_per_trigger=max_files_per_trigger)
     cp = f"{base}/_checkpoints"
     return {
         "raw": start_raw_ingest(spark, log_path, f"{base}/raw", f"{cp}/raw", **kw),
