@@ -19,14 +19,14 @@ def late_row_flags(decoded: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> Da
     computed in offset blocks, so a large partition is not sorted by one task.
     """
     good = decoded.where("decoded").select(
-        "partition", "offset", "event_time", F.unix_millis("event_time").alias("_ms")
+        "partition", "offset", F.unix_millis("event_time").alias("_ms")
     )
     scanned = prior_running_max(good, "partition", "offset", "_ms")
     behind = F.greatest(F.coalesce(F.col("prior_max") - F.col("_ms"), F.lit(0)), F.lit(0))
     return scanned.select(
         "partition",
         "offset",
-        "event_time",
+        F.timestamp_millis("_ms").alias("event_time"),
         behind.cast("long").alias("behind_ms"),
         (behind > delay_ms).alias("is_late"),
     )

@@ -60,33 +60,34 @@ def consumer_lag(log: DataFrame, offsets: DataFrame, topic: str = TOPIC) -> Data
     )
 
 
-def restart_positions(log: DataFrame, offsets: DataFrame, group: str = INGEST_GROUP, topic: str = TOPIC) -> DataFrame:
-    """Per log partition, the first offset a restart of ``group`` reads."""
-    lag = consumer_lag(log, offsets, topic).where(F.col("group_id") == group)
-    bounds = log_bounds(log.where(F.col("topic") == topic)).select("partition", "log_start_offset")
-    # Partitions the group never committed on start at the beginning too.
-    starts = bounds.join(lag.select("partition", "position"), "partition", "left")
-    return starts.select(
-        "partition", F.coalesce(F.col("position"), F.col("log_start_offset")).alias("start_offset")
-    )
+def group_commits(offsets: DataFrame, group: str = INGEST_GROUP, topic: str = TOPIC) -> DataFrame:
+    """``partition, committed_offset``: ``group``'s newest commit per partition of ``topic``."""
+    commits = latest_commits(offsets, topic).where(F.col("group_id") == group)
+    return commits.select("partition", "committed_offset")
+
 
+def messages_after(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Messages a restart from ``commits`` reads: at or after the partition's committed offset,
+    or all of a partition without a commit.
 
-def messages_after(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start offset."""
-    joined = log.join(small(starts), "partition")
-    return joined.where(F.col("offset") >= F.col("start_offset")).drop("start_offset")
+    A commit below the oldest retained offset needs no special case: every retained offset is
+    at least the log start, so the same comparison keeps the whole partition. The log itself is
+    read once, with no pass to find its bounds.
+    """
+    joined = log.join(small(commits), "partition", "left")
+    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
+    return joined.where(keep).drop("committed_offset")
 
 
-def next_commits(read: DataFrame, starts: DataFrame, group: str = INGEST_GROUP, topic: str = TOPIC) -> DataFrame:
-    """Commit rows recording the position after ``read``: greatest offset read plus one per
-    partition, or the unchanged start where nothing new was read."""
-    ends = read.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    joined = starts.join(ends, "partition", "left")
-    return joined.select(
+def next_commits(read: DataFrame, group: str = INGEST_GROUP, topic: str = TOPIC) -> DataFrame:
+    """Commit rows recording the position after ``read``: its greatest offset plus one, for
+    each partition it read from (other partitions keep their commit)."""
+    ends = read.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    return ends.select(
         F.lit(group).alias("group_id"),
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int"),
-        F.coalesce(F.col("_end"), F.col("start_offset")).cast("long").alias("committed_offset"),
+        F.col("committed_offset").cast("long"),
         F.current_timestamp().alias("commit_time"),
         F.lit("").alias("metadata"),
     )

@@ -95,15 +95,15 @@ def raw_ingest_resume(
     if fs.has_children(spark, commits):
         known = known.unionByName(tables.read_offsets(spark, commits))
     starts_path = session.run_dir(spark, "raw_ingest_resume/starts")
-    offsets.restart_positions(log, known, group).write.parquet(starts_path)
-    starts = spark.read.parquet(starts_path)
+    offsets.group_commits(known, group).write.parquet(starts_path)
+    starts = spark.read.schema("partition int, committed_offset bigint").parquet(starts_path)
     batch = offsets.messages_after(log, starts)
     rows = ingest.raw_rows(batch)
     raw_table.create_raw_table(spark, table)
     raw_table.append_raw(rows, table)
-    offsets.next_commits(batch, starts, group).select(*OFFSETS.fieldNames()).write.mode(
-        "append"
-    ).parquet(commits)
+    offsets.next_commits(batch, group).select(*OFFSETS.fieldNames()).write.mode("append").parquet(
+        commits
+    )
     return rows
 
 
@@ -111,9 +111,8 @@ def touched_days_since_commit(spark: SparkSession, tables_dir: str, group: str =
     """Day partitions a restart from ``group``'s commits would append to, with row and series
     counts."""
     session.configure(spark)
-    log = _log(spark, tables_dir)
-    starts = offsets.restart_positions(log, _offsets(spark, tables_dir), group)
-    rows = ingest.raw_rows(offsets.messages_after(log, starts))
+    commits = offsets.group_commits(_offsets(spark, tables_dir), group)
+    rows = ingest.raw_rows(offsets.messages_after(_log(spark, tables_dir), commits))
     per_series = rows.groupBy("day", "device_id", "metric").agg(F.count(F.lit(1)).alias("_n"))
     return per_series.groupBy("day").agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("series")
