@@ -229,22 +229,26 @@ def decode(
     value_col: str = "value",
     keep: list[str] | None = None,
     keep_bytes_as: str | None = None,
+    fields: list[str] | None = None,
 ) -> DataFrame:
     """Decode framed Avro in ``value_col`` into the reading fields.
 
     Returns the ``keep`` columns (default: every column but ``value_col``), the message bytes
-    as ``keep_bytes_as`` when given, then ``reading_id``, ``device_id``, ``metric``, ``value``,
-    ``unit``, ``event_time``, ``decode_error`` and ``decoded``. One output row per input row, in
-    the same partitions; text is kept exactly as sent. Select the columns you need before
-    calling: Spark cannot prune columns through ``mapInArrow``.
+    as ``keep_bytes_as`` when given, then the decoded ``fields`` (default all of
+    ``reading_id``, ``device_id``, ``metric``, ``value``, ``unit``, ``event_time``), and
+    ``decode_error`` and ``decoded``. One output row per input row, in the same partitions;
+    text is kept exactly as sent. Spark cannot prune columns through ``mapInArrow``, so ask
+    only for what the job uses: every column returned crosses the Python boundary.
     """
+    wanted = [f.name for f in DECODED_FIELDS[:6]] if fields is None else list(fields)
+    picks = [i for i, f in enumerate(DECODED_FIELDS) if f.name in wanted or i >= 6]
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
     source = df.select(*keep, df[value_col].alias("__frame"))
     passthrough = [f for f in source.schema.fields if f.name != "__frame"]
     if keep_bytes_as:
         passthrough.append(StructField(keep_bytes_as, BinaryType()))
-    schema = StructType(passthrough + DECODED_FIELDS)
+    schema = StructType(passthrough + [DECODED_FIELDS[i] for i in picks])
     names = [f.name for f in schema.fields]
     kept = list(keep)
 
@@ -254,7 +258,8 @@ def decode(
             arrays = [batch.column(c) for c in kept]
             if keep_bytes_as:
                 arrays.append(frame)
-            yield pa.RecordBatch.from_arrays(arrays + decode_batch(frame), names=names)
+            decoded = decode_batch(frame)
+            yield pa.RecordBatch.from_arrays(arrays + [decoded[i] for i in picks], names=names)
 
     return source.mapInArrow(run, schema)
 

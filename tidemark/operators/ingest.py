@@ -15,13 +15,19 @@ DECODE_COLUMNS = [
 ]
 
 
-def decode_log(log: DataFrame, keep: list[str] | None = None, keep_bytes_as: str | None = None) -> DataFrame:
-    """Decode every message; keeps ``partition``, ``offset`` and any ``keep`` columns.
+def decode_log(
+    log: DataFrame,
+    keep: list[str] | None = None,
+    keep_bytes_as: str | None = None,
+    fields: list[str] | None = None,
+) -> DataFrame:
+    """Decode every message; keeps ``partition``, ``offset`` and any ``keep`` columns, and the
+    decoded ``fields`` (default all).
 
     One row per message: undecodable ones get ``decoded = false`` and a ``decode_error``.
     """
     wanted = ["partition", "offset"] + [c for c in (keep or []) if c not in ("partition", "offset")]
-    return avro.decode(log, value_col="value", keep=wanted, keep_bytes_as=keep_bytes_as)
+    return avro.decode(log, value_col="value", keep=wanted, keep_bytes_as=keep_bytes_as, fields=fields)
 
 
 def decoded_messages(log: DataFrame) -> DataFrame:

@@ -128,21 +128,25 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_row_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable messages with how far they are behind their partition's event-time high mark."""
     session.configure(spark)
-    return lateness.late_row_flags(ingest.decode_log(_log(spark, tables_dir)))
+    return lateness.late_row_flags(ingest.decode_log(_log(spark, tables_dir), fields=["event_time"]))
 
 
 def reopened_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event day, decodable messages and those that arrived after the day had ended."""
     session.configure(spark)
-    decoded = ingest.decode_log(_log(spark, tables_dir), keep=["timestamp"])
+    decoded = ingest.decode_log(_log(spark, tables_dir), keep=["timestamp"], fields=["event_time"])
     return lateness.reopened_days(decoded)
 
 
 # --- dead-letter routing ----------------------------------------------------------------------
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = ingest.decode_log(_log(spark, tables_dir), keep=["key"], keep_bytes_as="message")
+def _classified(spark: SparkSession, tables_dir: str, with_bytes: bool = False) -> DataFrame:
+    log = _log(spark, tables_dir)
+    if with_bytes:
+        decoded = ingest.decode_log(log, keep=["key"], keep_bytes_as="message", fields=["metric", "value"])
+    else:
+        decoded = ingest.decode_log(log, fields=["metric", "value", "event_time"])
     return routing.classify(decoded, _limits(spark, tables_dir))
 
 
@@ -151,9 +155,9 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
     output. Returns ``partition, offset, reason`` for every message."""
     session.configure(spark)
     path = _out(spark, "dead_letter_routing", out)
-    classified = _classified(spark, tables_dir)
+    classified = _classified(spark, tables_dir, with_bytes=True)
     routing.dead_letters(classified).write.mode("append").parquet(path)
-    return classified.select("partition", "offset", "reason")
+    return _classified(spark, tables_dir).select("partition", "offset", "reason")
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +194,9 @@ def minute_rollup(spark: SparkSession, tables_dir: str, out: str | None = None)
 def accepted_minute_rollup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The rollup branch in batch: decode the log, keep what routing accepts, aggregate."""
     session.configure(spark)
-    decoded = ingest.decode_log(_log(spark, tables_dir))
+    decoded = ingest.decode_log(
+        _log(spark, tables_dir), fields=["device_id", "metric", "value", "event_time"]
+    )
     kept = routing.accepted(routing.classify(decoded, _limits(spark, tables_dir)))
     return _write_rollup(spark, rollup.minute_rollup(kept), _out(spark, "accepted_minute_rollup", out))
 

@@ -80,7 +80,7 @@ def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, si
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
-    decoded = ingest.decode_log(stream, keep=["key"], keep_bytes_as="message")
+    decoded = ingest.decode_log(stream, keep=["key"], keep_bytes_as="message", fields=["metric", "value"])
     rejects = routing.dead_letters(routing.classify(decoded, limits))
     return _start(rejects, sink, checkpoint, trigger=trigger, available_now=available_now)
 
@@ -94,7 +94,7 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
-    decoded = ingest.decode_log(stream)
+    decoded = ingest.decode_log(stream, fields=["device_id", "metric", "value", "event_time"])
     kept = routing.accepted(routing.classify(decoded, limits)).withWatermark("event_time", watermark)
     return _start(rollup.minute_rollup(kept), sink, checkpoint, trigger=trigger,
                   available_now=available_now)
