@@ -108,3 +108,30 @@ def test_approx_distinct_within_five_percent(spark):
     for day, n, distinct in rows:
         assert got[day][0] == n
         assert abs(got[day][1] - distinct) <= 0.05 * distinct
+
+
+def test_clock_skew_against_plain_python(spark):
+    tables = data_dir("odd")
+    want = {}
+    for f in read_log(spark, table_path(tables, "reading_log")).collect():
+        got = reference_decode(None if f.value is None else bytes(f.value))
+        if got is None:
+            continue
+        skew = got[5] - round(f.timestamp.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        n, ahead, max_ahead, behind, max_behind = want.get(got[1], (0, 0, None, 0, None))
+        if skew > 60_000:
+            ahead, max_ahead = ahead + 1, skew if max_ahead is None else max(max_ahead, skew)
+        if -skew > 1_800_000:
+            behind, max_behind = behind + 1, -skew if max_behind is None else max(max_behind, -skew)
+        want[got[1]] = (n + 1, ahead, max_ahead, behind, max_behind)
+    got = {
+        r.device_id: (r.messages, r.ahead, r.max_ahead_ms, r.behind, r.max_behind_ms)
+        for r in batch.clock_skew_report(spark, tables).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unit_mismatch_matches_sql(spark, scale):
+    tables = data_dir(scale)
+    assert_same(batch.unit_mismatch_check(spark, tables), *duckdb_rows(tables, quality.UNIT_MISMATCH_SQL))

@@ -45,3 +45,23 @@ def reopened_days(decoded: DataFrame) -> DataFrame:
         F.count_if(late).alias("late_arrivals"),
         F.max(F.when(late, delay)).alias("max_delay_ms"),
     )
+
+
+def clock_skew_report(decoded: DataFrame, ahead_ms: int = 60_000, behind_ms: int = 1_800_000) -> DataFrame:
+    """Per device: how its event times sit against the log's send times.
+
+    ``ahead`` counts readings stamped more than ``ahead_ms`` after they were sent (a clock
+    running fast, which pushes an event-time watermark forward and makes a stream drop other
+    devices' rows); ``behind`` counts readings sent more than ``behind_ms`` after their event
+    time (a slow clock, or a buffer flushed after an outage). ``decoded`` must carry the
+    message ``timestamp``; undecodable messages are ignored.
+    """
+    good = decoded.where("decoded")
+    skew = F.unix_millis("event_time") - F.unix_millis("timestamp")
+    return good.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(skew > ahead_ms).alias("ahead"),
+        F.max(F.when(skew > ahead_ms, skew)).alias("max_ahead_ms"),
+        F.count_if(-skew > behind_ms).alias("behind"),
+        F.max(F.when(-skew > behind_ms, -skew)).alias("max_behind_ms"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timefn import millis_between
 from tidemark.operators.routing import out_of_range, with_limits
 from tidemark.operators.sequence import neighbour_pairs
+from tidemark.sources.tables import small
 from tidemark.schema import QUALITY_REPORT, RAW_COLUMNS
 
 SERIES = ("device_id", "metric")
@@ -122,6 +123,22 @@ def series_quality_scorecard(raw: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
+def unit_mismatch_check(raw: DataFrame, limits: DataFrame, max_rate: float = 0.0) -> DataFrame:
+    """Per (day, metric) of the catalogue: readings whose unit is not the catalogue's unit.
+
+    Units are compared as exact text, so '°C' beside 'celsius' counts as a mismatch; metrics
+    missing from the catalogue have no expected unit and give no row.
+    """
+    catalogue = small(limits.select(F.col("metric").alias("_m"), F.col("unit").alias("expected_unit")))
+    known = raw.join(catalogue, raw["metric"] == catalogue["_m"]).drop("_m")
+    out = known.groupBy("day", "metric", "expected_unit").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~F.col("unit").eqNullSafe(F.col("expected_unit"))).alias("mismatched"),
+    )
+    rate = F.col("mismatched") / F.col("rows")
+    return out.withColumn("mismatch_rate", rate).withColumn("passed", F.col("mismatch_rate") <= max_rate)
+
+
 REPORT_THRESHOLDS = {"null_rate": 0.05, "range": 0.03, "freshness": 0.0, "gap": 0.0, "duplicate_key": 0.0}
 
 
@@ -283,3 +300,12 @@ SELECT "check", evaluated, failed,
        coalesce(CASE WHEN evaluated > 0 THEN failed::DOUBLE / evaluated END <= threshold, false) AS passed
 FROM c
 """
+
+UNIT_MISMATCH_SQL = """
+SELECT r.day, r.metric, l.unit AS expected_unit, count(*) AS rows,
+       count(*) FILTER (WHERE r.unit IS DISTINCT FROM l.unit) AS mismatched,
+       (count(*) FILTER (WHERE r.unit IS DISTINCT FROM l.unit))::DOUBLE / count(*) AS mismatch_rate,
+       (count(*) FILTER (WHERE r.unit IS DISTINCT FROM l.unit))::DOUBLE / count(*) <= 0.0 AS passed
+FROM readings_raw r JOIN metric_limits l ON r.metric = l.metric
+GROUP BY r.day, r.metric, l.unit
+"""

@@ -138,6 +138,13 @@ def reopened_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.reopened_days(decoded)
 
 
+def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, readings stamped well ahead of or behind their send time."""
+    session.configure(spark)
+    decoded = ingest.decode_log(_log(spark, tables_dir), keep=["timestamp"], fields=["device_id", "event_time"])
+    return lateness.clock_skew_report(decoded)
+
+
 # --- dead-letter routing ----------------------------------------------------------------------
 
 
@@ -231,6 +238,11 @@ def duplicate_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_key_check(_raw(spark, tables_dir))
 
 
+def unit_mismatch_check(spark: SparkSession, tables_dir: str, max_rate: float = 0.0) -> DataFrame:
+    session.configure(spark)
+    return quality.unit_mismatch_check(_raw(spark, tables_dir), _limits(spark, tables_dir), max_rate)
+
+
 def approx_distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.configure(spark)
     return quality.approx_distinct_readings(_raw(spark, tables_dir))

@@ -7,7 +7,7 @@ deployment form of the same append (the Iceberg runtime is not bundled here).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import fs
@@ -26,19 +26,15 @@ def create_raw_table(spark: SparkSession, path: str, name: str | None = None) ->
         )
 
 
-def write_distribution(df: DataFrame, writers_per_day: int) -> list[Column]:
-    """Shuffle keys for writing: the day plus a salt, so a day holding most rows (live data
-    nearly all shares one) is written by ``writers_per_day`` tasks instead of one."""
-    salt = F.pmod(F.xxhash64("device_id", "reading_id", "event_time"), F.lit(writers_per_day))
-    return [F.col("day"), salt]
+def append_raw(rows: DataFrame, path: str) -> None:
+    """Append rows (the raw columns) to the table; never upserts or removes anything.
 
-
-def append_raw(rows: DataFrame, path: str, writers_per_day: int = 8) -> None:
-    """Append rows (the raw columns) to the table; never upserts or removes anything."""
-    out = rows.select(*RAW_COLUMNS)
-    out.repartition(*write_distribution(out, writers_per_day)).write.mode("append").partitionBy(
-        "day"
-    ).parquet(path)
+    Rows are hash-distributed by ``day`` through a rebalance, so each day's rows land in few
+    files; adaptive execution splits a day holding most rows (live data nearly all shares one)
+    across many writers and merges small days, keeping files near the advisory size.
+    """
+    out = rows.select(*RAW_COLUMNS).hint("rebalance", "day")
+    out.write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
