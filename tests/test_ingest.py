@@ -129,3 +129,16 @@ def test_reopened_days_against_plain_python(spark):
         for r in batch.reopened_days(spark, tables).collect()
     }
     assert got == want
+
+
+def test_create_named_table_twice_keeps_rows(spark, scratch):
+    path = f"{scratch}/named"
+    raw_table.create_raw_table(spark, path, name="raw_readings_named")
+    rows = spark.read.parquet(table_path(data_dir("sf0.001"), "readings_raw"))
+    raw_table.append_raw(rows, path, name="raw_readings_named")
+    raw_table.create_raw_table(spark, path, name="raw_readings_named")
+    n = spark.read.parquet(table_path(data_dir("sf0.001"), "readings_raw")).count()
+    assert spark.table("raw_readings_named").count() == n
+    assert dict(spark.table("raw_readings_named").dtypes)["day"] == "string"
+    conf = raw_table.iceberg_catalog_conf("lake", "jdbc:postgresql://db/catalog", "s3a://bucket/warehouse")
+    assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"

@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import fs, session
 from tidemark.operators import ingest, lateness, offsets, quality, rollup, routing, synth
@@ -158,13 +159,28 @@ def _classified(spark: SparkSession, tables_dir: str, with_bytes: bool = False)
 
 
 def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Classify every message; rejects (with reason and source position) go to the dead-letter
-    output. Returns ``partition, offset, reason`` for every message."""
+    """Classify every message in one pass and store every outcome, partitioned by ``outcome``.
+
+    The ``outcome=rejected`` partition is the dead-letter output: rejects with their reason,
+    source position and original key and value bytes. Accepted messages keep only their
+    position. Returns ``partition, offset, reason`` for every message, read back.
+    """
     session.configure(spark)
     path = _out(spark, "dead_letter_routing", out)
     classified = _classified(spark, tables_dir, with_bytes=True)
-    routing.dead_letters(classified).write.mode("append").parquet(path)
-    return _classified(spark, tables_dir).select("partition", "offset", "reason")
+    rejected = F.col("reason").isNotNull()
+    classified.select(
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("message")).alias("value"),
+        "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"),
+    ).write.mode("append").partitionBy("outcome").parquet(path)
+    routed = spark.read.schema(StructType(DEAD_LETTER.fields + [StructField("outcome", StringType())])).parquet(path)
+    return routed.select(
+        F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "reason"
+    )
 
 
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +195,8 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(DEAD_LETTER).parquet(path)
+    """The dead-letter output of a routing run stored at ``path``."""
+    return spark.read.schema(DEAD_LETTER).parquet(f"{path}/outcome=rejected")
 
 
 # --- rollups ----------------------------------------------------------------------------------

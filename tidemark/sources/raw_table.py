@@ -15,9 +15,48 @@ from tidemark.schema import RAW, RAW_COLUMNS
 
 RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW.fields)
 
+# Table properties of the raw table on Iceberg: format version 2, Parquet files, rows
+# hash-distributed by partition on write, append-only (no upserts).
+ICEBERG_PROPERTIES = {
+    "format-version": "2",
+    "write.format.default": "parquet",
+    "write.distribution-mode": "hash",
+    "write.upsert.enabled": "false",
+}
 
-def create_raw_table(spark: SparkSession, path: str, name: str | None = None) -> None:
-    """Create the table at ``path`` if absent; an existing table keeps all its rows."""
+
+def iceberg_catalog_conf(catalog: str, jdbc_uri: str, warehouse: str, **extra: str) -> dict:
+    """Spark settings for an Iceberg catalog kept in a JDBC database, files in ``warehouse``.
+
+    Needs the Iceberg Spark runtime on the classpath, which this repository does not bundle;
+    untested here. Pass the result to ``SparkSession.builder.config(map=...)``.
+    """
+    prefix = f"spark.sql.catalog.{catalog}"
+    conf = {
+        prefix: "org.apache.iceberg.spark.SparkCatalog",
+        f"{prefix}.catalog-impl": "org.apache.iceberg.jdbc.JdbcCatalog",
+        f"{prefix}.uri": jdbc_uri,
+        f"{prefix}.warehouse": warehouse,
+    }
+    conf.update({f"{prefix}.{k}": v for k, v in extra.items()})
+    return conf
+
+
+def create_raw_table(spark: SparkSession, path: str | None, name: str | None = None,
+                     using: str = "parquet") -> None:
+    """Create the raw table if absent; an existing table keeps all its rows.
+
+    ``using="parquet"`` makes a day-partitioned Parquet folder at ``path`` (registered as
+    ``name`` when given). ``using="iceberg"`` creates catalog table ``name`` with
+    ``ICEBERG_PROPERTIES`` (untested here: the Iceberg runtime is not bundled).
+    """
+    if using == "iceberg":
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in ICEBERG_PROPERTIES.items())
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({RAW_DDL}) USING iceberg "
+            f"PARTITIONED BY (day) TBLPROPERTIES ({props})"
+        )
+        return
     fs.mkdirs(spark, path)
     if name:
         spark.sql(
@@ -26,14 +65,24 @@ def create_raw_table(spark: SparkSession, path: str, name: str | None = None) ->
         )
 
 
-def append_raw(rows: DataFrame, path: str) -> None:
+def append_to_catalog_table(rows: DataFrame, name: str) -> None:
+    """Append to a catalog table such as the Iceberg raw table; the table's own write
+    distribution applies."""
+    rows.select(*RAW_COLUMNS).writeTo(name).append()
+
+
+def append_raw(rows: DataFrame, path: str, name: str | None = None) -> None:
     """Append rows (the raw columns) to the table; never upserts or removes anything.
 
     Rows are hash-distributed by ``day`` through a rebalance, so each day's rows land in few
     files; adaptive execution splits a day holding most rows (live data nearly all shares one)
-    across many writers and merges small days, keeping files near the advisory size.
+    across many writers and merges small days, keeping files near the advisory size. With a
+    catalog ``name`` the rows go through the catalog, which registers new day partitions.
     """
     out = rows.select(*RAW_COLUMNS).hint("rebalance", "day")
+    if name:
+        out.write.insertInto(name)
+        return
     out.write.mode("append").partitionBy("day").parquet(path)
 
 
