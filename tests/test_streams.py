@@ -133,3 +133,23 @@ def test_all_sinks_have_their_own_checkpoints(spark, scratch):
     decoded = batch.decode_readings(spark, data_dir("sf0.001"))
     assert counts["raw"] == decoded.where("decoded").count()
     assert counts["dead_letter"] >= log_rows - counts["raw"]
+
+
+def test_all_sinks_survive_a_restart(spark, scratch):
+    tables = data_dir("sf0.001")
+    log_path = table_path(tables, "reading_log")
+    limits = read_limits(spark, table_path(tables, "metric_limits"))
+
+    def counts():
+        return {
+            name: spark.read.schema(schema).parquet(f"{scratch}/{name}").count()
+            for name, schema in (("raw", RAW), ("dead_letter", DEAD_LETTER), ("rollup", ROLLUP))
+        }
+
+    for q in jobs.start_all_sinks(spark, log_path, limits, scratch, available_now=True).values():
+        q.awaitTermination()
+    first = counts()
+    for q in jobs.start_all_sinks(spark, log_path, limits, scratch, available_now=True).values():
+        q.awaitTermination()
+    assert counts() == first
+    assert first["raw"] > 0 and first["dead_letter"] > 0 and first["rollup"] > 0
