@@ -20,6 +20,10 @@ from tidemark.sources import raw_table, tables
 
 COMMIT_INTERVAL = "30 seconds"
 WATERMARK_DELAY = "30 seconds"
+# Window state lives in RocksDB on executor disk rather than on the JVM heap, so a large number
+# of open windows (many devices, late data) does not exhaust executor memory. The provider is
+# fixed at a query's first start and recorded in its checkpoint.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class CheckpointMismatch(RuntimeError):
@@ -93,6 +97,7 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
     appended once the watermark passes their end, and later rows for them are dropped."""
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     decoded = ingest.decode_log(stream, fields=["device_id", "metric", "value", "event_time"])
     kept = routing.accepted(routing.classify(decoded, limits)).withWatermark("event_time", watermark)
