@@ -169,27 +169,33 @@ def quality_report(
     pairs = neighbour_pairs(raw, SERIES)
     ids = raw.groupBy("reading_id").agg(F.count(F.lit(1)).alias("_n"))
     gap_ms = millis_between(F.col("later"), F.col("earlier"))
+    # Null and range counts come from one aggregate over the catalogue-joined rows, freshness
+    # and pair counts from one aggregate over the series.
+    values = joined.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(known & F.col("value").isNotNull()).alias("known_values"),
+        F.count_if(known & out_of_range(F.col("value"), F.col("lo"), F.col("hi"))).alias("oor"),
+    )
+    per_series = series.agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count_if(millis_between(_ts(as_of), F.col("_last")) > max_age_ms).alias("stale"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("pairs"),
+    )
+
+    def row(name: str, df: DataFrame, evaluated: str, failed: str) -> DataFrame:
+        return df.select(F.lit(name).alias("check"), F.col(evaluated).alias("evaluated"), F.col(failed).alias("failed"))
+
     checks = [
-        check("null_rate", raw, F.count(F.lit(1)), F.count_if(F.col("value").isNull())),
-        check(
-            "range",
-            joined,
-            F.count_if(known & F.col("value").isNotNull()),
-            F.count_if(known & out_of_range(F.col("value"), F.col("lo"), F.col("hi"))),
-        ),
-        check(
-            "freshness",
-            series,
-            F.count(F.lit(1)),
-            F.count_if(millis_between(_ts(as_of), F.col("_last")) > max_age_ms),
-        ),
+        row("null_rate", values, "rows", "nulls"),
+        row("range", values, "known_values", "oor"),
+        row("freshness", per_series, "series", "stale"),
         check("duplicate_key", ids, F.count(F.lit(1)), F.count_if(F.col("_n") > 1)),
     ]
     # Neighbouring pairs: every row but the first of its series, repeats included; only
     # distinct times can be more than max_gap apart.
-    gap_pairs = series.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("evaluated"))
     gap_failed = pairs.agg(F.count_if(gap_ms > max_gap_ms).alias("failed"))
-    gap_row = gap_pairs.select(F.lit("gap").alias("check"), "evaluated").join(
+    gap_row = per_series.select(F.lit("gap").alias("check"), F.col("pairs").alias("evaluated")).join(
         gap_failed.select(F.lit("gap").alias("check"), "failed"), "check"
     )
     report = checks[0]
