@@ -113,11 +113,14 @@ def test_round_trip_property(spark, rows):
         [(a, b, c, v, u, m) for a, b, c, v, u, m in rows],
         "reading_id string, device_id string, metric string, value double, unit string, ms long",
     ).withColumn("event_time", F.timestamp_millis("ms"))
-    back = avro.decode(avro.encode(df, out="frame", keep=["ms"]), value_col="frame").collect()
+    decoded = avro.decode(avro.encode(df, out="frame", keep=["ms"]), value_col="frame")
+    # Epoch milliseconds are compared in Spark: Python datetimes stop at year 1.
+    back = decoded.select(
+        "reading_id", "device_id", "metric", "unit", "ms", "value", "decoded",
+        F.unix_millis("event_time").alias("back_ms"),
+    ).collect()
     assert len(back) == len(rows)
+    assert all(r.decoded and r.back_ms == r.ms for r in back)
     got = sorted((r.reading_id, r.device_id, r.metric, r.unit, r.ms, repr(r.value)) for r in back)
     want = sorted((a, b, c, u, m, repr(v)) for a, b, c, v, u, m in rows)
-    assert all(r.decoded for r in back)
-    assert [g[:5] for g in got] == [w[:5] for w in want]
-    for r in back:
-        assert round(r.event_time.timestamp() * 1000) == r.ms
+    assert got == want
