@@ -50,8 +50,10 @@ def test_dead_letter_stream_keeps_bytes_and_position(spark, scratch):
     assert same.count() == out.count()
 
 
-def _write_batches(folder, batches):
-    """One Parquet file per micro-batch, with rising modification times."""
+def _write_batches(folder, batches, sent_seconds=None):
+    """One Parquet file per micro-batch, with rising modification times.
+
+    Every message is sent at 23:58:00 plus ``sent_seconds`` (default 0)."""
     os.makedirs(folder)
 
     base_ms = 1704153480000  # 2024-01-01 23:58:00 UTC
@@ -87,7 +89,9 @@ def _write_batches(folder, batches):
             "topic": pa.array(["sensor-readings"] * len(rows)),
             "partition": pa.array([0] * len(rows), pa.int32()),
             "offset": pa.array(offsets, pa.int64()),
-            "timestamp": pa.array([base_ms * 1000] * len(rows), pa.timestamp("us", tz="UTC")),
+            "timestamp": pa.array(
+                [(base_ms + (sent_seconds or 0) * 1000) * 1000] * len(rows), pa.timestamp("us", tz="UTC")
+            ),
         })
         path = f"{folder}/batch-{i}.parquet"
         pq.write_table(table, path)
@@ -153,3 +157,26 @@ def test_all_sinks_survive_a_restart(spark, scratch):
         q.awaitTermination()
     assert counts() == first
     assert first["raw"] > 0 and first["dead_letter"] > 0 and first["rollup"] > 0
+
+
+def test_clock_lead_guard_keeps_the_watermark_honest(spark, scratch):
+    # Message "ahead" is stamped two hours after it was sent, as from a fast device clock.
+    # All messages are sent at 00:03; z, 25 minutes after that, closes the earlier windows.
+    batches = [[("a", 0)], [("ahead", 7200)], [("b", 60)], [("c", 120)], [("z", 1800)]]
+    limits = spark.createDataFrame(
+        [("TEMPERATURE", "celsius", 15.0, 30.0)], "metric string, unit string, lo double, hi double"
+    )
+    results = {}
+    for guard in (None, "30 minutes"):
+        base = f"{scratch}/{'guarded' if guard else 'plain'}"
+        _write_batches(f"{base}/log", batches, sent_seconds=300)
+        jobs.start_minute_rollup(
+            spark, f"{base}/log", limits, f"{base}/rollup", f"{base}/cp", available_now=True,
+            max_files_per_trigger=1, max_clock_lead=guard,
+        ).awaitTermination()
+        rows = spark.read.schema(ROLLUP).parquet(f"{base}/rollup").collect()
+        results[guard] = {r.window_start.strftime("%H:%M"): r.reading_count for r in rows}
+    # Without the guard the fast clock moves the watermark and the on-time c (00:00) is dropped
+    # (Spark filters late rows with the previous batch's watermark, so b still gets in).
+    assert "00:00" not in results[None]
+    assert results["30 minutes"] == {"23:58": 1, "23:59": 1, "00:00": 1}

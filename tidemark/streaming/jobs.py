@@ -10,6 +10,7 @@ a restart from its checkpoint resumes where it stopped without writing any row t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import fs, session
@@ -92,14 +93,27 @@ def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, si
 def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
                         checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
                         watermark: str = WATERMARK_DELAY, trigger: str = COMMIT_INTERVAL,
-                        available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        available_now: bool = False, max_files_per_trigger: int | None = None,
+                        max_clock_lead: str | None = None) -> StreamingQuery:
     """Stream accepted readings into one-minute windows per series; closed windows are
-    appended once the watermark passes their end, and later rows for them are dropped."""
+    appended once the watermark passes their end, and later rows for them are dropped.
+
+    The watermark follows the greatest event time seen, so one device whose clock runs hours
+    ahead moves it for everyone and the stream then drops other devices' on-time rows. With
+    ``max_clock_lead`` (such as "5 minutes"), readings stamped further than that after their
+    send time are kept out of this rollup; they still reach the raw table.
+    """
     session.configure(spark)
     guard_sink(spark, sink, checkpoint)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
-    decoded = ingest.decode_log(stream, fields=["device_id", "metric", "value", "event_time"])
+    decoded = ingest.decode_log(
+        stream, keep=["timestamp"], fields=["device_id", "metric", "value", "event_time"]
+    )
+    if max_clock_lead:
+        decoded = decoded.where(
+            F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_clock_lead}")
+        )
     kept = routing.accepted(routing.classify(decoded, limits)).withWatermark("event_time", watermark)
     return _start(rollup.minute_rollup(kept), sink, checkpoint, trigger=trigger,
                   available_now=available_now)
@@ -107,16 +121,20 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
 
 def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base: str, *,
                     fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
-                    available_now: bool = False, max_files_per_trigger: int | None = None) -> dict[str, StreamingQuery]:
+                    available_now: bool = False, max_files_per_trigger: int | None = None,
+                    max_clock_lead: str | None = None) -> dict[str, StreamingQuery]:
     """The full streaming job: raw passthrough, dead letters and rollup, each with its own
-    checkpoint below ``base/_checkpoints``."""
+    checkpoint below ``base/_checkpoints``. ``max_clock_lead`` guards the rollup's watermark
+    (see ``start_minute_rollup``)."""
     kw = dict(fmt=fmt, options=options, trigger=trigger, available_now=available_now,
               max_files_per_trigger=max_files_per_trigger)
     cp = f"{base}/_checkpoints"
     return {
         "raw": start_raw_ingest(spark, log_path, f"{base}/raw", f"{cp}/raw", **kw),
         "dead_letter": start_dead_letters(spark, log_path, limits, f"{base}/dead_letter", f"{cp}/dead_letter", **kw),
-        "rollup": start_minute_rollup(spark, log_path, limits, f"{base}/rollup", f"{cp}/rollup", **kw),
+        "rollup": start_minute_rollup(
+            spark, log_path, limits, f"{base}/rollup", f"{cp}/rollup", max_clock_lead=max_clock_lead, **kw
+        ),
     }
 
 
@@ -155,8 +173,6 @@ def minute_rollup_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run all three sinks until caught up; returns each sink's row count."""
-    from pyspark.sql import functions as F
-
     base = out or session.run_dir(spark, "all_sinks_stream")
     log_path, limits_path = _paths(tables_dir)
     limits = tables.read_limits(spark, limits_path)
