@@ -1,31 +1,27 @@
-"""File-system checks through Spark's Hadoop configuration (local, HDFS or object stores)."""
+"""Path checks made with Spark's own readers, so they work on any file system Spark reads."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one non-empty file (such as a stream's
+    commit log or a file sink's metadata log)."""
+    try:
+        return spark.read.format("text").load(path).limit(1).count() > 0
+    except AnalysisException:
+        return False
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+def has_hidden_entries(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` exists and lists any file, asking the Hadoop file system.
 
-
-def is_file(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
-
-
-def has_children(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.mkdirs(jpath)
+    Spark's readers skip folders whose names start with ``_``, such as a file sink's
+    ``_spark_metadata`` log, so this check goes to the file system API directly.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    jpath = hadoop.Path(path)
+    filesystem = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(filesystem.exists(jpath)) and len(filesystem.listStatus(jpath)) > 0

@@ -93,7 +93,7 @@ def raw_ingest_resume(
     commits = commit_log or f"{base}/commits"
     log = _log(spark, tables_dir)
     known = _offsets(spark, tables_dir)
-    if fs.has_children(spark, commits):
+    if fs.has_entries(spark, commits):
         known = known.unionByName(tables.read_offsets(spark, commits))
     starts_path = session.run_dir(spark, "raw_ingest_resume/starts")
     offsets.group_commits(known, group).write.parquet(starts_path)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import fs
 from tidemark.schema import LOG, TOPIC
 
 
@@ -34,12 +33,14 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict
     return spark.read.schema(LOG).format(fmt).options(**(options or {})).load(path)
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    """File streams watch a folder; a single file is watched through a glob matching only it."""
-    if fs.is_file(spark, path):
-        folder, _, name = path.rstrip("/").rpartition("/")
-        return f"{folder}/{name[:-1]}[{name[-1]}]"
-    return path
+def _stream_path(path: str) -> str:
+    """The path as a glob matching only itself.
+
+    A file stream rejects a single file as its base path; a glob is accepted and matches the
+    file itself, or, for a folder, the files inside it.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return f"{folder}/{name[:-1]}[{name[-1]}]"
 
 
 def stream_log(
@@ -55,7 +56,7 @@ def stream_log(
     reader = spark.readStream.schema(LOG).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(_stream_path(spark, path))
+    return reader.load(_stream_path(path))
 
 
 def write_log(messages: DataFrame, path: str, fmt: str = "parquet", partitions: int = 0,

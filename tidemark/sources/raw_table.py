@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import fs
 from tidemark.schema import RAW, RAW_COLUMNS
 
 RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW.fields)
@@ -57,7 +56,8 @@ def create_raw_table(spark: SparkSession, path: str | None, name: str | None = N
             f"PARTITIONED BY (day) TBLPROPERTIES ({props})"
         )
         return
-    fs.mkdirs(spark, path)
+    # An empty append creates the partitioned folder and leaves existing rows alone.
+    spark.createDataFrame([], RAW).write.mode("append").partitionBy("day").parquet(path)
     if name:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({RAW_DDL}) USING parquet "

@@ -37,8 +37,8 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     The file sink trusts batch ids in its own log, so a fresh checkpoint (batch ids from 0)
     would see its batches as already committed and drop them.
     """
-    sink_has_log = fs.has_children(spark, f"{sink}/_spark_metadata")
-    checkpoint_started = fs.has_children(spark, f"{checkpoint}/commits") or fs.has_children(
+    sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata")
+    checkpoint_started = fs.has_entries(spark, f"{checkpoint}/commits") or fs.has_entries(
         spark, f"{checkpoint}/offsets"
     )
     if sink_has_log and not checkpoint_started:
@@ -74,7 +74,7 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
     return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger,
-                  available_now=available_now, name=None)
+                  available_now=available_now)
 
 
 def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
