@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB or Python references as multisets of rows."""
+"""Compare Spark results with DuckDB or plain Python results as multisets of rows."""
 
 from __future__ import annotations
 

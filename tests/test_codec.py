@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.reference_decoder import decode as reference_decode
+from tests.plain_decoder import decode as plain_decode
 from tidemark.functions import avro
 from tidemark.sources.log import read_log
 from tidemark.sources.tables import table_path
@@ -44,6 +44,7 @@ def test_golden_bytes(spark):
 
 def test_malformed_frames_are_marked_not_fatal(spark):
     good = bytes.fromhex(GOLDEN["r01"])
+    # Broken frames made up for the test from a good one.
     cases = {
         "null": None,
         "short": good[:4],
@@ -77,7 +78,7 @@ def test_decode_matches_plain_decoder(spark, scale):
     assert len(got) == len(frames)
     for f in frames:
         row = got[(f.partition, f.offset)]
-        want = reference_decode(None if f.value is None else bytes(f.value))
+        want = plain_decode(None if f.value is None else bytes(f.value))
         if want is None:
             assert not row.decoded and row.decode_error
             continue

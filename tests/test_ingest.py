@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.reference_decoder import decode as reference_decode
+from tests.plain_decoder import decode as plain_decode
 from tidemark.plans import batch
 from tidemark.schema import RAW_COLUMNS
 from tidemark.sources import raw_table
@@ -21,7 +21,7 @@ def _log_frames(spark, scale):
 def _expected_raw(frames):
     rows = collections.Counter()
     for f in frames:
-        got = reference_decode(None if f.value is None else bytes(f.value))
+        got = plain_decode(None if f.value is None else bytes(f.value))
         if got is None:
             continue
         rid, dev, met, value, unit, ms = got
@@ -113,7 +113,7 @@ def test_reopened_days_against_plain_python(spark):
     frames = read_log(spark, table_path(tables, "reading_log")).collect()
     want = {}
     for f in frames:
-        got = reference_decode(None if f.value is None else bytes(f.value))
+        got = plain_decode(None if f.value is None else bytes(f.value))
         if got is None:
             continue
         ms = got[5]
@@ -140,5 +140,6 @@ def test_create_named_table_twice_keeps_rows(spark, scratch):
     n = spark.read.parquet(table_path(data_dir("sf0.001"), "readings_raw")).count()
     assert spark.table("raw_readings_named").count() == n
     assert dict(spark.table("raw_readings_named").dtypes)["day"] == "string"
+    # Made-up catalog address and bucket, only to check the settings' shape.
     conf = raw_table.iceberg_catalog_conf("lake", "jdbc:postgresql://db/catalog", "s3a://bucket/warehouse")
     assert conf["spark.sql.catalog.lake"] == "org.apache.iceberg.spark.SparkCatalog"

@@ -5,7 +5,7 @@ import collections
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.reference_decoder import decode as reference_decode
+from tests.plain_decoder import decode as plain_decode
 from tidemark.operators import lateness
 from tidemark.operators.sequence import neighbour_pairs, prior_running_max
 from tidemark.plans import batch
@@ -18,7 +18,7 @@ def test_late_flags_match_ordered_pass(spark):
     frames = read_log(spark, table_path(tables, "reading_log")).collect()
     by_part = collections.defaultdict(list)
     for f in frames:
-        got = reference_decode(None if f.value is None else bytes(f.value))
+        got = plain_decode(None if f.value is None else bytes(f.value))
         if got is not None:
             by_part[f.partition].append((f.offset, got[5]))
     want = {}

@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same, duckdb_rows
 from tests.conftest import data_dir
-from tests.reference_decoder import decode as reference_decode
+from tests.plain_decoder import decode as plain_decode
 from tidemark.operators import quality
 from tidemark.plans import batch
 from tidemark.sources.log import read_log
@@ -23,7 +23,7 @@ def _classify(spark, tables):
     limits = _limits(spark, tables)
     out = {}
     for f in read_log(spark, table_path(tables, "reading_log")).collect():
-        got = reference_decode(None if f.value is None else bytes(f.value))
+        got = plain_decode(None if f.value is None else bytes(f.value))
         if got is None:
             out[(f.partition, f.offset)] = ("malformed", None, f)
             continue
@@ -114,7 +114,7 @@ def test_clock_skew_against_plain_python(spark):
     tables = data_dir("odd")
     want = {}
     for f in read_log(spark, table_path(tables, "reading_log")).collect():
-        got = reference_decode(None if f.value is None else bytes(f.value))
+        got = plain_decode(None if f.value is None else bytes(f.value))
         if got is None:
             continue
         skew = got[5] - round(f.timestamp.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
