@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Tables and stream checkpoints written by the jobs live below it, so they survive the loss of
-    any executor. The setting is read from the session and never invented here.
+    any executor. The setting is read from the session (or the context's checkpoint folder).
+    Only a local session without one gets a new temporary folder; on a cluster a missing
+    setting is an error, as a machine-local folder would not survive executor loss.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get(
+        "spark.checkpoint.dir", None
+    ) or context.getCheckpointDir()
+    if not value and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        value = context.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
