@@ -54,6 +54,8 @@ def test_malformed_frames_are_marked_not_fatal(spark):
         "union": good[:32] + b"\x06" + good[33:],
         "json": b'{"device_id": "device-001"}',
         "trailing": good + b"\x00",
+        # A reading_id length of 2**63 - 1, the largest a varint can state.
+        "huge_length": good[:5] + bytes([0xFE] + [0xFF] * 8 + [0x01]) + good[6:],
     }
     # The union byte sits after three strings; check the index the case above replaces.
     assert good[32] == 0x02

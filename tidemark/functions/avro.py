@@ -133,10 +133,10 @@ class _Frames:
     def string(self, pos: np.ndarray, field: str) -> tuple[pa.Array, np.ndarray]:
         """Read an Avro string per row at ``pos``; returns (string array, position after it)."""
         size, body, complete = self.varint(pos, 10)
-        end = body + size
-        self.fail(
-            ~(complete & (size >= 0) & (end <= self.length)), f"{field}: length cut short or invalid"
-        )
+        # Compared with the bytes left, so a corrupt length near 2**63 cannot overflow.
+        fits = complete & (size >= 0) & (size <= self.length - body)
+        self.fail(~fits, f"{field}: length cut short or invalid")
+        end = np.where(fits, body + size, body)
         out = self._gather(body, np.where(self.ok, size, 0))
         try:
             text = out.cast(pa.large_string())
