@@ -118,3 +118,11 @@ def test_fault_test_feed_laws(spark, scratch):
     frames = feed.groupBy("value").count().where("count > 1")
     ids = decoded.groupBy("reading_id").count().where("count > 1")
     assert frames.count() == ids.count()
+
+
+def test_duplicates_do_not_depend_on_partitioning(spark):
+    raw = spark.read.parquet(table_path(data_dir("odd"), "readings_raw")).select(*RAW_COLUMNS)
+    a = synth.inject_duplicates(raw.repartition(1), 0.05, seed=9)
+    b = synth.inject_duplicates(raw.repartition(5, "reading_id"), 0.05, seed=9)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() > raw.count()
