@@ -13,7 +13,7 @@ import argparse
 import ast
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import batch
 from tidemark.sources.tables import read_limits
@@ -26,6 +26,7 @@ JOBS = {
     if fn.__module__ == module.__name__
     and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
 }
 
 
