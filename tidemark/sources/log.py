@@ -14,14 +14,29 @@ from pyspark.sql import functions as F
 from tidemark.schema import LOG, TOPIC
 
 
-def kafka_options(bootstrap_servers: str, topic: str = TOPIC, starting_offsets: str = "earliest") -> dict:
-    """Options for ``format("kafka")``: subscribe to one topic from its earliest offset."""
-    return {
+def kafka_options(
+    bootstrap_servers: str,
+    topic: str = TOPIC,
+    starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> dict:
+    """Options for ``format("kafka")``: subscribe to one topic from its earliest offset.
+
+    ``max_offsets_per_trigger`` caps a micro-batch, so catching up on a large backlog runs as
+    many bounded batches; ``min_partitions`` splits busy topic partitions over more tasks.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
