@@ -10,7 +10,7 @@ Strings are a zig-zag varint byte length followed by UTF-8 bytes, the union is a
 branch index (0 null, 1 double) followed by the branch, a double is 8 little-endian IEEE bytes
 and a long is a zig-zag varint.
 
-Spark here has no Avro connector, so the codec runs inside ``mapInArrow``: each task decodes a
+Spark here has no Avro connector, so the codec runs as scalar Arrow UDFs: each task decodes a
 whole Arrow batch with numpy array operations (no per-row Python), and Spark keeps partitioning,
 retries and streaming. Decoding never fails the job: a message that does not parse gets null
 reading fields and a non-null ``decode_error`` saying why. With the spark-avro package on the
@@ -19,12 +19,11 @@ classpath, ``from_avro`` on the body after the 5-byte header is the drop-in alte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -224,6 +223,25 @@ def decode_batch(column: pa.Array) -> list[pa.Array]:
     ]
 
 
+def decode_column(frame: Column, fields: list[str] | None = None) -> Column:
+    """A struct column with the decoded ``fields`` (default all six reading fields), then
+    ``decode_error`` and ``decoded``, computed from the framed Avro bytes in ``frame``.
+
+    It is a scalar Arrow UDF: Spark sends only the bytes to Python, whole Arrow batches at a
+    time, and keeps every other column of the row on the JVM side.
+    """
+    wanted = [f.name for f in DECODED_FIELDS[:6]] if fields is None else list(fields)
+    picks = [i for i, f in enumerate(DECODED_FIELDS) if f.name in wanted or i >= 6]
+    schema = StructType([DECODED_FIELDS[i] for i in picks])
+    names = [f.name for f in schema.fields]
+
+    def run(frames: pa.Array) -> pa.Array:
+        decoded = decode_batch(frames)
+        return pa.StructArray.from_arrays([decoded[i] for i in picks], names=names)
+
+    return F.arrow_udf(run, schema)(frame)
+
+
 def decode(
     df: DataFrame,
     value_col: str = "value",
@@ -237,31 +255,14 @@ def decode(
     as ``keep_bytes_as`` when given, then the decoded ``fields`` (default all of
     ``reading_id``, ``device_id``, ``metric``, ``value``, ``unit``, ``event_time``), and
     ``decode_error`` and ``decoded``. One output row per input row, in the same partitions;
-    text is kept exactly as sent. Spark cannot prune columns through ``mapInArrow``, so ask
-    only for what the job uses: every column returned crosses the Python boundary.
+    text is kept exactly as sent. Ask only for the fields a job uses: each one is built in
+    Python and sent back.
     """
-    wanted = [f.name for f in DECODED_FIELDS[:6]] if fields is None else list(fields)
-    picks = [i for i, f in enumerate(DECODED_FIELDS) if f.name in wanted or i >= 6]
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
-    source = df.select(*keep, df[value_col].alias("__frame"))
-    passthrough = [f for f in source.schema.fields if f.name != "__frame"]
-    if keep_bytes_as:
-        passthrough.append(StructField(keep_bytes_as, BinaryType()))
-    schema = StructType(passthrough + [DECODED_FIELDS[i] for i in picks])
-    names = [f.name for f in schema.fields]
-    kept = list(keep)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            frame = batch.column("__frame")
-            arrays = [batch.column(c) for c in kept]
-            if keep_bytes_as:
-                arrays.append(frame)
-            decoded = decode_batch(frame)
-            yield pa.RecordBatch.from_arrays(arrays + [decoded[i] for i in picks], names=names)
-
-    return source.mapInArrow(run, schema)
+    extra = [F.col(value_col).alias(keep_bytes_as)] if keep_bytes_as else []
+    staged = df.select(*keep, *extra, decode_column(F.col(value_col), fields).alias("__decoded"))
+    return staged.select(*keep, *([keep_bytes_as] if keep_bytes_as else []), "__decoded.*")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -358,6 +359,18 @@ def encode_batch(batch: pa.RecordBatch, schema_id: int = SCHEMA_ID) -> pa.Array:
     return w.build(valid)
 
 
+def encode_column(
+    reading_id: Column, device_id: Column, metric: Column, value: Column, unit: Column, event_time: Column
+) -> Column:
+    """Framed Avro bytes of each row's reading, as a scalar Arrow UDF over the six fields."""
+
+    def run(rid: pa.Array, dev: pa.Array, met: pa.Array, val: pa.Array, uni: pa.Array, ts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([rid, dev, met, val, uni, ts], names=READING_FIELDS)
+        return encode_batch(batch)
+
+    return F.arrow_udf(run, BinaryType())(reading_id, device_id, metric, value, unit, event_time)
+
+
 def encode(df: DataFrame, out: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Add ``out``: framed Avro bytes of each row's reading fields.
 
@@ -367,17 +380,4 @@ def encode(df: DataFrame, out: str = "value", keep: list[str] | None = None) ->
     """
     if keep is None:
         keep = [c for c in df.columns if c != out]
-    fields = [c for c in READING_FIELDS if c not in keep]
-    source = df.select(*keep, *fields)
-    schema = StructType(
-        [f for f in source.schema.fields if f.name in keep] + [StructField(out, BinaryType())]
-    )
-    names = [f.name for f in schema.fields]
-    kept = list(keep)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = [batch.column(c) for c in kept]
-            yield pa.RecordBatch.from_arrays(arrays + [encode_batch(batch)], names=names)
-
-    return source.mapInArrow(run, schema)
+    return df.select(*keep, encode_column(*[F.col(c) for c in READING_FIELDS]).alias(out))
