@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark import fs, session
+from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, lateness, offsets, quality, rollup, routing, synth
 from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, ROLLUP, TOPIC
 from tidemark.sources import log as logsrc
@@ -113,8 +114,11 @@ def touched_days_since_commit(spark: SparkSession, tables_dir: str, group: str =
     counts."""
     session.configure(spark)
     commits = offsets.group_commits(_offsets(spark, tables_dir), group)
-    rows = ingest.raw_rows(offsets.messages_after(_log(spark, tables_dir), commits))
-    per_series = rows.groupBy("day", "device_id", "metric").agg(F.count(F.lit(1)).alias("_n"))
+    after = offsets.messages_after(_log(spark, tables_dir), commits)
+    decoded = ingest.decode_log(after, fields=["device_id", "metric", "event_time"]).where("decoded")
+    per_series = decoded.groupBy(day_key(F.col("event_time")).alias("day"), "device_id", "metric").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return per_series.groupBy("day").agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("series")
     )
@@ -186,8 +190,6 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per event day and reason (malformed ones have no day)."""
     session.configure(spark)
-    from tidemark.functions.timefn import day_key
-
     rejected = routing.rejected(_classified(spark, tables_dir))
     return rejected.groupBy(day_key(F.col("event_time")).alias("day"), "reason").agg(
         F.count(F.lit(1)).alias("messages")
