@@ -135,3 +135,17 @@ def test_clock_skew_against_plain_python(spark):
 def test_unit_mismatch_matches_sql(spark, scale):
     tables = data_dir(scale)
     assert_same(batch.unit_mismatch_check(spark, tables), *duckdb_rows(tables, quality.UNIT_MISMATCH_SQL))
+
+
+def test_dead_letters_as_kafka_records(spark, scratch):
+    from tidemark.operators import routing
+
+    batch.dead_letter_routing(spark, data_dir("odd"), out=scratch)
+    letters = batch.read_dead_letters(spark, scratch)
+    records = routing.as_kafka_records(letters, "sensor_readings_dlq").collect()
+    assert len(records) == letters.count() > 0
+    for r in records[:50]:
+        headers = {h.key: bytes(h.value).decode() for h in r.headers}
+        assert r.topic == "sensor_readings_dlq"
+        assert headers["reason"] in ("malformed", "unknown_metric", "out_of_range")
+        assert int(headers["source_offset"]) >= 0 and int(headers["source_partition"]) >= 0

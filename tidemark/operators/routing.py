@@ -66,3 +66,21 @@ def dead_letters(classified: DataFrame) -> DataFrame:
         F.col("message").alias("value"),
         "reason",
     )
+
+
+def as_kafka_records(letters: DataFrame, topic: str) -> DataFrame:
+    """Dead letters as Kafka records for ``topic``: the original key and value bytes unchanged,
+    with the reason and source position in record headers (the Kafka sink writes ``headers``)."""
+    def header(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+
+    return letters.select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        F.array(
+            header("reason", F.col("reason")),
+            header("source_partition", F.col("source_partition")),
+            header("source_offset", F.col("source_offset")),
+        ).alias("headers"),
+    )

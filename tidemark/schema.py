@@ -12,9 +12,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The message log's topic, the consumer group of the raw ingest, and the registry id of the
-# reading schema that framed messages carry.
+# The message log's topic, the dead-letter topic, the consumer group of the raw ingest, and the
+# registry id of the reading schema that framed messages carry.
 TOPIC = "sensor-readings"
+DEAD_LETTER_TOPIC = "sensor_readings_dlq"
 INGEST_GROUP = "lake-raw-ingest"
 SCHEMA_ID = 1
 

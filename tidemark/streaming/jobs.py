@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import fs, session
 from tidemark.operators import ingest, rollup, routing
-from tidemark.schema import DEAD_LETTER, RAW, ROLLUP
+from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC, RAW, ROLLUP
 from tidemark.sources import log as logsrc
 from tidemark.sources import raw_table, tables
 
@@ -80,13 +80,26 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
 def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
                        checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
                        trigger: str = COMMIT_INTERVAL, available_now: bool = False,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Stream rejected messages, bytes unchanged, with reason and source position."""
+                       max_files_per_trigger: int | None = None,
+                       sink_options: dict | None = None) -> StreamingQuery:
+    """Stream rejected messages, bytes unchanged, with reason and source position.
+
+    ``sink`` is a folder for a Parquet dead-letter output, or ``kafka:<topic>`` to publish the
+    rejects as records with their reason and position in headers (``sink_options`` then carry
+    the Kafka connection; the connector is not bundled here). The Kafka sink is at-least-once,
+    so consumers de-duplicate on the source position headers.
+    """
     session.configure(spark)
-    guard_sink(spark, sink, checkpoint)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     decoded = ingest.decode_log(stream, keep=["key"], keep_bytes_as="message", fields=["metric", "value"])
     rejects = routing.dead_letters(routing.classify(decoded, limits))
+    if sink.startswith("kafka:"):
+        records = routing.as_kafka_records(rejects, sink[len("kafka:"):] or DEAD_LETTER_TOPIC)
+        writer = records.writeStream.format("kafka").options(**(sink_options or {}))
+        writer = writer.option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+        return writer.start()
+    guard_sink(spark, sink, checkpoint)
     return _start(rejects, sink, checkpoint, trigger=trigger, available_now=available_now)
 
 
