@@ -180,3 +180,13 @@ def test_clock_lead_guard_keeps_the_watermark_honest(spark, scratch):
     # (Spark filters late rows with the previous batch's watermark, so b still gets in).
     assert "00:00" not in results[None]
     assert results["30 minutes"] == {"23:58": 1, "23:59": 1, "00:00": 1}
+
+
+def test_stream_into_catalog_table(spark, scratch):
+    tables = data_dir("sf0.001")
+    log_path = table_path(tables, "reading_log")
+    jobs.start_raw_ingest(spark, log_path, "table:raw_stream_catalog", f"{scratch}/cp", available_now=True).awaitTermination()
+    streamed = spark.table("raw_stream_catalog")
+    backfill = batch.raw_backfill_batch(spark, tables, out=f"{scratch}/batch")
+    assert streamed.select(*RAW_COLUMNS).exceptAll(backfill).count() == 0
+    assert streamed.count() == backfill.count()

@@ -17,7 +17,7 @@ from tidemark import fs, session
 from tidemark.operators import ingest, rollup, routing
 from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC, RAW, ROLLUP
 from tidemark.sources import log as logsrc
-from tidemark.sources import raw_table, tables
+from tidemark.sources import tables
 
 COMMIT_INTERVAL = "30 seconds"
 WATERMARK_DELAY = "30 seconds"
@@ -35,8 +35,11 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Refuse to start a new checkpoint on a file sink that already has a commit log.
 
     The file sink trusts batch ids in its own log, so a fresh checkpoint (batch ids from 0)
-    would see its batches as already committed and drop them.
+    would see its batches as already committed and drop them. Catalog tables (``table:``
+    sinks) keep their own commit state and are not checked here.
     """
+    if sink.startswith("table:"):
+        return
     sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata")
     checkpoint_started = fs.has_entries(spark, f"{checkpoint}/commits") or fs.has_entries(
         spark, f"{checkpoint}/offsets"
@@ -56,6 +59,9 @@ def _start(frame: DataFrame, sink: str, checkpoint: str, *, mode: str = "append"
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    if sink.startswith("table:"):
+        # A catalog table, such as the Iceberg raw table; created on first start if absent.
+        return writer.toTable(sink[len("table:"):])
     return writer.start(sink)
 
 
@@ -64,13 +70,16 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
                      available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream every decodable message into the day-partitioned raw table.
 
+    ``table`` is a folder, or ``table:<name>`` for a catalog table (Iceberg in deployment).
+
     Nothing is filtered or de-duplicated; undecodable messages are skipped here and left to the
     dead-letter query. The watermark is declared as the source declares it; the passthrough has
     no event-time operator, so it drops nothing.
     """
     session.configure(spark)
     guard_sink(spark, table, checkpoint)
-    raw_table.create_raw_table(spark, table)
+    # The sink creates the table on its first commit (the folder, or the catalog table through
+    # toTable) and appends to an existing one; batch writes never share a file sink's folder.
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
     return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger,
