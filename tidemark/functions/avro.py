@@ -282,6 +282,8 @@ def _varint_bytes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             np.uint8
         )
         used = np.where(more, k + 2, used)
+        if not more.any():
+            break
     return out, used
 
 
@@ -294,7 +296,8 @@ class _Writer:
 
     def fixed(self, matrix: np.ndarray, used: np.ndarray) -> None:
         """A segment of ``used[i]`` leading bytes of row i of ``matrix``."""
-        self.parts.append(("matrix", matrix, used))
+        width = int(used.max()) if len(used) else 0
+        self.parts.append(("matrix", matrix[:, :width], used))
 
     def text(self, column: pa.Array) -> None:
         """An Avro string: varint length, then the UTF-8 bytes."""
