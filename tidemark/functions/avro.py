@@ -153,16 +153,27 @@ class _Frames:
         return text, np.where(self.ok, end, pos)
 
     def _gather(self, body: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        offsets = np.zeros(self.rows + 1, dtype=np.int64)
-        np.cumsum(lengths, out=offsets[1:])
-        total = int(offsets[-1])
-        idx = np.repeat(self.start + body - offsets[:-1], lengths) + np.arange(total, dtype=np.int64)
-        data = self.data[idx] if total else np.zeros(0, np.uint8)
-        return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(),
-            self.rows,
-            [pa.array(self.ok).buffers()[1], pa.py_buffer(offsets), pa.py_buffer(data)],
+        """Row i's bytes ``[body[i], body[i] + lengths[i])`` as a binary array, null where the
+        row has failed.
+
+        The flat buffer is viewed as alternating gap and string values (offsets 0, s0, e0, s1,
+        e1, ...), which Arrow accepts without copying since rows follow each other; taking the
+        odd values then copies just the strings, in C++.
+        """
+        # Every value lies inside its own row's bytes (failed rows: empty, at the row start),
+        # and rows follow each other, so the offsets never decrease.
+        ok = self.ok
+        starts = np.where(ok, self.start + body, self.start)
+        ends = starts + np.where(ok, lengths, 0)
+        offsets = np.empty(2 * self.rows + 1, dtype=np.int64)
+        offsets[0] = 0
+        offsets[1::2] = starts
+        offsets[2::2] = ends
+        view = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), 2 * self.rows, [None, pa.py_buffer(offsets), pa.py_buffer(self.data)]
         )
+        picked = view.take(pa.array(np.arange(1, 2 * self.rows, 2)))
+        return pc.if_else(pa.array(ok), picked, pa.scalar(None, pa.large_binary()))
 
 
 def decode_batch(column: pa.Array) -> list[pa.Array]:
