@@ -10,3 +10,8 @@ def test_cli_runs_a_job_with_parameters(spark, scratch):
     out = spark.read.parquet(f"{scratch}/gaps")
     assert out.columns == ["device_id", "metric", "gap_start", "gap_end", "gap_ms"]
     assert out.where("gap_ms <= 600000").count() == 0
+
+
+def test_cli_explains_a_plan(spark, capsys):
+    main(["null_rate_check", data_dir("sf0.001"), "--explain"])
+    assert "Physical Plan" in capsys.readouterr().out

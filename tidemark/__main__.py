@@ -1,9 +1,11 @@
 """Command line: run one job over a folder of tables, or the continuous streaming job.
 
-    python -m tidemark JOB TABLES_DIR [--out PATH] [--set NAME=VALUE ...] [--show N]
+    python -m tidemark JOB TABLES_DIR [--out PATH] [--set NAME=VALUE ...] [--show N] [--explain]
     python -m tidemark stream LOG_PATH LIMITS_PATH BASE [--trigger "30 seconds"]
 
-A job's result is written as Parquet to ``--out`` when given, else its first rows are shown.
+A job's result is written as Parquet to ``--out`` when given, else its first rows are shown;
+``--explain`` prints the physical plan of the job's result instead (jobs that write a table
+still write it first).
 Tables the job itself writes go below ``spark.checkpoint.dir``, which must be set.
 """
 
@@ -45,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--trigger", default=streams.COMMIT_INTERVAL)
+    parser.add_argument("--explain", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tidemark {args.job}").getOrCreate()
     if args.job == "stream":
@@ -58,7 +61,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     params = dict(item.split("=", 1) for item in args.set)
     result = JOBS[args.job](spark, args.paths[0], **{k: _value(v) for k, v in params.items()})
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
