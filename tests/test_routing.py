@@ -98,8 +98,9 @@ def test_quality_report_reads_only_chosen_days(spark, scratch):
     assert {r.day for r in scan.select("day").distinct().collect()} == {"2026-03-10"}
 
 
-def test_approx_distinct_within_five_percent(spark):
-    tables = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, scale):
+    tables = data_dir(scale)
     got = {r.day: (r.rows, r.approx_ids) for r in batch.approx_distinct_readings(spark, tables).collect()}
     cols, rows = duckdb_rows(
         tables, "SELECT day, count(*), count(DISTINCT reading_id) FROM readings_raw GROUP BY day"
