@@ -6,7 +6,8 @@ messages to a dead-letter output, rolls accepted readings up per minute, and run
 checks over the raw table. A seeded generator builds dirty test feeds at any size.
 
 Every operator is a plain ``DataFrame -> DataFrame`` function built from Spark SQL expressions,
-so the same code serves batch reads and Structured Streaming.
+except the Avro codec, which runs as vectorized Arrow UDFs; the same code serves batch reads and
+Structured Streaming.
 """
 
 __version__ = "0.1.0"
