@@ -41,7 +41,7 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     if sink.startswith("table:"):
         return
     sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata")
-    checkpoint_started = fs.has_entries(spark, f"{checkpoint}/commits") or fs.has_entries(
+    checkpoint_started = fs.has_hidden_entries(spark, f"{checkpoint}/commits") or fs.has_hidden_entries(
         spark, f"{checkpoint}/offsets"
     )
     if sink_has_log and not checkpoint_started:
