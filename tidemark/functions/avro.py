@@ -250,7 +250,9 @@ def decode_column(frame: Column, fields: list[str] | None = None) -> Column:
         decoded = decode_batch(frames)
         return pa.StructArray.from_arrays([decoded[i] for i in picks], names=names)
 
-    return F.arrow_udf(run, schema)(frame)
+    # Declared non-deterministic only so that Catalyst never copies the call: a filter on
+    # ``decoded`` pushed below the projection would otherwise decode every message twice.
+    return F.arrow_udf(run, schema).asNondeterministic()(frame)
 
 
 def decode(
