@@ -76,3 +76,13 @@ def test_stream_rollup_equals_batch_on_closed_windows(spark, scratch):
     watermark = accepted.agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=30)
     closed = {k: r for k, r in batch_out.items() if r.window_end <= watermark}
     assert streamed == closed
+
+
+def test_each_message_is_decoded_once(spark):
+    log = read_log(spark, table_path(data_dir("sf0.01"), "reading_log"))
+    limits = read_limits(spark, table_path(data_dir("sf0.01"), "metric_limits"))
+    for df in (
+        ingest.raw_rows(log),
+        routing.classify(ingest.decode_log(log, fields=["metric", "value"]), limits).where("reason IS NOT NULL"),
+    ):
+        assert _plan(df).count("ArrowEvalPython") == 1
