@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.frames import stored
+from tidemark.llm.text import let
 from tidemark.llm.wordhash import shingle_sets
 from tidemark.sources.tables import table_path
 
 WIDTH = 5
 PERCENT = 80
 SKETCH = 32
-# Values by which a document is looked up. Of two documents that are 80% alike, each has more
-# than half of its sketch in common with the other (all but 1 in 10^4 even at exactly 80%).
-LOOKUPS = SKETCH // 2
+# Of two documents that are 80% alike, at most this many sketch values of one are missing from the
+# other (all but 1 in 10^3 even at exactly 80%).
+MISSING = 14
 BLOCK_SHINGLES = 1_000_000
 HUBS = 8
 
@@ -49,11 +50,17 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _lookups(values: DataFrame) -> DataFrame:
-    """The rarest sketch values of each document that may have a near duplicate.
+    """The keys of the inverted lists of each document that may have a near duplicate.
 
     ``values`` has a row (node, n, value) per sketch value. Values of a single document lead
     nowhere, and a document with too many of them has no near duplicate: that removes most
-    documents. A second pass counts again among the rest. Returns node, n, unshared and value.
+    documents. A second pass counts again among the rest.
+
+    In order of rarity, near duplicates must meet among their first values, as too many would be
+    missing otherwise. Unshared values are the rarest, so a document with many of them has few keys,
+    and a passage that it shares with unrelated documents is seldom among these. Every two
+    neighbours in the order make a key: unrelated documents rarely share two. Returns node, n,
+    unshared and value.
     """
     for last in (False, True):
         counts = values.groupBy("value").agg(F.count("*").alias("n_docs"))
@@ -62,14 +69,22 @@ def _lookups(values: DataFrame) -> DataFrame:
         documents = (
             values.join(counts, "value").groupBy("node", "n").agg(shared.alias("shared"))
             .withColumn("unshared", kept)
-            # Exact for a set that the sketch holds whole, else as for LOOKUPS.
+            # Exact for a set that the sketch holds whole.
             .where(
                 F.when(F.col("n") <= SKETCH, F.col("unshared") * 100 <= F.col("n") * (100 - PERCENT))
-                .otherwise(F.col("unshared") <= LOOKUPS)
+                .otherwise(F.col("unshared") <= MISSING)
             )
         )
-        found = F.slice(F.array_sort("shared"), 1, LOOKUPS) if last else F.col("shared")
-        values = documents.select("node", "n", "unshared", F.explode(found.getField("value")).alias("value"))
+        found = F.col("shared.value")
+        if last:
+            # Four more than could be missing, so that two neighbours are shared; small sets whole.
+            first = F.greatest(F.least("n", F.lit(8)), F.ceil(F.least("n", F.lit(SKETCH)) * (MISSING + 4) / SKETCH).cast("int"))
+            rarest = F.slice(F.array_sort("shared"), 1, F.greatest(first.cast("int") - F.col("unshared").cast("int"), F.lit(0))).getField("value")
+            found = let(
+                rarest,
+                lambda r: F.zip_with(F.slice(r, 1, F.greatest(F.size(r) - 1, F.lit(0))), F.slice(r, 2, F.size(r)), lambda a, b: F.xxhash64(a, b)),
+            )
+        values = documents.select("node", "n", "unshared", F.explode(found).alias("value"))
     return values
 
 
@@ -98,8 +113,8 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
 
     Inverted lists of the lookup values give the candidates. A list's hub is its document with the
     fewest unshared values, such as the original of many edited copies. Comparing each document
-    with its lists' hubs needs no pairs within a list. Pairs are formed only where a document has
-    another home than most of its list.
+    with its lists' hubs needs no pairs within a list. Pairs are formed only where a document is
+    not yet connected with most of its list.
     """
     lists = stored(
         _lookups(sets.select("node", "n", F.explode("sketch").alias("value"))), "duplicates"
@@ -108,11 +123,10 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     to_hub = (
         lists.join(hubs, "value")
         .where((F.col("node") != F.col("hub.node")) & _similar_size(F.col("n"), F.col("hub.n"), percent))
-        .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b"), F.col("hub.unshared").alias("rank"))
-        .count().where("count > 1")
+        .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
     )
-    near_hub = stored(_alike(to_hub.select("a", "b"), sets, percent).join(to_hub, ["a", "b"]).select("a", "b", "rank"), "duplicates")
-    homes = near_hub.groupBy(F.col("a").alias("node")).agg(F.min(F.struct("rank", "b"))["b"].alias("home"))
+    near_hub = stored(_alike(to_hub, sets, percent), "duplicates")
+    homes = connected_components(near_hub).withColumnRenamed("component", "home")
     placed = lists.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
     usual = (
         placed.groupBy("value", "home").count()
@@ -130,9 +144,9 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
             (F.col("home") != F.col("home_a")) & _similar_size(F.col("n"), F.col("n_a"), percent)
             & ((F.col("home") == F.col("usual")) | (F.col("a") < F.col("node")))
         )
-        .groupBy("a", F.col("node").alias("b")).count().where("count > 1")
+        .select("a", F.col("node").alias("b")).distinct()
     )
-    return connected_components(near_hub.select("a", "b").unionAll(_alike(across.select("a", "b"), sets, percent)))
+    return connected_components(near_hub.unionAll(_alike(across, sets, percent)))
 
 
 def _links(width: int, percent: int):

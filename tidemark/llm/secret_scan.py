@@ -21,17 +21,17 @@ FORMS = (
         6,
     ),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]{24,}", 0, 24),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}+", 0, 24),
 )
 # Any other long run of these characters is judged by the Markov models.
-RANDOM = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
+RANDOM = ("random", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 KINDS = [form[0] for form in (*FORMS, RANDOM)]
 
 # Characters that the models tell apart; all others count as one more.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_"
 STATES = len(ALPHABET) + 1
 MIN_LOG_RATIO = 12.0
-TRAINING_DOCS = 2_000
+TRAINING_DOCS = 300
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
