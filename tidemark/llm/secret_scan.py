@@ -76,10 +76,8 @@ def training_samples(documents: DataFrame, max_docs: int = TRAINING_DOCS) -> Dat
     Ordinary ones are the words of at most ``max_docs`` documents, alone and joined to identifiers
     as programs have them. Random ones are digests of the same texts in base 64 and 16.
     """
-    texts = (
-        documents.select(F.coalesce("text", F.lit("")).alias("text"))
-        .orderBy(F.xxhash64("text")).limit(max_docs)
-    )
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs).distinct()
+    texts = documents.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))
     plain = F.col("text")
     for _, pattern, _, _ in FORMS:
         plain = F.regexp_replace(plain, pattern, " ")
