@@ -76,7 +76,8 @@ def _parsed(record: bytes) -> dict[str, object]:
 
 def _dictionary(pages: DataFrame) -> bytes:
     """A dictionary from the starts of at most ``SAMPLE_RECORDS`` pages, chosen by hash."""
-    sample = pages.orderBy(F.xxhash64("digest", "page_id")).select(
+    chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS).distinct()
+    sample = pages.join(F.broadcast(chosen), "page_id").select(
         "page_id", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"), "digest"
     ).limit(SAMPLE_RECORDS)
     records = [_record(row.page_id, row.url, bytes(row.payload), row.digest, None) for row in sample.collect()]

@@ -13,7 +13,7 @@ from tidemark.sources.tables import table_path
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_PASSES = 2
-BUCKET_DOCS = 50_000
+BUCKET_DOCS = 2_000
 
 
 def source_targets(sources: DataFrame, share: float, max_passes: int) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import stored
 from tidemark.llm.text import lower_ascii
 from tidemark.sources.tables import table_path
 
@@ -55,7 +56,8 @@ def _templates(urls: DataFrame) -> DataFrame:
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     tree = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
     for level in range(LEVELS):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        # Kept, as each level reads the one above several times.
+        tree = stored(tree.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")
         children = tree.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(
             F.count("*").alias("n"), F.sum("labelled").alias("n_labelled"), F.sum("blocked").alias("n_blocked")
         )
@@ -74,7 +76,7 @@ def _templates(urls: DataFrame) -> DataFrame:
         tree = tree.join(branches, ["host", "template", "segment"], "left").withColumn(
             "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), name), F.lit("")))
         ).drop("own")
-    return tree.drop("segments", "segment")
+    return stored(tree.drop("segments", "segment"), "url-tree")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
