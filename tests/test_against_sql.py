@@ -27,4 +27,5 @@ CASES = [
 def test_job_matches_sql(spark, scale, job, sql):
     tables = data_dir(scale)
     cols, rows = duckdb_rows(tables, sql)
-    assert_same(job(spark, tables), cols, rows)
+    dated = {"as_of": "2026-03-09 06:00:00"} if job in (batch.freshness_check, batch.quality_report) else {}
+    assert_same(job(spark, tables, **dated), cols, rows)

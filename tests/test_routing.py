@@ -85,7 +85,7 @@ def test_quality_report_reads_only_chosen_days(spark, scratch):
     tables = data_dir("sf0.01")
     table = f"{scratch}/raw"
     batch.raw_history_load(spark, tables, out=table)
-    report = batch.quality_report(spark, tables, days=["2026-03-10"], out=f"{scratch}/report", table=table)
+    report = batch.quality_report(spark, tables, "2026-03-09 06:00:00", days=["2026-03-10"], out=f"{scratch}/report", table=table)
     sql = quality.QUALITY_REPORT_SQL.replace(
         "FROM readings_raw", "FROM (SELECT * FROM readings_raw WHERE day = '2026-03-10')"
     )

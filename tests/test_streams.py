@@ -8,7 +8,8 @@ import pytest
 
 from tests.conftest import data_dir
 from tidemark.plans import batch
-from tidemark.schema import DEAD_LETTER, RAW, RAW_COLUMNS, ROLLUP
+from tidemark.schema import DEAD_LETTER, RAW_COLUMNS, ROLLUP
+from tidemark.sources import raw_table
 from tidemark.sources.tables import read_limits, table_path
 from tidemark.streaming import jobs
 
@@ -18,12 +19,12 @@ def test_stream_equals_backfill_and_restart_adds_nothing(spark, scratch):
     log_path = table_path(tables, "reading_log")
     table, cp = f"{scratch}/raw", f"{scratch}/cp"
     jobs.start_raw_ingest(spark, log_path, table, cp, available_now=True).awaitTermination()
-    streamed = spark.read.schema(RAW).parquet(table)
+    streamed = raw_table.read_raw(spark, table)
     backfill = batch.raw_backfill_batch(spark, tables, out=f"{scratch}/batch")
     assert streamed.exceptAll(backfill).count() == 0 and backfill.exceptAll(streamed).count() == 0
     n = streamed.count()
     jobs.start_raw_ingest(spark, log_path, table, cp, available_now=True).awaitTermination()
-    assert spark.read.schema(RAW).parquet(table).count() == n
+    assert raw_table.read_raw(spark, table).count() == n
 
 
 def test_new_checkpoint_on_written_sink_is_refused(spark, scratch):
@@ -122,7 +123,7 @@ def test_rollup_stream_drops_only_rows_behind_the_watermark(spark, scratch):
     raw_sink = f"{scratch}/raw"
     jobs.start_raw_ingest(spark, log, raw_sink, f"{scratch}/cp_raw", available_now=True,
                           max_files_per_trigger=1).awaitTermination()
-    assert spark.read.schema(RAW).parquet(raw_sink).count() == 13
+    assert raw_table.read_raw(spark, raw_sink).count() == 13
 
 
 def test_all_sinks_have_their_own_checkpoints(spark, scratch):
@@ -144,9 +145,9 @@ def test_all_sinks_survive_a_restart(spark, scratch):
     limits = read_limits(spark, table_path(tables, "metric_limits"))
 
     def counts():
-        return {
+        return {"raw": raw_table.read_raw(spark, f"{scratch}/raw").count()} | {
             name: spark.read.schema(schema).parquet(f"{scratch}/{name}").count()
-            for name, schema in (("raw", RAW), ("dead_letter", DEAD_LETTER), ("rollup", ROLLUP))
+            for name, schema in (("dead_letter", DEAD_LETTER), ("rollup", ROLLUP))
         }
 
     for q in jobs.start_all_sinks(spark, log_path, limits, scratch, available_now=True).values():

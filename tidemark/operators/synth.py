@@ -6,13 +6,13 @@ every run, at any partitioning, and after any task retry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import avro, draws
 from tidemark.functions.timefn import day_key
 from tidemark.schema import RAW_COLUMNS, TOPIC
-from tidemark.sources.tables import collect_small, small
+from tidemark.sources.tables import small
 
 # Groups of identical rows with more copies than this are numbered in parallel chunks.
 _CHUNK = 1 << 16
@@ -29,23 +29,23 @@ def synthesize_readings(
 ) -> DataFrame:
     """One in-range reading per tick, device and metric of the catalogue.
 
-    Rows are laid out as ``spark.range`` ids (tick-major), so the grid is generated in parallel
-    without any join. Values are whole hundredths drawn uniformly in [lo, hi].
+    Rows are laid out as ``spark.range`` ids (tick-major) and joined with the numbered catalogue,
+    so the grid is generated in parallel. Values are whole hundredths drawn uniformly in [lo, hi].
     """
-    catalogue = sorted(collect_small(limits), key=lambda r: r["metric"])
-    per_tick = devices * len(catalogue)
+    n_metrics = limits.count()
+    per_tick = devices * n_metrics
+    catalogue = small(limits.select(
+        (F.row_number().over(Window.orderBy("metric")) - 1).alias("_slot"), "metric", "unit",
+        # Values are whole hundredths, so the first and last ones within the limits.
+        F.ceil(F.round(F.col("lo") * 100, 6)).cast("int").alias("_lo"),
+        F.floor(F.round(F.col("hi") * 100, 6)).cast("int").alias("_hi"),
+    ))
     ids = spark.range(ticks * per_tick)
-    tick = (F.col("id") / F.lit(per_tick)).cast("long")
-    device = (F.floor(F.col("id") / F.lit(len(catalogue))) % devices + 1).cast("int")
-    slot = (F.col("id") % len(catalogue)).cast("int") + 1
-    metric = F.element_at(F.array(*[F.lit(r["metric"]) for r in catalogue]), slot)
-    unit = F.element_at(F.array(*[F.lit(r["unit"]) for r in catalogue]), slot)
-    lo = F.element_at(F.array(*[F.lit(int(round(r["lo"] * 100))) for r in catalogue]), slot)
-    hi = F.element_at(F.array(*[F.lit(int(round(r["hi"] * 100))) for r in catalogue]), slot)
     grid = ids.select(
-        tick.alias("_tick"), device.alias("_device"), metric.alias("metric"), unit.alias("unit"),
-        lo.alias("_lo"), hi.alias("_hi"),
-    )
+        F.expr(f"id div {max(per_tick, 1)}").alias("_tick"),
+        F.expr(f"id div {max(n_metrics, 1)} % {devices} + 1").cast("int").alias("_device"),
+        (F.col("id") % max(n_metrics, 1)).cast("int").alias("_slot"),
+    ).join(catalogue, "_slot")
     key = [F.col("_tick"), F.col("_device"), F.col("metric")]
     cents = draws.integer(seed, "value", F.col("_lo"), F.col("_hi"), *key)
     return grid.select(

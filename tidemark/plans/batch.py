@@ -9,6 +9,7 @@ return what they wrote, read back.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark import fs, session
 from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, lateness, offsets, quality, rollup, routing, synth
-from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, ROLLUP, TOPIC
+from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, RAW_COLUMNS, ROLLUP, TOPIC
 from tidemark.sources import log as logsrc
 from tidemark.sources import raw_table, tables
 
-# The time the freshness checks are evaluated at unless the caller gives one.
-DEFAULT_AS_OF = "2026-03-09 06:00:00"
 # Start of the synthesized feed: 2026-03-10 00:00:00 UTC in epoch milliseconds.
 FEED_START_MS = 1_773_100_800_000
 
@@ -47,6 +46,11 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
     return out or session.run_dir(spark, job)
 
 
+def _run_out(spark: SparkSession, job: str, out: str | None) -> str:
+    """A new folder for this run, below ``out`` if given: a rerun never adds to an earlier result."""
+    return f"{out}/run={uuid.uuid4().hex}" if out else session.run_dir(spark, job)
+
+
 # --- ingest -----------------------------------------------------------------------------------
 
 
@@ -170,7 +174,7 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
     position. Returns ``partition, offset, reason`` for every message, read back.
     """
     session.configure(spark)
-    path = _out(spark, "dead_letter_routing", out)
+    path = _run_out(spark, "dead_letter_routing", out)
     classified = _classified(spark, tables_dir, with_bytes=True)
     rejected = F.col("reason").isNotNull()
     classified.select(
@@ -197,8 +201,44 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    """The dead-letter output of a routing run stored at ``path``."""
-    return spark.read.schema(DEAD_LETTER).parquet(f"{path}/outcome=rejected")
+    """The dead-letter output of the routing runs stored below ``path``."""
+    return spark.read.schema(DEAD_LETTER).parquet(f"{path}/run=*/outcome=rejected")
+
+
+def clean_readings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each valid reading of the raw table once, as a day-partitioned table for analysts.
+
+    Rows that are equal in every column came from repeated sends or restarts; one of them stays.
+    """
+    session.configure(spark)
+    valid = routing.accepted_readings(_raw(spark, tables_dir), _limits(spark, tables_dir))
+    path = _run_out(spark, "clean_readings", out)
+    raw_table.create_raw_table(spark, path)
+    raw_table.append_raw(valid.select(*RAW_COLUMNS).distinct(), path)
+    return raw_table.read_raw(spark, path)
+
+
+def ingest_audit(spark: SparkSession, tables_dir: str, group: str = INGEST_GROUP) -> DataFrame:
+    """Per event day, readings of the log that the raw table lacks or holds too often.
+
+    The raw table counts as it stands after a restart from ``group``'s commits: the rows it has,
+    plus one for each message that the restart reads again.
+    """
+    session.configure(spark)
+    reading = [name for name in RAW_COLUMNS if name != "day"]
+    commits = offsets.group_commits(_offsets(spark, tables_dir), group)
+    log = ingest.decode_log(_log(spark, tables_dir), fields=reading).where("decoded")
+    again = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
+    sent = log.join(tables.small(commits), "partition", "left").select(
+        *reading, F.lit(1).alias("sent"), again.cast("int").alias("stored")
+    )
+    held = _raw(spark, tables_dir).select(*reading, F.lit(0).alias("sent"), F.lit(1).alias("stored"))
+    counts = sent.unionAll(held).groupBy(*reading).agg(F.sum("sent").alias("sent"), F.sum("stored").alias("stored"))
+    over = F.col("stored") - F.col("sent")
+    return counts.where("sent > 0").groupBy(day_key(F.col("event_time")).alias("day")).agg(
+        F.sum("sent").alias("sent"), F.sum("stored").alias("stored"),
+        F.sum(F.greatest(-over, F.lit(0))).alias("missing"), F.sum(F.greatest(over, F.lit(0))).alias("surplus"),
+    )
 
 
 # --- rollups ----------------------------------------------------------------------------------
@@ -214,17 +254,20 @@ def minute_rollup(spark: SparkSession, tables_dir: str, out: str | None = None)
     table and read back."""
     session.configure(spark)
     kept = routing.accepted_readings(_raw(spark, tables_dir), _limits(spark, tables_dir))
-    return _write_rollup(spark, rollup.minute_rollup(kept), _out(spark, "minute_rollup", out))
+    return _write_rollup(spark, rollup.minute_rollup(kept), _run_out(spark, "minute_rollup", out))
+
+
+def log_rollup(log: DataFrame, limits: DataFrame) -> DataFrame:
+    """One-minute aggregates of the readings of a log that routing accepts."""
+    decoded = ingest.decode_log(log, fields=["device_id", "metric", "value", "event_time"])
+    return rollup.minute_rollup(routing.accepted(routing.classify(decoded, limits)))
 
 
 def accepted_minute_rollup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The rollup branch in batch: decode the log, keep what routing accepts, aggregate."""
     session.configure(spark)
-    decoded = ingest.decode_log(
-        _log(spark, tables_dir), fields=["device_id", "metric", "value", "event_time"]
-    )
-    kept = routing.accepted(routing.classify(decoded, _limits(spark, tables_dir)))
-    return _write_rollup(spark, rollup.minute_rollup(kept), _out(spark, "accepted_minute_rollup", out))
+    rows = log_rollup(_log(spark, tables_dir), _limits(spark, tables_dir))
+    return _write_rollup(spark, rows, _run_out(spark, "accepted_minute_rollup", out))
 
 
 # --- quality ----------------------------------------------------------------------------------
@@ -241,7 +284,7 @@ def range_check(spark: SparkSession, tables_dir: str, max_rate: float = 0.03) ->
 
 
 def freshness_check(
-    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, max_age_ms: int = 300_000
+    spark: SparkSession, tables_dir: str, as_of: str, max_age_ms: int = 300_000
 ) -> DataFrame:
     session.configure(spark)
     return quality.freshness_check(_raw(spark, tables_dir), as_of, max_age_ms)
@@ -275,8 +318,8 @@ def series_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_report(
     spark: SparkSession,
     tables_dir: str,
+    as_of: str,
     days: list[str] | None = None,
-    as_of: str = DEFAULT_AS_OF,
     out: str | None = None,
     table: str | None = None,
 ) -> DataFrame:
@@ -288,7 +331,7 @@ def quality_report(
     session.configure(spark)
     raw = raw_table.read_raw(spark, table, days) if table else _raw(spark, tables_dir, days)
     report = quality.quality_report(raw, _limits(spark, tables_dir), as_of)
-    path = _out(spark, "quality_report", out)
+    path = _run_out(spark, "quality_report", out)
     report.coalesce(1).write.mode("append").json(path)
     return spark.read.schema(QUALITY_REPORT).json(path)
 
@@ -315,7 +358,7 @@ def synthesize_readings(
     """Clean readings for a grid of ticks x devices x catalogue metrics (ticks default to the
     log's size)."""
     session.configure(spark)
-    ticks = ticks or feed_ticks(spark, tables_dir, devices)
+    ticks = feed_ticks(spark, tables_dir, devices) if ticks is None else ticks
     return synth.synthesize_readings(
         spark, _limits(spark, tables_dir), ticks, start_ms, devices, step_ms, seed
     )
@@ -361,7 +404,7 @@ def fault_test_feed(
 ) -> DataFrame:
     """A seeded dirty feed: synthesize, inject faults, repeat sends, encode, write to the log."""
     session.configure(spark)
-    ticks = ticks or feed_ticks(spark, tables_dir, devices)
+    ticks = feed_ticks(spark, tables_dir, devices) if ticks is None else ticks
     limits = _limits(spark, tables_dir)
     clean = synth.as_raw(synth.synthesize_readings(spark, limits, ticks, start_ms, devices, step_ms, seed))
     faulty = synth.inject_faults(clean, limits, p_null, p_spike, p_late, seed, distinct_rows=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -37,7 +38,7 @@ def shared_dir(spark: SparkSession) -> str:
     value = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get(
         "spark.checkpoint.dir", None
     ) or context.getCheckpointDir()
-    if not value and context.master.startswith("local"):
+    if not value and re.fullmatch(r"local(\[.*\])?", context.master):
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         value = context.getCheckpointDir()
     if not value:

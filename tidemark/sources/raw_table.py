@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import fs
 from tidemark.schema import RAW, RAW_COLUMNS
 
 RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW.fields)
@@ -86,9 +87,21 @@ def append_raw(rows: DataFrame, path: str, name: str | None = None) -> None:
     out.write.mode("append").partitionBy("day").parquet(path)
 
 
+def streamed_part(path: str) -> str:
+    """Where a stream keeps its rows of the table at ``path``.
+
+    A file sink's commit log hides all files in its folder that it did not write, so streamed and
+    appended rows are apart. Readers of the table's own folder skip names that begin with ``_``.
+    """
+    return f"{path}/_streamed"
+
+
 def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
-    """The table read back with ``day`` as a string; ``days`` prunes partitions."""
+    """The whole table, appended and streamed rows, with ``day`` as a string; ``days`` prunes
+    partitions."""
     df = spark.read.schema(RAW).parquet(path)
+    if fs.has_hidden_entries(spark, f"{streamed_part(path)}/_spark_metadata"):
+        df = df.unionAll(spark.read.schema(RAW).parquet(streamed_part(path)))
     if days is not None:
         df = df.where(F.col("day").isin(list(days)))
     return df

@@ -36,10 +36,3 @@ def small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
         return df
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
-
-def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
-    """Rows of a catalogue-sized table; refuses tables over ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, found more")
-    return rows

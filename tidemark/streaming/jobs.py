@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidemark import fs, session
+from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, rollup, routing
-from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC, RAW, ROLLUP
+from tidemark.plans import batch
+from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC, ROLLUP
 from tidemark.sources import log as logsrc
-from tidemark.sources import tables
+from tidemark.sources import raw_table, tables
 
 COMMIT_INTERVAL = "30 seconds"
 WATERMARK_DELAY = "30 seconds"
@@ -27,6 +30,10 @@ WATERMARK_DELAY = "30 seconds"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+WINDOW_KEY = ["device_id", "metric", "window_start"]
+REPAIRS = StructType([*ROLLUP.fields, StructField("repair", IntegerType()), StructField("day", StringType())])
+
+
 class CheckpointMismatch(RuntimeError):
     """A sink already written by another checkpoint would silently skip new batches."""
 
@@ -35,11 +42,19 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
     """Refuse to start a new checkpoint on a file sink that already has a commit log.
 
     The file sink trusts batch ids in its own log, so a fresh checkpoint (batch ids from 0)
-    would see its batches as already committed and drop them. Catalog tables (``table:``
-    sinks) keep their own commit state and are not checked here.
+    would see its batches as already committed and drop them. That holds for the folders of
+    Parquet catalog tables (``table:`` sinks) too; other table formats keep their own commits.
     """
     if sink.startswith("table:"):
-        return
+        name = sink[len("table:"):]
+        if not spark.catalog.tableExists(name):
+            return
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE FORMATTED {name}").collect()}
+        if about.get("Provider", "").lower() != "parquet":
+            return
+        sink = about["Location"]
+        if not fs.has_hidden_entries(spark, f"{sink}/_spark_metadata") and spark.table(name).limit(1).count():
+            raise CheckpointMismatch(f"a stream into {name} would hide the rows that it already has")
     sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata")
     checkpoint_started = fs.has_hidden_entries(spark, f"{checkpoint}/commits") or fs.has_hidden_entries(
         spark, f"{checkpoint}/offsets"
@@ -77,9 +92,10 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
     no event-time operator, so it drops nothing.
     """
     session.configure(spark)
+    if not table.startswith("table:"):
+        raw_table.create_raw_table(spark, table)
+        table = raw_table.streamed_part(table)
     guard_sink(spark, table, checkpoint)
-    # The sink creates the table on its first commit (the folder, or the catalog table through
-    # toTable) and appends to an existing one; batch writes never share a file sink's folder.
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
     return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger,
@@ -160,6 +176,35 @@ def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base:
     }
 
 
+def read_rollup(spark: SparkSession, table: str) -> DataFrame:
+    """The aggregate table of a rollup stream: one row per window, the last repaired one if any."""
+    rows = spark.read.schema(ROLLUP).parquet(table).withColumn("repair", F.lit(0))
+    if fs.has_hidden_entries(spark, f"{table}_repairs"):
+        rows = rows.unionByName(spark.read.schema(REPAIRS).parquet(f"{table}_repairs").drop("day"))
+    values = [name for name in ROLLUP.fieldNames() if name not in WINDOW_KEY]
+    last = F.max(F.struct("repair", *values)).alias("last")
+    return rows.groupBy(*WINDOW_KEY).agg(last).select(*WINDOW_KEY, "last.*").select(*ROLLUP.fieldNames())
+
+
+def repair_rollup(spark: SparkSession, table: str, complete: DataFrame) -> None:
+    """Correct the windows that the stream into ``table`` left short or out.
+
+    Late readings, and clocks that run ahead and move the watermark, make a stream drop readings.
+    ``complete`` has the windows as a batch over the same log counts them. Those that differ are
+    written, by day, to the table's repairs, where they replace the streamed row. Repairing again
+    changes nothing.
+    """
+    current = read_rollup(spark, table).select(*WINDOW_KEY, "reading_count")
+    wrong = complete.join(current, [*WINDOW_KEY, "reading_count"], "left_anti")
+    repairs = f"{table}_repairs"
+    number = 1
+    if fs.has_hidden_entries(spark, repairs):
+        number += spark.read.schema(REPAIRS).parquet(repairs).agg(F.max("repair")).first()[0] or 0
+    wrong.withColumn("repair", F.lit(number)).withColumn("day", day_key(F.col("window_start"))).write.mode(
+        "append"
+    ).partitionBy("day").parquet(repairs)
+
+
 # --- bounded runs over a folder of tables -----------------------------------------------------
 
 
@@ -172,15 +217,18 @@ def raw_ingest_stream(spark: SparkSession, tables_dir: str, out: str | None = No
     base = out or session.run_dir(spark, "raw_ingest_stream")
     log_path, _ = _paths(tables_dir)
     start_raw_ingest(spark, log_path, f"{base}/raw", f"{base}/_checkpoint", available_now=True).awaitTermination()
-    return spark.read.schema(RAW).parquet(f"{base}/raw")
+    return raw_table.read_raw(spark, f"{base}/raw")
 
 
 def dead_letter_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream rejects to the dead-letter output, and every decodable message to the raw table."""
     base = out or session.run_dir(spark, "dead_letter_stream")
     log_path, limits_path = _paths(tables_dir)
     limits = tables.read_limits(spark, limits_path)
-    start_dead_letters(spark, log_path, limits, f"{base}/dead_letter", f"{base}/_checkpoint",
-                       available_now=True).awaitTermination()
+    rejects = start_dead_letters(spark, log_path, limits, f"{base}/dead_letter", f"{base}/_checkpoint",
+                                 available_now=True)
+    start_raw_ingest(spark, log_path, f"{base}/raw", f"{base}/_raw_checkpoint", available_now=True).awaitTermination()
+    rejects.awaitTermination()
     return spark.read.schema(DEAD_LETTER).parquet(f"{base}/dead_letter")
 
 
@@ -193,6 +241,16 @@ def minute_rollup_stream(spark: SparkSession, tables_dir: str, out: str | None =
     return spark.read.schema(ROLLUP).parquet(f"{base}/rollup")
 
 
+def minute_rollup_repair(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Stream the rollup, then complete it from a batch over the log; returns the repaired table."""
+    base = out or session.run_dir(spark, "minute_rollup_repair")
+    minute_rollup_stream(spark, tables_dir, base)
+    log_path, limits_path = _paths(tables_dir)
+    complete = batch.log_rollup(logsrc.read_log(spark, log_path), tables.read_limits(spark, limits_path))
+    repair_rollup(spark, f"{base}/rollup", complete)
+    return read_rollup(spark, f"{base}/rollup")
+
+
 def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run all three sinks until caught up; returns each sink's row count."""
     base = out or session.run_dir(spark, "all_sinks_stream")
@@ -200,9 +258,13 @@ def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = Non
     limits = tables.read_limits(spark, limits_path)
     for query in start_all_sinks(spark, log_path, limits, base, available_now=True).values():
         query.awaitTermination()
+    written = {
+        "raw": raw_table.read_raw(spark, f"{base}/raw"),
+        "dead_letter": spark.read.schema(DEAD_LETTER).parquet(f"{base}/dead_letter"),
+        "rollup": spark.read.schema(ROLLUP).parquet(f"{base}/rollup"),
+    }
     counts = [
-        spark.read.schema(schema).parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("sink"), "rows")
-        for name, schema in (("raw", RAW), ("dead_letter", DEAD_LETTER), ("rollup", ROLLUP))
+        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
+        for name, rows in written.items()
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
