@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import stored
 from tidemark.llm.text import SPACE, let, lower_ascii
 from tidemark.sources.tables import table_path
 
 MIN_CHARS = 40
 MIN_DOCS = 5
+# The most frequent shared lines, joined by broadcast; each other one has under 1/1,000 of all lines.
+FREQUENT = 1_000
 
 
 def _without(text: Column, positions: Column) -> Column:
@@ -46,14 +49,23 @@ def dedup_lines(
         # Two hashes make collisions improbable among any number of lines.
         F.xxhash64(key).alias("hash"), F.xxhash64(F.lit(1), key).alias("hash2"),
     )
-    shared = (
+    shared = stored(
         lines.groupBy("hash", "hash2")
-        .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"), F.count("*").alias("n"))
         .where(F.col("n_docs") >= min_docs)
+        .select("hash", "hash2", "keeper", "n"),
+        "shared_lines",
     )
+    frequent = shared.orderBy(F.desc("n"), "hash", "hash2").limit(FREQUENT)
+    frequent = frequent.select("hash", "hash2", F.col("keeper").alias("known"))
+    # Lines found among the frequent ones are dealt by their place, so no task gets all copies of one.
+    dealt = F.when(F.col("known").isNull(), F.col("hash")).otherwise(F.xxhash64("doc_id", "version", "position"))
     dropped = (
-        lines.join(shared, ["hash", "hash2"])
-        .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+        lines.join(F.broadcast(frequent), ["hash", "hash2"], "left")
+        .withColumn("hash", dealt)
+        .join(shared.drop("n"), ["hash", "hash2"], "left")
+        .withColumn("keeper", F.coalesce("known", "keeper"))
+        .where(F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of"))
         .agg(F.collect_set("position").alias("dropped"))
     )
