@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.operators import ingest, lateness, quality, routing
+from tidemark.operators import ingest, lateness, offsets, quality, routing
 from tidemark.plans import batch
 from tidemark.sources import raw_table
 from tidemark.sources.log import read_log
@@ -48,6 +48,22 @@ def test_raw_write_rebalances_by_day(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in _plan(rows)
 
 
+def test_restart_skips_read_offsets_in_the_scan(spark):
+    log = read_log(spark, table_path(data_dir("sf0.01"), "reading_log"))
+    commits = spark.createDataFrame([(0, 100), (1, None), (2, 0)], "partition int, committed_offset long")
+    after = offsets.messages_after(log, commits)
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(offset,100\)", _plan(after))
+    assert after.count() == log.where("partition <> 0 or offset >= 100").count()
+
+
+def test_quality_report_scans_the_table_three_times(spark):
+    raw = raw_table.read_raw(spark, table_path(data_dir("sf0.01"), "readings_raw"))
+    report = quality.quality_report(raw, read_limits(spark, table_path(data_dir("sf0.01"), "metric_limits")), "2026-03-09 06:00:00")
+    report.collect()
+    final = _plan(report).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet .*readings_raw", final)) <= 3
+
+
 def test_partition_and_day_filters_reach_the_scan(spark):
     raw = raw_table.read_raw(spark, table_path(data_dir("sf0.01"), "readings_raw"), ["2026-03-10"])
     plan = _plan(raw.groupBy("metric").count())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import normalize
 from tests.conftest import data_dir
-from tidemark.operators import synth
+from tidemark.operators import ingest, lateness, synth
 from tidemark.plans import batch
 from tidemark.sources import log, raw_table, tables
 from tidemark.streaming import jobs
@@ -51,6 +51,23 @@ def test_repaired_stream_equals_the_batch_rollup(spark, scratch):
     assert spark.read.parquet(f"{scratch}/rollup_repairs").agg(F.max("repair")).first()[0] == 1
 
 
+def test_routing_feeds_the_rollup(spark, scratch):
+    source = data_dir("sf0.001")
+    batch.dead_letter_routing(spark, source, out=scratch)
+    complete = batch.accepted_minute_rollup(spark, source)
+    assert normalize(batch.read_routed_rollup(spark, scratch).collect()) == normalize(complete.collect())
+
+
+def test_published_feed_can_be_read_as_a_log(spark, scratch):
+    for _ in range(2):
+        sent = batch.fault_test_feed(spark, data_dir("sf0.001"), ticks=20, out=f"{scratch}/log").count()
+    messages = log.read_log(spark, f"{scratch}/log")
+    assert messages.select("partition", "offset").distinct().count() == messages.count() == sent
+    assert messages.where("partition is null or offset is null or timestamp is null").count() == 0
+    decoded = ingest.decode_log(messages, fields=["event_time"])
+    assert lateness.late_row_flags(decoded).count() == ingest.raw_rows(messages).count() == sent
+
+
 @pytest.mark.parametrize("job", [batch.minute_rollup, batch.accepted_minute_rollup, batch.dead_letter_routing, batch.clean_readings])
 def test_rerun_returns_the_same_rows(spark, scratch, job):
     once = normalize(job(spark, data_dir("sf0.001"), out=scratch).collect())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -71,12 +74,16 @@ def messages_after(log: DataFrame, commits: DataFrame) -> DataFrame:
     or all of a partition without a commit.
 
     A commit below the oldest retained offset needs no special case: every retained offset is
-    at least the log start, so the same comparison keeps the whole partition. The log itself is
-    read once, with no pass to find its bounds.
+    at least the log start, so the same comparison keeps the whole partition. The start offsets,
+    one per log partition, become a filter that the scan uses to skip what was read before.
     """
-    joined = log.join(small(commits), "partition", "left")
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return joined.where(keep).drop("committed_offset")
+    starts = commits.where("partition IS NOT NULL AND committed_offset IS NOT NULL").collect()
+    partition = F.col("partition")
+    wanted = [(partition == start.partition) & (F.col("offset") >= start.committed_offset) for start in starts]
+    wanted.append(partition.isNull() | ~partition.isin([start.partition for start in starts]))
+    while len(wanted) > 1:  # in pairs, so that the condition stays shallow
+        wanted = [reduce(or_, wanted[i : i + 2]) for i in range(0, len(wanted), 2)]
+    return log.where(wanted[0])
 
 
 def next_commits(read: DataFrame, group: str = INGEST_GROUP, topic: str = TOPIC) -> DataFrame:

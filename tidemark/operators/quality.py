@@ -155,52 +155,41 @@ def quality_report(
     A check that evaluated nothing has a null observed rate and does not pass.
     """
     t = dict(REPORT_THRESHOLDS, **(thresholds or {}))
-    joined = with_limits(raw, limits)
-
-    def check(name: str, df: DataFrame, evaluated, failed) -> DataFrame:
-        return df.agg(evaluated.alias("evaluated"), failed.alias("failed")).select(
-            F.lit(name).alias("check"), "evaluated", "failed"
-        )
-
     known = F.col("lo").isNotNull()
-    series = raw.groupBy(*SERIES).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("event_time").alias("_last")
-    )
-    pairs = neighbour_pairs(raw, SERIES)
-    ids = raw.groupBy("reading_id").agg(F.count(F.lit(1)).alias("_n"))
-    gap_ms = millis_between(F.col("later"), F.col("earlier"))
-    # Null and range counts come from one aggregate over the catalogue-joined rows, freshness
-    # and pair counts from one aggregate over the series.
-    values = joined.agg(
+    stale = millis_between(_ts(as_of), F.col("last")) > max_age_ms
+    series = with_limits(raw, limits).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count_if(known & F.col("value").isNotNull()).alias("known_values"),
-        F.count_if(known & out_of_range(F.col("value"), F.col("lo"), F.col("hi"))).alias("oor"),
+        F.count_if(known & out_of_range(F.col("value"), F.col("lo"), F.col("hi"))).alias("outside"),
+        F.max("event_time").alias("last"),
     )
-    per_series = series.agg(
-        F.count(F.lit(1)).alias("series"),
-        F.count_if(millis_between(_ts(as_of), F.col("_last")) > max_age_ms).alias("stale"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("pairs"),
+    ids = raw.groupBy("reading_id").agg(F.count(F.lit(1)).alias("rows"))
+    silence = millis_between(F.col("later"), F.col("earlier"))
+
+    def counts(rows: DataFrame, **checks: tuple) -> DataFrame:
+        """A row for each check from one aggregate over ``rows``."""
+        columns = [
+            F.struct(F.lit(name).alias("check"), evaluated.alias("evaluated"), failed.alias("failed"))
+            for name, (evaluated, failed) in checks.items()
+        ]
+        return rows.agg(F.array(*columns).alias("checks")).select(F.inline("checks"))
+
+    none, every = F.lit(0).cast("long"), F.count(F.lit(1))
+    parts = counts(
+        series,
+        null_rate=(F.sum("rows"), F.sum("nulls")),
+        range=(F.sum("known_values"), F.sum("outside")),
+        freshness=(every, F.count_if(stale)),
+        # Neighbouring pairs: every row but the first of its series, repeats included.
+        gap=(F.sum(F.col("rows") - 1), none),
     )
-
-    def row(name: str, df: DataFrame, evaluated: str, failed: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check"), F.col(evaluated).alias("evaluated"), F.col(failed).alias("failed"))
-
-    checks = [
-        row("null_rate", values, "rows", "nulls"),
-        row("range", values, "known_values", "oor"),
-        row("freshness", per_series, "series", "stale"),
-        check("duplicate_key", ids, F.count(F.lit(1)), F.count_if(F.col("_n") > 1)),
-    ]
-    # Neighbouring pairs: every row but the first of its series, repeats included; only
-    # distinct times can be more than max_gap apart.
-    gap_failed = pairs.agg(F.count_if(gap_ms > max_gap_ms).alias("failed"))
-    gap_row = per_series.select(F.lit("gap").alias("check"), F.col("pairs").alias("evaluated")).join(
-        gap_failed.select(F.lit("gap").alias("check"), "failed"), "check"
+    # Only distinct times can be more than max_gap_ms apart.
+    parts = parts.unionByName(counts(neighbour_pairs(raw, SERIES), gap=(none, F.count_if(silence > max_gap_ms))))
+    parts = parts.unionByName(counts(ids, duplicate_key=(every, F.count_if(F.col("rows") > 1))))
+    report = parts.groupBy("check").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("evaluated", "failed"))
     )
-    report = checks[0]
-    for other in checks[1:3] + [gap_row, checks[3]]:
-        report = report.unionByName(other)
     threshold = F.create_map(*[x for k, v in t.items() for x in (F.lit(k), F.lit(float(v)))])
     observed = F.when(F.col("evaluated") > 0, F.col("failed") / F.col("evaluated"))
     report = report.select(

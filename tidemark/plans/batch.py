@@ -18,13 +18,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidemark import fs, session
 from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, lateness, offsets, quality, rollup, routing, synth
-from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, RAW_COLUMNS, ROLLUP, TOPIC
+from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, RAW, RAW_COLUMNS, ROLLUP, TOPIC
 from tidemark.sources import log as logsrc
 from tidemark.sources import raw_table, tables
 
 # Start of the synthesized feed: 2026-03-10 00:00:00 UTC in epoch milliseconds.
 FEED_START_MS = 1_773_100_800_000
 
+# Every routed message: dead letters have their bytes and reason, accepted ones their reading.
+READING = StructType([field for field in RAW.fields if field.name in ("device_id", "metric", "value", "event_time")])
+ROUTED = StructType([*DEAD_LETTER.fields, StructField("reading", READING), StructField("outcome", StringType())])
+
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logsrc.read_log(spark, tables.table_path(tables_dir, "reading_log"))
@@ -160,7 +164,8 @@ def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _classified(spark: SparkSession, tables_dir: str, with_bytes: bool = False) -> DataFrame:
     log = _log(spark, tables_dir)
     if with_bytes:
-        decoded = ingest.decode_log(log, keep=["key"], keep_bytes_as="message", fields=["metric", "value"])
+        fields = ["device_id", "metric", "value", "event_time"]
+        decoded = ingest.decode_log(log, keep=["key"], keep_bytes_as="message", fields=fields)
     else:
         decoded = ingest.decode_log(log, fields=["metric", "value", "event_time"])
     return routing.classify(decoded, _limits(spark, tables_dir))
@@ -170,8 +175,9 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
     """Classify every message in one pass and store every outcome, partitioned by ``outcome``.
 
     The ``outcome=rejected`` partition is the dead-letter output: rejects with their reason,
-    source position and original key and value bytes. Accepted messages keep only their
-    position. Returns ``partition, offset, reason`` for every message, read back.
+    source position and original key and value bytes. Accepted messages keep their position and
+    reading, from which the one-minute aggregates in ``_rollup`` beside them are made. Returns
+    ``partition, offset, reason`` for every message, read back.
     """
     session.configure(spark)
     path = _run_out(spark, "dead_letter_routing", out)
@@ -183,9 +189,12 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
         F.when(rejected, F.col("key")).alias("key"),
         F.when(rejected, F.col("message")).alias("value"),
         "reason",
+        F.when(~rejected, F.struct("device_id", "metric", "value", "event_time")).alias("reading"),
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"),
     ).write.mode("append").partitionBy("outcome").parquet(path)
-    routed = spark.read.schema(StructType(DEAD_LETTER.fields + [StructField("outcome", StringType())])).parquet(path)
+    routed = spark.read.schema(ROUTED).parquet(path)
+    accepted = routed.where("outcome = 'accepted'").select("reading.*")
+    rollup.minute_rollup(accepted).write.parquet(f"{path}/_rollup")
     return routed.select(
         F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "reason"
     )
@@ -200,6 +209,11 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_routed_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The one-minute aggregates of the routing runs stored below ``path``."""
+    return spark.read.schema(ROLLUP).parquet(f"{path}/run=*/_rollup")
+
+
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     """The dead-letter output of the routing runs stored below ``path``."""
     return spark.read.schema(DEAD_LETTER).parquet(f"{path}/run=*/outcome=rejected")

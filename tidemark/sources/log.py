@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import fs
 from tidemark.schema import LOG, TOPIC
 
 
@@ -73,17 +74,25 @@ def stream_log(
     return reader.load(_stream_path(path))
 
 
-def write_log(messages: DataFrame, path: str, fmt: str = "parquet", partitions: int = 0,
+def write_log(messages: DataFrame, path: str, fmt: str = "parquet", partitions: int = 8,
               options: dict | None = None) -> None:
     """Append ``key``, ``value`` and ``topic`` messages to the log.
 
-    For Kafka the broker assigns partition and offset. For a file log the partition is the
-    hash of the key modulo ``partitions`` (when given), like a keyed producer.
+    For Kafka the broker assigns partition, offset and time. A file log gets them here: the
+    partition is the hash of the key modulo ``partitions``, like a keyed producer's; offsets are
+    unique, rise with every append, and may leave gaps; the time is that of the append.
     """
+    out = messages.select("key", "value", "topic")
     if fmt == "kafka":
-        messages.select("key", "value", "topic").write.format("kafka").options(**(options or {})).save()
+        out.write.format("kafka").options(**(options or {})).save()
         return
-    out = messages.select("key", "value", "topic")
-    if partitions:
-        out = out.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    out.write.mode("append").format(fmt).options(**(options or {})).save(path)
+    spark, start = messages.sparkSession, 0
+    if fs.has_entries(spark, path):
+        last = read_log(spark, path, fmt, options).agg(F.max("offset")).first()[0]
+        start = 0 if last is None else last + 1
+    out.select(
+        "*",
+        F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + start).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    ).write.mode("append").format(fmt).options(**(options or {})).save(path)

@@ -160,15 +160,17 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
 def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base: str, *,
                     fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
                     available_now: bool = False, max_files_per_trigger: int | None = None,
-                    max_clock_lead: str | None = None) -> dict[str, StreamingQuery]:
+                    max_clock_lead: str | None = None, table: str | None = None) -> dict[str, StreamingQuery]:
     """The full streaming job: raw passthrough, dead letters and rollup, each with its own
     checkpoint below ``base/_checkpoints``. ``max_clock_lead`` guards the rollup's watermark
-    (see ``start_minute_rollup``)."""
+    (see ``start_minute_rollup``). Raw rows go to the catalog table ``table`` if given, else to a
+    folder below ``base``."""
+    raw = f"table:{table}" if table else f"{base}/raw"
     kw = dict(fmt=fmt, options=options, trigger=trigger, available_now=available_now,
               max_files_per_trigger=max_files_per_trigger)
     cp = f"{base}/_checkpoints"
     return {
-        "raw": start_raw_ingest(spark, log_path, f"{base}/raw", f"{cp}/raw", **kw),
+        "raw": start_raw_ingest(spark, log_path, raw, f"{cp}/raw", **kw),
         "dead_letter": start_dead_letters(spark, log_path, limits, f"{base}/dead_letter", f"{cp}/dead_letter", **kw),
         "rollup": start_minute_rollup(
             spark, log_path, limits, f"{base}/rollup", f"{cp}/rollup", max_clock_lead=max_clock_lead, **kw
