@@ -1,6 +1,7 @@
 """Late flags against a plain ordered pass, including across offset blocks."""
 
 import collections
+import random
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,25 @@ def test_late_flags_reuse_decode(spark):
     flags = lateness.late_row_flags(ingest.decode_log(log))
     assert flags.where("behind_ms < 0").count() == 0
     assert flags.where("is_late AND behind_ms <= 30000").count() == 0
+
+
+def test_late_drops_match_a_plain_pass(spark):
+    """Made-up messages: minutes out of order, equal send times, rejects and undecodable ones."""
+    draw, minute = random.Random(5), 60_000
+    rows = []
+    for i in range(400):
+        sent = draw.randrange(0, 90 * minute, 7_000) + 1_440 * minute - 45 * minute
+        rows.append((draw.random() > 0.1, draw.choice([None, None, "out_of_range"]), sent, sent - draw.randrange(-minute, 4 * minute)))
+    want = {}
+    for decoded, reason, sent, at in rows:
+        if decoded and reason is None:
+            earlier = [other[3] for other in rows if other[0] and other[2] < sent]
+            late = bool(earlier) and at // minute * minute + minute <= max(earlier) - 30_000
+            day = want.setdefault(f"1970-01-0{1 + at // (1_440 * minute)}", [0, 0])
+            day[0] += 1
+            day[1] += late
+    frame = spark.createDataFrame(rows, "decoded boolean, reason string, sent long, at long").selectExpr(
+        "decoded", "reason", "timestamp_millis(sent) AS timestamp", "timestamp_millis(at) AS event_time"
+    )
+    got = {r.day: [r.readings, r.dropped] for r in lateness.late_drop_estimate(frame).collect()}
+    assert got == want and sum(dropped for _, dropped in want.values()) > 20

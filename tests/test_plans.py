@@ -42,10 +42,11 @@ def test_catalogue_join_is_broadcast_and_log_scan_is_pruned(spark):
     assert "topic" not in schema and "timestamp" not in schema
 
 
-def test_raw_write_rebalances_by_day(spark):
-    log = read_log(spark, table_path(data_dir("sf0.01"), "reading_log"))
-    rows = ingest.raw_rows(log).hint("rebalance", "day")
-    assert "REBALANCE_PARTITIONS_BY_COL" in _plan(rows)
+def test_raw_write_keeps_a_small_day_in_one_file(spark, scratch):
+    rows = raw_table.read_raw(spark, table_path(data_dir("sf0.01"), "readings_raw"))
+    raw_table.append_raw(rows.repartition(8), scratch)
+    files = spark.read.parquet(scratch).select("day", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("day").count().agg(F.max("count")).first()[0] == 1
 
 
 def test_restart_skips_read_offsets_in_the_scan(spark):

@@ -58,6 +58,22 @@ def test_routing_feeds_the_rollup(spark, scratch):
     assert normalize(batch.read_routed_rollup(spark, scratch).collect()) == normalize(complete.collect())
 
 
+def test_replay_recovers_readings_once(spark, scratch):
+    source = data_dir("sf0.01")
+    catalogue = {r.metric: r for r in tables.read_limits(spark, f"{source}/metric_limits.parquet").collect()}
+    for _ in range(2):
+        letters = jobs.dead_letter_replay(spark, source, out=scratch).collect()
+    for r in letters:
+        limit = catalogue.get(r.metric)
+        inside = limit and (r.value is None or limit.lo <= r.value <= limit.hi)
+        want = "malformed" if r.reason == "malformed" else "unknown_metric" if not limit else None if inside else "out_of_range"
+        assert r.remaining_reason == want
+    recovered = sum(r.remaining_reason is None for r in letters)
+    accepted = batch.dead_letter_routing(spark, source).where("reason is null").count()
+    assert recovered > 0
+    assert jobs.read_rollup(spark, f"{scratch}/rollup").agg(F.sum("reading_count")).first()[0] == accepted + recovered
+
+
 def test_published_feed_can_be_read_as_a_log(spark, scratch):
     for _ in range(2):
         sent = batch.fault_test_feed(spark, data_dir("sf0.001"), ticks=20, out=f"{scratch}/log").count()

@@ -65,3 +65,23 @@ def clock_skew_report(decoded: DataFrame, ahead_ms: int = 60_000, behind_ms: int
         F.count_if(-skew > behind_ms).alias("behind"),
         F.max(F.when(-skew > behind_ms, -skew)).alias("max_behind_ms"),
     )
+
+
+def late_drop_estimate(classified: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Per event day: accepted readings, and those a one-minute rollup stream would drop.
+
+    A reading is dropped if its minute had ended by the watermark: the greatest event time of all
+    messages sent strictly earlier, less ``delay_ms``. ``classified`` must carry ``timestamp``;
+    messages without one move no watermark and are never dropped.
+    """
+    minute = F.floor(F.unix_millis("event_time") / 60_000) * 60_000
+    sent = classified.where("decoded").groupBy(
+        F.lit(0).alias("log"), F.unix_micros("timestamp").alias("sent"), minute.alias("minute")
+    ).agg(F.max(F.unix_millis("event_time")).alias("newest"), F.count_if(F.col("reason").isNull()).alias("readings"))
+    newest = sent.groupBy("log", "sent").agg(F.max("newest").alias("newest"))
+    marks = prior_running_max(newest, "log", "sent", "newest", block_size=60_000_000)
+    late = F.col("minute") + 60_000 <= F.col("prior_max") - delay_ms
+    counted = sent.where("readings > 0").join(marks.select("sent", "prior_max"), "sent", "left")
+    return counted.groupBy(day_key(F.timestamp_millis("minute")).alias("day")).agg(
+        F.sum("readings").alias("readings"), F.sum(F.when(late, F.col("readings")).otherwise(0)).alias("dropped")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def classify(decoded: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("lo", "hi")
 
 
+def mend_metrics(classified: DataFrame, limits: DataFrame) -> DataFrame:
+    """Rejects with their metric in capitals and without spaces at its ends, judged again.
+
+    Adds ``remaining_reason``: null for readings accepted before or recovered now.
+    """
+    mended = F.translate(F.trim("metric"), ascii_lowercase, ascii_uppercase)
+    metric = F.when(F.col("reason").isNull(), F.col("metric")).otherwise(mended)
+    again = classify(classified.withColumn("metric", metric).withColumnRenamed("reason", "first"), limits)
+    return again.withColumnsRenamed({"reason": "remaining_reason", "first": "reason"})
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull())
 

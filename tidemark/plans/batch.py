@@ -158,6 +158,15 @@ def clock_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.clock_skew_report(decoded)
 
 
+def late_drop_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event day, accepted readings that the streamed rollup would drop as late: how much
+    a repair has to bring back."""
+    session.configure(spark)
+    fields = ["metric", "value", "event_time"]
+    decoded = ingest.decode_log(_log(spark, tables_dir), keep=["timestamp"], fields=fields)
+    return lateness.late_drop_estimate(routing.classify(decoded, _limits(spark, tables_dir)))
+
+
 # --- dead-letter routing ----------------------------------------------------------------------
 
 

@@ -9,6 +9,8 @@ a restart from its checkpoint resumes where it stopped without writing any row t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -253,6 +255,32 @@ def minute_rollup_repair(spark: SparkSession, tables_dir: str, out: str | None =
     return read_rollup(spark, f"{base}/rollup")
 
 
+def dead_letter_replay(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Judge dead letters again with mended metric names, and add the recovered readings to the
+    one-minute aggregates.
+
+    Each run keeps its letters with their remaining reason. Windows are corrected from the whole
+    log, as in a repair, so another replay adds no reading twice.
+    """
+    session.configure(spark)
+    base = out or session.run_dir(spark, "dead_letter_replay")
+    log_path, limits_path = _paths(tables_dir)
+    limits = tables.read_limits(spark, limits_path)
+    fields = ["device_id", "metric", "value", "event_time"]
+    decoded = ingest.decode_log(logsrc.read_log(spark, log_path), fields=fields)
+    replayed = routing.mend_metrics(routing.classify(decoded, limits), limits).select(
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        "reason", *fields, "remaining_reason",
+    )
+    path = f"{base}/replayed/run={uuid.uuid4().hex}"
+    replayed.write.parquet(path)
+    replayed = spark.read.schema(replayed.schema).parquet(path)
+    if not fs.has_entries(spark, f"{base}/rollup"):
+        rollup.minute_rollup(replayed.where("reason IS NULL")).write.parquet(f"{base}/rollup")
+    repair_rollup(spark, f"{base}/rollup", rollup.minute_rollup(replayed.where("remaining_reason IS NULL")))
+    return replayed.where("reason IS NOT NULL")
+
+
 def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run all three sinks until caught up; returns each sink's row count."""
     base = out or session.run_dir(spark, "all_sinks_stream")
