@@ -49,7 +49,7 @@ def test_rollup_groups(spark):
 def test_quality_checks(spark):
     raw = _raw(spark)
     limits = edge_limits(spark)
-    nulls = raw.agg(F.count_if(F.col("value").isNull()), F.count(F.lit(1))).first()
+    nulls = quality.null_rate_check(raw).agg(F.sum("null_values"), F.sum("rows")).first()
     assert tuple(nulls) == (1, 11)
     ranges = quality.range_check(raw, limits).agg(F.sum("out_of_range"), F.sum("evaluated")).first()
     assert tuple(ranges) == (3, 9)
@@ -66,6 +66,14 @@ def test_quality_checks(spark):
     ]
 
 
+def test_report_on_edge_rows(spark):
+    report = quality.quality_report(_raw(spark), edge_limits(spark), "2024-01-02 00:05:00").collect()
+    assert {r.check: (r.evaluated, r.failed) for r in report} == {
+        "null_rate": (11, 1), "range": (9, 3), "freshness": (5, 2), "gap": (6, 2), "duplicate_key": (10, 1),
+    }
+    assert len(report) == 5 and not any(r.passed for r in report if r.check != "null_rate")
+
+
 def test_scorecard_edges(spark):
     card = {
         (r.day, r.device_id, r.metric): r

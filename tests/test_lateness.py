@@ -61,7 +61,7 @@ def test_neighbour_pairs_cross_minute_buckets(spark):
     ])
 
 
-def test_late_flags_reuse_decode(spark):
+def test_no_row_is_behind_by_less_than_nothing(spark):
     log = read_log(spark, table_path(data_dir("sf0.01"), "reading_log"))
     from tidemark.operators import ingest
 
