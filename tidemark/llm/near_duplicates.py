@@ -163,11 +163,13 @@ def _links(width: int, percent: int):
         held = np.zeros(len(hashes), bool)
         waiting = asks.copy()
         found = []
-        # Documents outside the largest group are compared with all others. Two documents in
-        # different groups are never both in the largest, so no link between groups is missed.
+        # Documents outside one group are compared with all others. Two documents in different
+        # groups are never both in it, so no link between groups is missed. Where only some
+        # documents ask, it is the group whose documents do not; otherwise the largest here.
+        silent = table["largest"][0].as_py()
         while True:
             names, counts = np.unique(groups, return_counts=True)
-            outside = np.flatnonzero(waiting & (groups != names[counts.argmax()]))
+            outside = np.flatnonzero(waiting & (groups != (names[counts.argmax()] if silent is None else silent)))
             if not len(outside):
                 break
             for one in outside:
@@ -182,8 +184,10 @@ def _links(width: int, percent: int):
                     found.append((nodes[one], nodes[np.flatnonzero(alike & (groups == group))[0]]))
                 if len(joined):
                     groups[np.isin(groups, joined)] = groups[one]
-                    if len(joined) > 1:
-                        break  # the largest group may be another now
+                    if silent in joined:
+                        silent = groups[one]
+                    if len(joined) > 1 or silent == groups[one]:
+                        break  # fewer documents may be outside now
         return pa.table(
             {"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())}
         )
@@ -222,7 +226,8 @@ def _exact_links(
     within = texts.select(*columns).unionAll(
         large.join(hubs, ["family", "node"]).select("family", "node", "text", blocks).select(*columns)
     )
-    links = linked(within.withColumn("home", F.col("node")).withColumn("asks", F.lit(True)))
+    alone = {"home": F.col("node"), "asks": F.lit(True), "largest": F.lit(None).cast("long")}
+    links = linked(within.withColumns(alone))
     if large.isEmpty():
         return links
     homes = connected_components(links).withColumnRenamed("component", "home")
@@ -231,13 +236,13 @@ def _exact_links(
     placed = placed.join(largest, "family")
     strays = placed.where("home <> largest")
     parts = strays.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("n_parts"))
-    columns = ["family", "block", "part", "node", "text", "home", "asks"]
+    columns = ["family", "block", "part", "node", "text", "home", "asks", "largest"]
     visits = strays.drop("block").join(parts, "family").select(
-        "family", "node", "text", "home", F.lit(True).alias("asks"),
+        "family", "node", "text", "home", "largest", F.lit(True).alias("asks"),
         F.pmod(F.xxhash64(F.lit(1), "node"), F.col("n_parts")).cast("int").alias("part"), blocks,
     )
     visited = placed.join(parts, "family").select(
-        "family", "block", "node", "text", "home", F.lit(False).alias("asks"),
+        "family", "block", "node", "text", "home", "largest", F.lit(False).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
     )
     return links.unionAll(linked(visits.select(*columns).unionAll(visited.select(*columns))))
