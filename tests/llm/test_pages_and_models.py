@@ -106,6 +106,30 @@ def test_neighbours_against_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 900, 20)) and hits / total >= 0.9
 
 
+def found_share(spark, vectors):
+    """The share of the true neighbours that are found, for every 50th vector."""
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    got = {(r.query_id, r.vec_id) for r in found.collect()}
+    products = vectors[::50] @ vectors.T
+    products[np.arange(len(products)), np.arange(0, len(vectors), 50)] = -np.inf
+    best = np.argsort(-products, axis=1)[:, : min(20, len(vectors) - 1)]
+    want = {(50 * query, int(i)) for query, ids in enumerate(best) for i in ids}
+    return len(got & want) / len(want)
+
+
+@pytest.mark.parametrize("lengths", ["mixed", "one long"])
+def test_neighbours_of_vectors_of_unequal_length(spark, lengths):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(6_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if lengths == "mixed":
+        vectors *= np.exp(draw.normal(size=(6_000, 1)))
+    else:
+        vectors[7] *= 1_000
+    assert found_share(spark, vectors) >= 0.9
+
+
 def test_pipeline_on_odd_rows(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir("odd"))

@@ -21,6 +21,8 @@ BITS = 6
 WINDOW = 0.15
 BLOCK_VECTORS = 8_192
 MIN_BLOCKS = 20
+# So few vectors are searched whole: the windows on all curves would hold about as many together.
+WHOLE_VECTORS = 4_096
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -51,15 +53,12 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return keys
 
 
-def _curve_keys(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Each vector's place on every curve, as (n, CURVES) keys.
+def _curve_keys(points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The place of each point of length 1 on every curve, as (n, CURVES) keys.
 
-    A last component makes all vectors as long as the longest, so that the largest inner product
-    with a query is the smallest angle. Each curve orders projections on axes of its own, shifted
-    by an offset of its own, so that vectors parted by one curve are close on others.
+    Each curve orders projections on axes of its own, shifted by an offset of its own, so that
+    points parted by one curve are close on others. The order within a cell also differs.
     """
-    rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
-    points = np.c_[vectors, rest] / longest
     random = np.random.default_rng(7)
     keys = []
     for _ in range(CURVES):
@@ -68,10 +67,83 @@ def _curve_keys(vectors: np.ndarray, longest: float) -> np.ndarray:
         # A logistic curve spreads the projections evenly over the unit interval.
         even = 1 / (1 + np.exp(-1.7 * scaled))
         shifted = (even + random.random(axes.shape[1])) / 2
-        keys.append(hilbert_keys((shifted * (1 << BITS)).astype(np.int64), BITS))
+        within = ids.astype(np.uint64) * (random.integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+        keys.append(hilbert_keys((shifted * (1 << BITS)).astype(np.int64), BITS) + within / 2.0**64)
     return np.stack(keys, 1)
 
 
+def _points(vectors: np.ndarray, longest: np.ndarray) -> np.ndarray:
+    """Vectors divided by ``longest``, with a last component that makes their length 1.
+
+    The candidate with the largest inner product with a query then has the smallest angle to the
+    query's own direction, whose last component is 0.
+    """
+    scaled = vectors / longest[:, None]
+    return np.c_[scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))]
+
+
+class _Range:
+    """Candidates of similar length, with blocks of equal size on every curve.
+
+    Blocks are numbered from ``first_block`` on. A range that is searched whole is a single block.
+    """
+
+    def __init__(self, step: int, count: int, longest: float):
+        self.step, self.count, self.longest = step, count, longest
+        self.n_blocks, self.first_block = 1, 0
+        self.bounds = [np.zeros(0)]
+
+    def blocks(self, keys: np.ndarray) -> np.ndarray:
+        """The block of each key within its curve, as (n, curves)."""
+        return np.stack([np.searchsorted(ends, keys[:, curve], side="right") for curve, ends in enumerate(self.bounds)], 1)
+
+    def numbered(self, blocks: np.ndarray) -> np.ndarray:
+        return self.first_block + np.arange(len(self.bounds)) * self.n_blocks + blocks
+
+    def visited(self, keys: np.ndarray, window: float) -> np.ndarray:
+        """The numbers of the blocks around each key that hold the share ``window`` of the range."""
+        side = math.ceil(self.n_blocks * window / 2 - 0.5)
+        n_visited = min(2 * side + 1, self.n_blocks)
+        start = np.clip(self.blocks(keys) - side, 0, self.n_blocks - n_visited)
+        return np.concatenate([self.numbered(start + k) for k in range(n_visited)], 1)
+
+
+def _length_ranges(candidates: DataFrame) -> list[_Range]:
+    """Ranges of ``candidates`` (step, length), from the longest down.
+
+    Steps that are searched whole together are one range.
+    """
+    ranges: list[_Range] = []
+    for step, count, longest in candidates.groupBy("step").agg(F.count("*"), F.max("length")).orderBy("step").collect():
+        if ranges and ranges[-1].count + count <= WHOLE_VECTORS:
+            ranges[-1].count += count
+        else:
+            ranges.append(_Range(step, count, longest))
+    return ranges
+
+
+def _cut(ranges: list[_Range], placed: DataFrame) -> None:
+    """Cut the ranges into blocks by the keys of ``placed`` (range, keys)."""
+    ends = {}
+    for number, one in enumerate(ranges):
+        if one.count > WHOLE_VECTORS:
+            one.n_blocks = max(MIN_BLOCKS, math.ceil(one.count / BLOCK_VECTORS))
+            shares = [k / one.n_blocks for k in range(1, one.n_blocks)]
+            key = F.when(F.col("range") == number, F.col("key"))
+            ends[number] = F.percentile_approx(key, shares, max(10_000, 20 * one.n_blocks)).alias(str(number))
+    if ends:
+        keys = placed.select("range", F.posexplode("keys").alias("curve", "key"))
+        rows = keys.groupBy("curve").agg(*ends.values()).orderBy("curve").collect()
+        for number in ends:
+            ranges[number].bounds = [np.array(row[str(number)]) for row in rows]
+    for before, one in zip(ranges[:-1], ranges[1:]):
+        one.first_block = before.first_block + before.n_blocks * len(before.bounds)
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return np.stack(batch["vector"].to_numpy(zero_copy_only=False)).astype(float)
+
+
 def _search(table: pa.Table) -> pa.Table:
     """The nearest candidates of a block for each of its queries, by exact inner product."""
     vectors = np.stack(table["vector"].to_numpy()).astype(float)
@@ -114,10 +186,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, window: float = WIN
     """The ``NEIGHBOURS`` vectors with the largest inner product with each query's vector.
 
     ``is_query`` marks the rows of ``vectors`` (vec_id, embedding) that are queries; all rows are
-    candidates, except a query for itself. Every curve is cut into blocks of equal size. A query
-    is compared with the blocks around its own that hold the share ``window`` of all vectors;
-    the nearest of all curves are merged. Vectors without clusters need a large window, clustered
-    ones a small one. Returns query_id, rank, vec_id and score; ties go to the smaller vec_id.
+    candidates, except a query for itself. Candidates are searched in ranges of similar length, as
+    longer ones have larger inner products. Every curve of a range is cut into blocks of equal
+    size. A query is compared with the blocks around its place that hold the share ``window`` of
+    the range, or with the whole range if it is small; the nearest of all are merged. Vectors
+    without clusters need a large window, clustered ones a small one. Returns query_id, rank,
+    vec_id and score; ties go to the smaller vec_id.
 
     Null, zero and non-finite vectors take no part, nor do rows without an id. All vectors must
     have the same length. Equal vectors are searched as one point, and each found under its id.
@@ -128,42 +202,66 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, window: float = WIN
         F.col("vec_id").cast("long").alias("id"), vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     copies = stored(_copies(valid), "neighbours")
-    points = copies.where(F.col("point") == F.col("vec_id")).select(F.col("point").alias("id"), F.lit(True).alias("is_point")).distinct()
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    counts = valid.agg(F.count("*"), F.count_if("asks"), F.max(squares)).first()
-    n_vectors, n_queries, longest = counts[0], counts[1], math.sqrt(counts[2] or 1.0)
+    points = copies.where(F.col("point") == F.col("vec_id")).select(F.col("point").alias("id")).distinct()
+    # Divided by the largest component, so that no square is too large or too small.
+    peak = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x / F.col("peak"), F.lit(2.0)))
+    valid = valid.withColumn("peak", peak).withColumn("length", F.col("peak") * F.sqrt(squares)).drop("peak")
+    longest = valid.agg(F.max("length")).first()[0] or 1.0
+    # Each step halves the length.
+    step = F.floor(F.log2(F.lit(longest)) - F.log2("length")).cast("int")
+    candidates = valid.join(points, "id", "left_semi").select("id", "vector", "length", step.alias("step"))
+    ranges = _length_ranges(candidates)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps, tops = np.array([one.step for one in ranges]), np.array([one.longest for one in ranges])
         for batch in batches:
             if batch.num_rows:
-                keys = _curve_keys(np.stack(batch["vector"].to_numpy(zero_copy_only=False)).astype(float), longest)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys))], [*batch.schema.names, "keys"])
+                number = np.searchsorted(steps, batch["step"].to_numpy(), side="right") - 1
+                keys = _curve_keys(_points(_vectors(batch), tops[number]), batch["id"].to_numpy())
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], batch["vector"], pa.array(number, pa.int32()), pa.array(list(keys))], ["id", "vector", "range", "keys"]
+                )
 
     kind = valid.schema["vector"].dataType.simpleString()
-    n_blocks = max(MIN_BLOCKS, math.ceil(n_vectors / BLOCK_VECTORS))
-    placed = (
-        valid.join(points, "id", "left").where("asks or is_point")
-        .mapInArrow(place, f"id long, vector {kind}, asks boolean, is_point boolean, keys array<long>")
-        .select("id", "vector", "asks", "is_point", F.posexplode("keys").alias("curve", "key"))
-        # Vectors in one cell of a curve are spread over its blocks.
-        .withColumn("key", F.col("key") + F.xxhash64("id") / F.lit(2.0**64) + 0.5)
-        .repartitionByRange(CURVES * n_blocks, "curve", "key")
-        .withColumn("block", F.spark_partition_id())
-    )
-    placed = stored(placed, "neighbours")
-    ends = placed.groupBy("curve").agg(F.min("block").alias("first"), F.max("block").alias("last"))
-    side = F.ceil((F.col("last") - F.col("first") + 1) * window / 2 - 0.5).cast("int")
-    start = F.greatest(F.least(F.col("block") - side, F.col("last") - 2 * side), F.col("first"))
-    visited = F.explode(F.sequence(start, F.least(start + 2 * side, F.col("last"))))
-    n_parts = math.ceil(n_queries * window / BLOCK_VECTORS) or 1
-    queries = placed.where("asks").join(F.broadcast(ends), "curve").select(
-        "curve", visited.alias("block"), F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int").alias("part"), "id", "vector", "asks"
+    placed = stored(
+        candidates.select("id", "vector", "step").mapInArrow(place, f"id long, vector {kind}, range int, keys array<double>"), "neighbours"
     )
-    candidates = placed.where("is_point").select(
-        "curve", "block", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"), "id", "vector", F.lit(False).alias("asks")
+    _cut(ranges, placed)
+
+    def own_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch["range"].to_numpy()
+            for one in np.unique(number):
+                some = batch.filter(pa.array(number == one))
+                keys = np.stack(some["keys"].to_numpy(zero_copy_only=False))
+                blocks = ranges[one].numbered(ranges[one].blocks(keys))
+                yield pa.RecordBatch.from_arrays([some["id"], some["vector"], pa.array(list(blocks))], ["id", "vector", "blocks"])
+
+    def visited_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                directions = _vectors(batch) / batch["length"].to_numpy()[:, None]
+                keys = _curve_keys(np.c_[directions, np.zeros(len(directions))], batch["id"].to_numpy())
+                blocks = np.concatenate([one.visited(keys, window) for one in ranges], 1)
+                yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(list(blocks))], ["id", "vector", "blocks"])
+
+    def by_block(frame: DataFrame, blocks, asks: bool) -> DataFrame:
+        return frame.mapInArrow(blocks, f"id long, vector {kind}, blocks array<long>").select(
+            F.explode("blocks").alias("block"), "id", "vector", F.lit(asks).alias("asks")
+        )
+
+    queries = by_block(valid.where("asks").select("id", "vector", "length"), visited_blocks, True)
+    # Blocks that many queries visit are searched in parts.
+    parts = F.broadcast(queries.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("n_parts")))
+    columns = ["block", "part", "id", "vector", "asks"]
+    queries = queries.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("id"), F.col("n_parts")).cast("int")).select(*columns)
+    candidates = (
+        by_block(placed, own_blocks, False).join(parts, "block")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))).select(*columns)
     )
     found = (
-        candidates.unionAll(queries).groupBy("curve", "block", "part")
+        candidates.unionAll(queries).groupBy("block", "part")
         .applyInArrow(_search, "query_id long, point long, score double")
         .groupBy("query_id", "point").agg(F.max("score").alias("score"))
     )
