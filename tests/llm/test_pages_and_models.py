@@ -130,6 +130,11 @@ def test_neighbours_of_vectors_of_unequal_length(spark, lengths):
     assert found_share(spark, vectors) >= 0.9
 
 
+@pytest.mark.parametrize("n_vectors", [15, 20])
+def test_few_vectors_are_searched_whole(spark, n_vectors):
+    assert found_share(spark, np.random.default_rng(9).normal(size=(n_vectors, 64))) == 1
+
+
 def test_pipeline_on_odd_rows(spark):
     docs = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir("odd"))
