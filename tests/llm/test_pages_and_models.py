@@ -37,6 +37,19 @@ def test_extraction_takes_the_article_only(spark):
     assert got == {1: "Fish & chips\nFirst bold line\nSecond one\nItem", 2: "", 3: "", 4: "plain text", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="has-sidebar"><article><p>One<p>Two</article><div class="sidebar">Other</div></div>',
+        '<div class="sidebar-right"><article><p>One<p>Two</article></div><div class="sidebar">A much longer list</div>',
+        '<article><div class="elementor-widget"><p>One</div><div class="elementor-widget"><p>Two</div><div class="ad">Buy</div></article>',
+        '<article><p>One<p>Two</article><div class="comment-list"><article class="comment">A much longer comment</article></div>',
+    ],
+)
+def test_layout_names_do_not_hide_the_article(page):
+    assert extraction.main_text(page, None) == "One\nTwo"
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>é\r\n\r\n" * 300
     rows = [(1, "http://a.org/ x%", large), (7, None, large), (3, "u", large), (4, "u", None), (5, "u", "s"), (6, "u", "s"), (5, "u", "s")]

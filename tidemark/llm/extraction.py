@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.url_filter import host_and_path
 from tidemark.sources.tables import small, table_path
 
-# Elements whose text is never main text, by tag and by the words of class, id and role.
+# Elements whose text is not main text, by tag and by the words of class, id and role.
 NOT_MAIN_TAGS = frozenset(
     "aside button dialog footer form head header iframe menu nav noscript script select style svg template textarea title".split()
 )
@@ -23,6 +23,10 @@ NOT_MAIN_WORDS = frozenset(
     "footer menu modal nav navbar navigation newsletter notice popup promo recommended related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# With one of these words, a name tells what a page has, not what the element is: "has-sidebar".
+STATE_WORDS = frozenset("closed disabled enabled has hide no open show with without".split())
+# Comments can be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus".split())
 # Elements that never hold others, and those that stand within a line of text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -38,6 +42,8 @@ WHOLE_TAGS = frozenset("html body main article".split())
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^<]*\Z""", re.S
 )
+# A path's part for an article or main element.
+_WHOLE = re.compile(r"(?:^|>)(article|main)(?=[.>]|$)[^>]*")
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -47,17 +53,58 @@ def _name(tag: str, names: list[tuple[str, ...]]) -> str:
     return ".".join([tag, *sorted({re.sub(r"\d+", "#", one) for one in classes})])
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """Text blocks of a page outside navigation and the like, each with its container's path."""
-    path: list[tuple[str, str, bool]] = []  # tag, path so far, whether it may hold main text
+def _marks(names: list[tuple[str, ...]]) -> frozenset[str]:
+    """The names among an element's class, id and role that say it is not main text."""
+    marks = set()
+    for name in " ".join("".join(one[1:]) for one in names).lower().split():
+        parts = set(re.split("[^a-z]+", name))
+        if parts & NOT_MAIN_WORDS and not parts & STATE_WORDS:
+            marks.add(name)
+    return frozenset(marks)
+
+
+def blocks(page: str) -> list[tuple[str, str]]:
+    """Text blocks of a page outside navigation and the like, each with its container's path.
+
+    A name does not count where it stands around the page's main element, its only article or most
+    of the text (that of articles, if there are any): it is then the layout's, such as
+    "sidebar-right" or "elementor-widget".
+    """
+    found = list(_marked_blocks(page))
+    sizes: defaultdict[str, int] = defaultdict(int)
+    holders: defaultdict[str, list[frozenset[str]]] = defaultdict(list)
+    for _, _, marks, opened in found:
+        if opened:
+            holders[opened].append(marks)
+    comments = {mark for _, _, marks, _ in found for mark in marks if COMMENT_WORDS & set(re.split("[^a-z]+", mark))}
+    lines = [(path, line, marks) for path, line, marks, _ in found if line]
+    inside = [one for one in lines if _WHOLE.search(one[0]) and not one[2] & comments] or lines
+    for _, line, marks in inside:
+        for mark in marks:
+            sizes[mark] += len(line)
+    total = sum(len(line) for _, line, _ in inside)
+    layout = {mark for mark, size in sizes.items() if 2 * size > total}
+    for tag in ("main", "article"):
+        if len(holders[tag]) == 1:
+            layout |= holders[tag][0]
+    return [(path, line) for path, line, marks in lines if marks <= layout - comments]
+
+
+def _marked_blocks(page: str) -> Iterator[tuple[str, str, frozenset[str], str]]:
+    """Each text block's path, text and the marks around it; also where main and article begin.
+
+    These have no text, but their tag as the last value.
+    """
+    # Tag, path so far, whether it may hold main text, and the marks of it and those around it.
+    path: list[tuple[str, str, bool, frozenset[str]]] = []
     text: list[str] = []
     at = 0
 
-    def flush() -> Iterator[tuple[str, str]]:
+    def flush() -> Iterator[tuple[str, str, frozenset[str], str]]:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            yield (path[-1][1] if path else ""), line
+            yield (path[-1][1] if path else ""), line, (path[-1][3] if path else frozenset()), ""
 
     main = True
     while at < len(page):
@@ -79,10 +126,9 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
                     pass
         else:
             names = _NAMES.findall(found[3])
-            skipped = tag in NOT_MAIN_TAGS or tag not in WHOLE_TAGS and any(
-                word in NOT_MAIN_WORDS for one in names for word in re.split("[^a-z]+", "".join(one[1:]).lower())
-            )
-            if tag in INLINE_TAGS and not skipped:
+            skipped = tag in NOT_MAIN_TAGS
+            marks = frozenset() if tag in WHOLE_TAGS else _marks(names)
+            if tag in INLINE_TAGS and not skipped and not marks:
                 text.append(" " if main and tag == "br" else "")
                 continue
             yield from flush()
@@ -91,10 +137,13 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             if tag in RAW_TAGS:
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else len(page)
-            elif tag not in VOID_TAGS and (skipped or tag not in TEXT_TAGS):
+            elif tag not in VOID_TAGS and (skipped or marks or tag not in TEXT_TAGS):
                 above = path[-1][1] + ">" if path else ""
                 inside = path[-1][2] if path else True
-                path.append((tag, above + _name(tag, names), inside and not skipped))
+                around = path[-1][3] if path else frozenset()
+                path.append((tag, above + _name(tag, names), inside and not skipped, around | marks))
+                if tag in ("main", "article") and inside:
+                    yield path[-1][1], "", around, tag
         main = path[-1][2] if path else True
     yield from flush()
 
@@ -111,7 +160,7 @@ def container_scores(found: list[tuple[str, str]]) -> dict[str, float]:
 
 def main_text(page: str, winner: str | None) -> str:
     """The blocks below the containers at ``winner``, or below the page's own best if it has none."""
-    found = list(blocks(page))
+    found = blocks(page)
     for path in (winner, None):
         if path is None and found:
             scores = container_scores(found)
@@ -138,7 +187,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             votes: defaultdict[tuple[str, str], float] = defaultdict(float)
             for of, page in zip(batch["host"].to_pylist(), batch["html"]):
-                for path, score in container_scores(list(blocks(page.as_py()))).items():
+                for path, score in container_scores(blocks(page.as_py())).items():
                     votes[of, path] += score
             yield pa.RecordBatch.from_pylist(
                 [{"host": of, "path": path, "votes": score} for (of, path), score in votes.items()],
