@@ -50,6 +50,14 @@ def test_layout_names_do_not_hide_the_article(page):
     assert extraction.main_text(page, None) == "One\nTwo"
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_headings_beside_the_body_are_kept(tag):
+    body = "A long body. " * 20
+    page = f"<html><body><p>Site<{tag} class=post><h1>Title</h1><p>Intro</p><div class=body><p>{body}</p></div></{tag}><p>Site</body></html>"
+    for winner in (None, f"html>body>{tag}.post>div.body"):
+        assert extraction.main_text(page, winner) == f"Title\nIntro\n{body.strip()}"
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>é\r\n\r\n" * 300
     rows = [(1, "http://a.org/ x%", large), (7, None, large), (3, "u", large), (4, "u", None), (5, "u", "s"), (6, "u", "s"), (5, "u", "s")]

@@ -158,16 +158,34 @@ def container_scores(found: list[tuple[str, str]]) -> dict[str, float]:
     return scores
 
 
+def _whole(path: str) -> str:
+    """The path of the article around a container, else of the main element, else its own."""
+    around = {one[1]: path[: one.end()] for one in reversed(list(_WHOLE.finditer(path)))}
+    return around.get("article") or around.get("main") or path
+
+
+def _belongs(at: str, path: str) -> bool:
+    """Whether a block at ``at`` stands below ``path``, or directly in an element around it.
+
+    The latter are headings and first paragraphs beside an article's body. What stands directly in
+    the page is not among them.
+    """
+    if path == "" or at == path or at.startswith(f"{path}>"):
+        return True
+    return path.startswith(f"{at}>") and re.split("[>.]", at.rpartition(">")[2])[0] not in ("", "html", "body")
+
+
 def main_text(page: str, winner: str | None) -> str:
-    """The blocks below the containers at ``winner``, or below the page's own best if it has none."""
+    """The article around the containers at ``winner``, or around the page's own best if it has none."""
     found = blocks(page)
     for path in (winner, None):
         if path is None and found:
             scores = container_scores(found)
             path = min(scores, key=lambda one: (-scores[one], one))
-        lines = [line for at, line in found if path == "" or at == path or at.startswith(f"{path}>")]
-        if lines:
-            return "\n".join(lines)
+        if path is not None:
+            path = _whole(path)
+            if path == "" or any(at == path or at.startswith(f"{path}>") for at, _ in found):
+                return "\n".join(line for at, line in found if _belongs(at, path))
     return ""
 
 
@@ -175,8 +193,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of each page: its article without menus, notices, adverts, comments and markup.
 
     Every page scores its containers by the text in them. The scores are votes for the containers'
-    tag-class paths, summed per host; the text then comes from the host's winning path, or from
-    the page's own best container where the page lacks that path. Returns page_id, url and text:
+    tag-class paths, summed per host; the text then comes from the article around the host's
+    winning path, or around the page's own best container where the page lacks that path. Returns page_id, url and text:
     blocks in page order, one per line, with character references decoded. Null and empty pages
     have an empty text. Pages without a host vote together; repeated rows vote and count each.
     """
