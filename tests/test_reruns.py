@@ -7,7 +7,7 @@ from tests.compare import normalize
 from tests.conftest import data_dir
 from tidemark.operators import ingest, lateness, synth
 from tidemark.plans import batch
-from tidemark.sources import log, raw_table, tables
+from tidemark.sources import log, raw_table, rollup_table, tables
 from tidemark.streaming import jobs
 
 
@@ -35,20 +35,25 @@ def test_new_checkpoint_on_a_written_catalog_table_is_refused(spark, scratch):
 
 def test_repaired_stream_equals_the_batch_rollup(spark, scratch):
     """The log replayed in send order in twenty micro-batches, then repaired twice."""
-    source = data_dir("sf0.01")
+    source, table = data_dir("sf0.01"), f"{scratch}/rollup"
     messages = log.read_log(spark, f"{source}/reading_log.parquet")
     limits = tables.read_limits(spark, f"{source}/metric_limits.parquet")
-    messages.repartitionByRange(20, "timestamp").sortWithinPartitions("timestamp").write.parquet(f"{scratch}/log")
+    log.write_in_send_order(messages, f"{scratch}/log", 20)
     jobs.start_minute_rollup(
-        spark, f"{scratch}/log", limits, f"{scratch}/rollup", f"{scratch}/cp", available_now=True, max_files_per_trigger=1
+        spark, f"{scratch}/log", limits, table, f"{scratch}/cp", available_now=True, max_files_per_trigger=1
     ).awaitTermination()
     complete = batch.log_rollup(messages, limits)
     want = normalize(complete.collect())
-    assert jobs.read_rollup(spark, f"{scratch}/rollup").count() < len(want)
-    for _ in range(2):
-        jobs.repair_rollup(spark, f"{scratch}/rollup", complete)
-        assert normalize(jobs.read_rollup(spark, f"{scratch}/rollup").collect()) == want
-    assert spark.read.parquet(f"{scratch}/rollup_repairs").agg(F.max("repair")).first()[0] == 1
+    plain = lambda: spark.read.parquet(table).drop("day")  # as any other reader sees the table
+    assert plain().count() < len(want)
+    files = lambda: {r.file for r in spark.read.parquet(table).select(F.input_file_name().alias("file")).distinct().collect()}
+    before = files()
+    rewritten = rollup_table.correct(spark, table, complete)
+    assert rewritten and normalize(plain().collect()) == want
+    kept = {name for name in before if not any(f"day={day}/" in name for day in rewritten)}
+    assert kept <= files()
+    before = files()
+    assert rollup_table.correct(spark, table, complete) == [] and files() == before
 
 
 def test_routing_feeds_the_rollup(spark, scratch):
@@ -71,7 +76,7 @@ def test_replay_recovers_readings_once(spark, scratch):
     recovered = sum(r.remaining_reason is None for r in letters)
     accepted = batch.dead_letter_routing(spark, source).where("reason is null").count()
     assert recovered > 0
-    assert jobs.read_rollup(spark, f"{scratch}/rollup").agg(F.sum("reading_count")).first()[0] == accepted + recovered
+    assert batch.read_routed_rollup(spark, f"{scratch}/routed").agg(F.sum("reading_count")).first()[0] == accepted + recovered
 
 
 def test_published_feed_can_be_read_as_a_log(spark, scratch):
@@ -88,6 +93,7 @@ def test_published_feed_can_be_read_as_a_log(spark, scratch):
 def test_rerun_returns_the_same_rows(spark, scratch, job):
     once = normalize(job(spark, data_dir("sf0.001"), out=scratch).collect())
     assert normalize(job(spark, data_dir("sf0.001"), out=scratch).collect()) == once
+    assert spark.read.parquet(scratch).count() == len(once)  # as any other reader sees the table
 
 
 def test_clean_readings_holds_each_valid_row_once(spark):

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import math
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidemark import fs, session
+from tidemark import session
 from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, lateness, offsets, quality, rollup, routing, synth
-from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, RAW, RAW_COLUMNS, ROLLUP, TOPIC
+from tidemark.schema import DEAD_LETTER, INGEST_GROUP, OFFSETS, QUALITY_REPORT, RAW, RAW_COLUMNS, TOPIC
+from tidemark.sources import changes, raw_table, rollup_table, tables
 from tidemark.sources import log as logsrc
-from tidemark.sources import raw_table, tables
 
 # Start of the synthesized feed: 2026-03-10 00:00:00 UTC in epoch milliseconds.
 FEED_START_MS = 1_773_100_800_000
@@ -35,7 +36,8 @@ def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str, days: list[str] | None = None) -> DataFrame:
-    return raw_table.read_raw(spark, tables.table_path(tables_dir, "readings_raw"), days)
+    rows = tables.read_readings(spark, tables.table_path(tables_dir, "readings_raw"))
+    return raw_table.only_days(rows, days)
 
 
 def _limits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,38 +85,29 @@ def raw_history_load(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def raw_ingest_resume(
-    spark: SparkSession,
-    tables_dir: str,
-    out: str | None = None,
-    commit_log: str | None = None,
-    group: str = INGEST_GROUP,
+    spark: SparkSession, tables_dir: str, out: str | None = None, group: str = INGEST_GROUP
 ) -> DataFrame:
     """Restart the raw ingest from ``group``'s committed offsets and append what follows.
 
-    Commits come from the input ``group_offsets`` table plus ``commit_log``, where each run
-    records its new position, so a second restart with the same ``commit_log`` appends
-    nothing. The start offsets of a run are written before anything else, so the returned rows
-    (those this run appended) do not change when later runs move the position on.
+    The raw table publishes its new position together with the rows, so however a run ends, the
+    next one neither repeats nor misses a message. That position counts like a commit of the group.
+    Returns the rows that this run appended, read back from the table.
     """
     session.configure(spark)
-    base = _out(spark, "raw_ingest_resume", out)
-    table = f"{base}/raw"
-    commits = commit_log or f"{base}/commits"
-    log = _log(spark, tables_dir)
-    known = _offsets(spark, tables_dir)
-    if fs.has_entries(spark, commits):
-        known = known.unionByName(tables.read_offsets(spark, commits))
-    starts_path = session.run_dir(spark, "raw_ingest_resume/starts")
-    offsets.group_commits(known, group).write.parquet(starts_path)
-    starts = spark.read.schema("partition int, committed_offset bigint").parquet(starts_path)
-    batch = offsets.messages_after(log, starts)
-    rows = ingest.raw_rows(batch)
+    table = f"{_out(spark, 'raw_ingest_resume', out)}/raw"
     raw_table.create_raw_table(spark, table)
-    raw_table.append_raw(rows, table)
-    offsets.next_commits(batch, group).select(*OFFSETS.fieldNames()).write.mode("append").parquet(
-        commits
-    )
-    return rows
+    changes.settle(spark, table)
+    positions = [
+        (group, TOPIC, int(partition), offset, datetime.fromisoformat(note["at"]), "")
+        for note in changes.notes(spark, table, "restart") if note["group"] == group
+        for partition, offset in note["next"].items()
+    ]
+    known = _offsets(spark, tables_dir).unionByName(spark.createDataFrame(positions, OFFSETS))
+    unread = offsets.messages_after(_log(spark, tables_dir), offsets.group_commits(known, group))
+    ends = {row.partition: row.committed_offset for row in offsets.next_commits(unread, group).collect()}
+    note = {"group": group, "next": ends, "at": datetime.now(timezone.utc).isoformat()}
+    rows = raw_table.by_day(ingest.raw_rows(unread).select(*RAW_COLUMNS))
+    return changes.added(spark, table, changes.append(rows, table, f"restart/{uuid.uuid4().hex}", note=note), RAW)
 
 
 def touched_days_since_commit(spark: SparkSession, tables_dir: str, group: str = INGEST_GROUP) -> DataFrame:
@@ -185,14 +178,14 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
 
     The ``outcome=rejected`` partition is the dead-letter output: rejects with their reason,
     source position and original key and value bytes. Accepted messages keep their position and
-    reading, from which the one-minute aggregates in ``_rollup`` beside them are made. Returns
-    ``partition, offset, reason`` for every message, read back.
+    reading, from which the one-minute aggregates in ``_rollup`` beside them are made. A rerun
+    replaces both. Returns ``partition, offset, reason`` for every message, read back.
     """
     session.configure(spark)
-    path = _run_out(spark, "dead_letter_routing", out)
+    path = _out(spark, "dead_letter_routing", out)
     classified = _classified(spark, tables_dir, with_bytes=True)
     rejected = F.col("reason").isNotNull()
-    classified.select(
+    outcomes = classified.select(
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         F.when(rejected, F.col("key")).alias("key"),
@@ -200,11 +193,10 @@ def dead_letter_routing(spark: SparkSession, tables_dir: str, out: str | None =
         "reason",
         F.when(~rejected, F.struct("device_id", "metric", "value", "event_time")).alias("reading"),
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("accepted")).alias("outcome"),
-    ).write.mode("append").partitionBy("outcome").parquet(path)
-    routed = spark.read.schema(ROUTED).parquet(path)
-    accepted = routed.where("outcome = 'accepted'").select("reading.*")
-    rollup.minute_rollup(accepted).write.parquet(f"{path}/_rollup")
-    return routed.select(
+    )
+    changes.replace(outcomes, path, by="outcome", whole=True)
+    rollup_table.write(rollup.minute_rollup(read_accepted(spark, path)), f"{path}/_rollup")
+    return spark.read.schema(ROUTED).parquet(path).select(
         F.col("source_partition").alias("partition"), F.col("source_offset").alias("offset"), "reason"
     )
 
@@ -218,26 +210,33 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_accepted(spark: SparkSession, path: str) -> DataFrame:
+    """The readings that routing into ``path`` accepted."""
+    changes.settle(spark, path)
+    return spark.read.schema(ROUTED).parquet(path).where("outcome = 'accepted'").select("reading.*")
+
+
 def read_routed_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The one-minute aggregates of the routing runs stored below ``path``."""
-    return spark.read.schema(ROLLUP).parquet(f"{path}/run=*/_rollup")
+    """The one-minute aggregates of the readings that routing into ``path`` accepted."""
+    return rollup_table.read(spark, f"{path}/_rollup")
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    """The dead-letter output of the routing runs stored below ``path``."""
-    return spark.read.schema(DEAD_LETTER).parquet(f"{path}/run=*/outcome=rejected")
+    """The dead letters of routing into ``path``."""
+    changes.settle(spark, path)
+    return spark.read.schema(ROUTED).parquet(path).where("outcome = 'rejected'").select(*DEAD_LETTER.fieldNames())
 
 
 def clean_readings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each valid reading of the raw table once, as a day-partitioned table for analysts.
 
-    Rows that are equal in every column came from repeated sends or restarts; one of them stays.
+    Rows that are equal in every column came from repeated sends or restarts; one of them stays. A
+    rerun replaces the table's rows.
     """
     session.configure(spark)
     valid = routing.accepted_readings(_raw(spark, tables_dir), _limits(spark, tables_dir))
-    path = _run_out(spark, "clean_readings", out)
-    raw_table.create_raw_table(spark, path)
-    raw_table.append_raw(valid.select(*RAW_COLUMNS).distinct(), path)
+    path = _out(spark, "clean_readings", out)
+    changes.replace(raw_table.by_day(valid.select(*RAW_COLUMNS).distinct()), path, whole=True)
     return raw_table.read_raw(spark, path)
 
 
@@ -267,17 +266,12 @@ def ingest_audit(spark: SparkSession, tables_dir: str, group: str = INGEST_GROUP
 # --- rollups ----------------------------------------------------------------------------------
 
 
-def _write_rollup(spark: SparkSession, agg: DataFrame, path: str) -> DataFrame:
-    agg.write.mode("append").parquet(path)
-    return spark.read.schema(ROLLUP).parquet(path)
-
-
 def minute_rollup(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """One-minute aggregates of the raw table's accepted readings, written to the aggregate
     table and read back."""
     session.configure(spark)
     kept = routing.accepted_readings(_raw(spark, tables_dir), _limits(spark, tables_dir))
-    return _write_rollup(spark, rollup.minute_rollup(kept), _run_out(spark, "minute_rollup", out))
+    return rollup_table.write(rollup.minute_rollup(kept), _out(spark, "minute_rollup", out))
 
 
 def log_rollup(log: DataFrame, limits: DataFrame) -> DataFrame:
@@ -290,7 +284,7 @@ def accepted_minute_rollup(spark: SparkSession, tables_dir: str, out: str | None
     """The rollup branch in batch: decode the log, keep what routing accepts, aggregate."""
     session.configure(spark)
     rows = log_rollup(_log(spark, tables_dir), _limits(spark, tables_dir))
-    return _write_rollup(spark, rows, _run_out(spark, "accepted_minute_rollup", out))
+    return rollup_table.write(rows, _out(spark, "accepted_minute_rollup", out))
 
 
 # --- quality ----------------------------------------------------------------------------------

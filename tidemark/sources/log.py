@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import fs
+from tidemark.fs import Files
 from tidemark.schema import LOG, TOPIC
 
 
@@ -96,3 +97,16 @@ def write_log(messages: DataFrame, path: str, fmt: str = "parquet", partitions:
         (F.monotonically_increasing_id() + start).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     ).write.mode("append").format(fmt).options(**(options or {})).save(path)
+
+
+def write_in_send_order(messages: DataFrame, path: str, files: int) -> None:
+    """Lay a log out as ``files`` Parquet files, each holding the messages sent after those before.
+
+    A stream that takes one file at a time then replays the log as it came in.
+    """
+    dealt = messages.select(*LOG.fieldNames()).repartitionByRange(files, "timestamp", "partition", "offset")
+    dealt.sortWithinPartitions("timestamp", "partition", "offset").write.parquet(path)
+    # File streams take files by modification time, and tasks end in any order.
+    kept = Files(messages.sparkSession, path)
+    for order, name in enumerate(kept.names(path)):
+        kept.set_time(f"{path}/{name}", 1_000 * (order + 1))

@@ -7,11 +7,15 @@ deployment form of the same append (the Iceberg runtime is not bundled here).
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark import fs
+from tidemark.fs import Files
 from tidemark.schema import RAW, RAW_COLUMNS
+from tidemark.sources import changes
 
 RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in RAW.fields)
 
@@ -72,39 +76,80 @@ def append_to_catalog_table(rows: DataFrame, name: str) -> None:
     rows.select(*RAW_COLUMNS).writeTo(name).append()
 
 
-def append_raw(rows: DataFrame, path: str, name: str | None = None) -> None:
+def by_day(rows: DataFrame) -> DataFrame:
+    """Rows dealt by ``day``, so that each day's rows land in few files.
+
+    Adaptive execution splits a day holding most rows (live data nearly all shares one) across many
+    writers and merges small days, keeping files near the advisory size.
+    """
+    return rows.hint("rebalance", "day")
+
+
+def append_raw(rows: DataFrame, path: str, name: str | None = None, change: str | None = None) -> str | None:
     """Append rows (the raw columns) to the table; never upserts or removes anything.
 
-    Rows are hash-distributed by ``day`` through a rebalance, so each day's rows land in few
-    files; adaptive execution splits a day holding most rows (live data nearly all shares one)
-    across many writers and merges small days, keeping files near the advisory size. With a
-    catalog ``name`` the rows go through the catalog, which registers new day partitions.
+    All rows appear or none, also if the job is stopped; ``change`` names the append, and one that
+    the table has already is not repeated. With a catalog ``name`` the rows go through the catalog,
+    which registers new day partitions.
     """
-    out = rows.select(*RAW_COLUMNS).hint("rebalance", "day")
+    out = by_day(rows.select(*RAW_COLUMNS))
     if name:
         out.write.insertInto(name)
-        return
-    out.write.mode("append").partitionBy("day").parquet(path)
+        return None
+    return changes.append(out, path, change)
+
+
+def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+    """The whole table with ``day`` as a string; ``days`` prunes partitions."""
+    changes.settle(spark, path)
+    return only_days(spark.read.schema(RAW).parquet(path), days)
+
+
+def only_days(rows: DataFrame, days: list[str] | None) -> DataFrame:
+    return rows if days is None else rows.where(F.col("day").isin(list(days)))
 
 
-def streamed_part(path: str) -> str:
-    """Where a stream keeps its rows of the table at ``path``.
+def compact(spark: SparkSession, path: str, target_size: int = 512 << 20) -> DataFrame:
+    """Merge each day's small files into as few as ``target_size`` bytes each allow.
 
-    A file sink's commit log hides all files in its folder that it did not write, so streamed and
-    appended rows are apart. Readers of the table's own folder skip names that begin with ``_``.
+    Returns ``day, rows, files_before, files_after``. Only days that this would leave with fewer
+    files are rewritten; days that were merged and have had no new rows since stay as they are. A
+    job that stops half-way leaves every row once: a day has either its old files or its new ones.
     """
-    return f"{path}/_streamed"
+    changes.settle(spark, path)
+    files = Files(spark, path)
 
+    def day_files() -> dict[str, dict[str, int]]:
+        return {part: files.sizes(f"{path}/{part}") for part in files.names(path) if part.startswith("day=")}
 
-def read_raw(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
-    """The whole table, appended and streamed rows, with ``day`` as a string; ``days`` prunes
-    partitions."""
-    df = spark.read.schema(RAW).parquet(path)
-    if fs.has_hidden_entries(spark, f"{streamed_part(path)}/_spark_metadata"):
-        df = df.unionAll(spark.read.schema(RAW).parquet(streamed_part(path)))
-    if days is not None:
-        df = df.where(F.col("day").isin(list(days)))
-    return df
+    before = day_files()
+    wanted = {
+        part: min(len(sizes), -(-sum(sizes.values()) // target_size))
+        for part, sizes in before.items()
+        if not all(name.startswith("compact-") for name in sizes)
+    }
+    merged = {part: count for part, count in wanted.items() if count < len(before[part])}
+    table = spark.read.schema(RAW).parquet(path)
+    if merged:
+        counts = spark.createDataFrame(
+            [(unescape(part), count) for part, count in merged.items()], "day string, n_files int"
+        )
+        # One task writes one file: days are dealt whole, or in n_files equal parts.
+        dealt = only_days(table, [unescape(part) for part in merged]).join(F.broadcast(counts), "day").withColumn("part", F.pmod(F.xxhash64(*RAW_COLUMNS), "n_files"))
+        dealt = dealt.repartition(sum(merged.values()), "day", "part").select(*RAW_COLUMNS)
+        changes.replace(dealt, path, f"compact/{uuid.uuid4().hex}")
+    after = day_files()
+    report = spark.createDataFrame(
+        [(unescape(part), len(before[part]), len(after[part])) for part in before],
+        "day string, files_before long, files_after long",
+    )
+    rows = spark.read.schema(RAW).parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    return rows.join(F.broadcast(report), "day").select("day", "rows", "files_before", "files_after")
+
+
+def unescape(part: str) -> str:
+    """The value in a partition folder's name."""
+    return unquote(part.split("=", 1)[1])
 
 
 # Reference SQL (DuckDB): loading raw readings keeps every row exactly as it is.

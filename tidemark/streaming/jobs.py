@@ -9,20 +9,19 @@ a restart from its checkpoint resumes where it stopped without writing any row t
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tidemark import fs, session
 from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest, rollup, routing
 from tidemark.plans import batch
-from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC, ROLLUP
+from tidemark.schema import DEAD_LETTER, DEAD_LETTER_TOPIC
+from tidemark.sources import changes, raw_table, rollup_table, tables
 from tidemark.sources import log as logsrc
-from tidemark.sources import raw_table, tables
 
 COMMIT_INTERVAL = "30 seconds"
 WATERMARK_DELAY = "30 seconds"
@@ -30,10 +29,8 @@ WATERMARK_DELAY = "30 seconds"
 # of open windows (many devices, late data) does not exhaust executor memory. The provider is
 # fixed at a query's first start and recorded in its checkpoint.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-WINDOW_KEY = ["device_id", "metric", "window_start"]
-REPAIRS = StructType([*ROLLUP.fields, StructField("repair", IntegerType()), StructField("day", StringType())])
+# Begins the names of the changes that streams make to tables.
+STREAM = "stream-"
 
 
 class CheckpointMismatch(RuntimeError):
@@ -41,11 +38,12 @@ class CheckpointMismatch(RuntimeError):
 
 
 def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
-    """Refuse to start a new checkpoint on a file sink that already has a commit log.
+    """Refuse to start a new checkpoint on a sink that a stream has written before.
 
-    The file sink trusts batch ids in its own log, so a fresh checkpoint (batch ids from 0)
+    Spark's file sink trusts batch ids in its own log, so a fresh checkpoint (batch ids from 0)
     would see its batches as already committed and drop them. That holds for the folders of
-    Parquet catalog tables (``table:`` sinks) too; other table formats keep their own commits.
+    Parquet catalog tables (``table:`` sinks) too; other table formats keep their own commits. A
+    table that streams change in place would get the whole log a second time.
     """
     if sink.startswith("table:"):
         name = sink[len("table:"):]
@@ -57,7 +55,9 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
         sink = about["Location"]
         if not fs.has_hidden_entries(spark, f"{sink}/_spark_metadata") and spark.table(name).limit(1).count():
             raise CheckpointMismatch(f"a stream into {name} would hide the rows that it already has")
-    sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata")
+    sink_has_log = fs.has_hidden_entries(spark, f"{sink}/_spark_metadata") or any(
+        kind.startswith(STREAM) for kind in changes.kinds(spark, sink)
+    )
     checkpoint_started = fs.has_hidden_entries(spark, f"{checkpoint}/commits") or fs.has_hidden_entries(
         spark, f"{checkpoint}/offsets"
     )
@@ -67,6 +67,22 @@ def guard_sink(spark: SparkSession, sink: str, checkpoint: str) -> None:
         )
 
 
+def start_changes(frame: DataFrame, change: Callable[[DataFrame, str], None], checkpoint: str, *,
+                  trigger: str = COMMIT_INTERVAL, available_now: bool = False) -> StreamingQuery:
+    """Run ``change(rows, name)`` on every micro-batch of ``frame``.
+
+    ``name`` is the same whenever a batch is repeated after a stop, and no other batch has it, so
+    tables that record the names of their changes take each batch once.
+    """
+    def run(rows: DataFrame, batch_id: int) -> None:
+        query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        change(rows, f"{STREAM}{query}/{batch_id}")
+
+    writer = frame.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def _start(frame: DataFrame, sink: str, checkpoint: str, *, mode: str = "append",
            partition_by: list[str] | None = None, trigger: str = COMMIT_INTERVAL,
            available_now: bool = False, name: str | None = None) -> StreamingQuery:
@@ -94,14 +110,14 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
     no event-time operator, so it drops nothing.
     """
     session.configure(spark)
-    if not table.startswith("table:"):
-        raw_table.create_raw_table(spark, table)
-        table = raw_table.streamed_part(table)
     guard_sink(spark, table, checkpoint)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
-    return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger,
-                  available_now=available_now)
+    if table.startswith("table:"):
+        return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger, available_now=available_now)
+    raw_table.create_raw_table(spark, table)
+    return start_changes(rows, lambda batch_rows, name: raw_table.append_raw(batch_rows, table, change=name),
+                         checkpoint, trigger=trigger, available_now=available_now)
 
 
 def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, sink: str,
@@ -155,8 +171,8 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
             F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_clock_lead}")
         )
     kept = routing.accepted(routing.classify(decoded, limits)).withWatermark("event_time", watermark)
-    return _start(rollup.minute_rollup(kept), sink, checkpoint, trigger=trigger,
-                  available_now=available_now)
+    return start_changes(rollup.minute_rollup(kept), lambda rows, name: rollup_table.append(rows, sink, name),
+                         checkpoint, trigger=trigger, available_now=available_now)
 
 
 def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base: str, *,
@@ -180,35 +196,6 @@ def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base:
     }
 
 
-def read_rollup(spark: SparkSession, table: str) -> DataFrame:
-    """The aggregate table of a rollup stream: one row per window, the last repaired one if any."""
-    rows = spark.read.schema(ROLLUP).parquet(table).withColumn("repair", F.lit(0))
-    if fs.has_hidden_entries(spark, f"{table}_repairs"):
-        rows = rows.unionByName(spark.read.schema(REPAIRS).parquet(f"{table}_repairs").drop("day"))
-    values = [name for name in ROLLUP.fieldNames() if name not in WINDOW_KEY]
-    last = F.max(F.struct("repair", *values)).alias("last")
-    return rows.groupBy(*WINDOW_KEY).agg(last).select(*WINDOW_KEY, "last.*").select(*ROLLUP.fieldNames())
-
-
-def repair_rollup(spark: SparkSession, table: str, complete: DataFrame) -> None:
-    """Correct the windows that the stream into ``table`` left short or out.
-
-    Late readings, and clocks that run ahead and move the watermark, make a stream drop readings.
-    ``complete`` has the windows as a batch over the same log counts them. Those that differ are
-    written, by day, to the table's repairs, where they replace the streamed row. Repairing again
-    changes nothing.
-    """
-    current = read_rollup(spark, table).select(*WINDOW_KEY, "reading_count")
-    wrong = complete.join(current, [*WINDOW_KEY, "reading_count"], "left_anti")
-    repairs = f"{table}_repairs"
-    number = 1
-    if fs.has_hidden_entries(spark, repairs):
-        number += spark.read.schema(REPAIRS).parquet(repairs).agg(F.max("repair")).first()[0] or 0
-    wrong.withColumn("repair", F.lit(number)).withColumn("day", day_key(F.col("window_start"))).write.mode(
-        "append"
-    ).partitionBy("day").parquet(repairs)
-
-
 # --- bounded runs over a folder of tables -----------------------------------------------------
 
 
@@ -242,43 +229,57 @@ def minute_rollup_stream(spark: SparkSession, tables_dir: str, out: str | None =
     limits = tables.read_limits(spark, limits_path)
     start_minute_rollup(spark, log_path, limits, f"{base}/rollup", f"{base}/_checkpoint",
                         available_now=True).awaitTermination()
-    return spark.read.schema(ROLLUP).parquet(f"{base}/rollup")
+    return rollup_table.read(spark, f"{base}/rollup")
+
 
+def minute_rollup_repair(spark: SparkSession, tables_dir: str, out: str | None = None, batches: int = 8) -> DataFrame:
+    """Stream the rollup, then complete it from a batch over the log; returns the repaired table.
 
-def minute_rollup_repair(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the rollup, then complete it from a batch over the log; returns the repaired table."""
+    The stream gets the log in send order in ``batches`` steps, as it would have come in.
+    """
+    session.configure(spark)
     base = out or session.run_dir(spark, "minute_rollup_repair")
-    minute_rollup_stream(spark, tables_dir, base)
     log_path, limits_path = _paths(tables_dir)
-    complete = batch.log_rollup(logsrc.read_log(spark, log_path), tables.read_limits(spark, limits_path))
-    repair_rollup(spark, f"{base}/rollup", complete)
-    return read_rollup(spark, f"{base}/rollup")
+    messages, limits = logsrc.read_log(spark, log_path), tables.read_limits(spark, limits_path)
+    if not fs.has_hidden_entries(spark, f"{base}/log"):
+        logsrc.write_in_send_order(messages, f"{base}/log", batches)
+    start_minute_rollup(spark, f"{base}/log", limits, f"{base}/rollup", f"{base}/_checkpoint",
+                        available_now=True, max_files_per_trigger=1).awaitTermination()
+    rollup_table.correct(spark, f"{base}/rollup", batch.log_rollup(messages, limits))
+    return rollup_table.read(spark, f"{base}/rollup")
 
 
 def dead_letter_replay(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Judge dead letters again with mended metric names, and add the recovered readings to the
     one-minute aggregates.
 
-    Each run keeps its letters with their remaining reason. Windows are corrected from the whole
-    log, as in a repair, so another replay adds no reading twice.
+    Works on the dead letters stored below ``out`` (routed from the log on the first run). The
+    days of recovered readings are aggregated anew from all their readings, so another replay adds
+    no reading twice. The letters are kept with their remaining reason.
     """
     session.configure(spark)
     base = out or session.run_dir(spark, "dead_letter_replay")
-    log_path, limits_path = _paths(tables_dir)
-    limits = tables.read_limits(spark, limits_path)
+    routed = f"{base}/routed"
+    if not changes.kinds(spark, routed):
+        batch.dead_letter_routing(spark, tables_dir, out=routed)
+    limits = tables.read_limits(spark, _paths(tables_dir)[1])
     fields = ["device_id", "metric", "value", "event_time"]
-    decoded = ingest.decode_log(logsrc.read_log(spark, log_path), fields=fields)
-    replayed = routing.mend_metrics(routing.classify(decoded, limits), limits).select(
+    letters = batch.read_dead_letters(spark, routed).withColumnsRenamed(
+        {"source_partition": "partition", "source_offset": "offset"}
+    )
+    judged = routing.mend_metrics(routing.classify(ingest.decode_log(letters, fields=fields), limits), limits)
+    replayed = judged.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
         "reason", *fields, "remaining_reason",
     )
-    path = f"{base}/replayed/run={uuid.uuid4().hex}"
-    replayed.write.parquet(path)
-    replayed = spark.read.schema(replayed.schema).parquet(path)
-    if not fs.has_entries(spark, f"{base}/rollup"):
-        rollup.minute_rollup(replayed.where("reason IS NULL")).write.parquet(f"{base}/rollup")
-    repair_rollup(spark, f"{base}/rollup", rollup.minute_rollup(replayed.where("remaining_reason IS NULL")))
-    return replayed.where("reason IS NOT NULL")
+    changes.replace(replayed, f"{base}/replayed", by="reason", whole=True)
+    replayed = spark.read.schema(replayed.schema).parquet(f"{base}/replayed").select(*replayed.columns)
+    recovered = replayed.where("remaining_reason IS NULL").select(*fields)
+    day = day_key(F.col("event_time"))
+    days = [row.day for row in recovered.select(day.alias("day")).distinct().collect()]
+    readings = batch.read_accepted(spark, routed).select(*fields).unionAll(recovered).where(day.isin(days))
+    rollup_table.correct(spark, f"{routed}/_rollup", rollup.minute_rollup(readings), days)
+    return replayed
 
 
 def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -291,7 +292,7 @@ def all_sinks_stream(spark: SparkSession, tables_dir: str, out: str | None = Non
     written = {
         "raw": raw_table.read_raw(spark, f"{base}/raw"),
         "dead_letter": spark.read.schema(DEAD_LETTER).parquet(f"{base}/dead_letter"),
-        "rollup": spark.read.schema(ROLLUP).parquet(f"{base}/rollup"),
+        "rollup": rollup_table.read(spark, f"{base}/rollup"),
     }
     counts = [
         rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows")
