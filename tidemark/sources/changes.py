@@ -22,8 +22,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.fs import Files
 
@@ -70,6 +72,33 @@ def replace(rows: DataFrame, table: str, name: str | None = None, by: str = "day
     return _change(rows, table, name or f"replace/{uuid.uuid4().hex}", by, "whole" if whole else "replace", note)
 
 
+def merge(fresh: DataFrame, table: str, name: str, by: str, combine: Callable[[DataFrame], DataFrame],
+          note: dict | None = None) -> None:
+    """Combine new rows with those that the table has in the same partitions.
+
+    ``combine`` gets both, in the columns of ``fresh``, and returns what the partitions then hold.
+    Only partitions that ``fresh`` has rows of are read and rewritten. If ``combine`` gives the same
+    rows in whatever order and pieces new rows arrive, so does the table.
+    """
+    spark = fresh.sparkSession
+    settle(spark, table)
+    if is_done(spark, table, name):
+        return
+    fresh = fresh.persist()
+    parts = [row[0] for row in fresh.select(by).distinct().collect()]
+    rows = fresh
+    if any("=" in part for part in Files(spark, table).names(table)):
+        stored = spark.read.schema(fresh.schema).parquet(table).where(F.col(by).isin(parts))
+        rows = stored.unionByName(fresh)
+    replace(combine(rows).hint("rebalance", by), table, name, by, note=note)
+    fresh.unpersist()
+
+
+def note(spark: SparkSession, table: str, name: str) -> dict:
+    """The note of one published change."""
+    return json.loads(Files(spark, table).read(f"{table}/_done/{name}"))["note"]
+
+
 def added(spark: SparkSession, table: str, name: str, schema) -> DataFrame:
     """The rows that the change ``name`` brought, read from the table (until they are replaced)."""
     return spark.read.schema(schema).option("pathGlobFilter", f"{_file_prefix(name)}*").parquet(table)
