@@ -19,6 +19,8 @@ classpath, ``from_avro`` on the body after the 5-byte header is the drop-in alte
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,29 +41,21 @@ from tidemark.schema import READING_FIELDS, SCHEMA_ID
 # Largest magnitude in epoch milliseconds that a Spark timestamp (microseconds in a long) holds.
 MAX_EPOCH_MS = 9_223_372_036_854_775
 
-# decode_error texts, by code; code 0 means the message decoded.
-ERRORS = [
-    None,
-    "null message value",
-    "frame shorter than 5 bytes",
-    "first byte is not 0x00",
-    "unknown schema id",
-    "reading_id: length cut short or invalid",
-    "reading_id: not valid UTF-8",
-    "device_id: length cut short or invalid",
-    "device_id: not valid UTF-8",
-    "metric: length cut short or invalid",
-    "metric: not valid UTF-8",
-    "value: union index cut short",
-    "value: bad union index",
-    "value: double cut short",
-    "unit: length cut short or invalid",
-    "unit: not valid UTF-8",
-    "timestamp: cut short or invalid",
-    "timestamp: out of range",
-    "trailing bytes after the record",
-]
-_CODE = {text: code for code, text in enumerate(ERRORS) if text}
+# Writer schemas by registry id. Devices send the first; ``decode`` takes others as Avro JSON.
+READING_SCHEMA = {
+    "type": "record",
+    "name": "SensorReading",
+    "fields": [
+        {"name": "reading_id", "type": "string"},
+        {"name": "device_id", "type": "string"},
+        {"name": "metric", "type": "string"},
+        {"name": "value", "type": ["null", "double"], "default": None},
+        {"name": "unit", "type": "string"},
+        {"name": "timestamp", "type": {"type": "long", "logicalType": "timestamp-millis"}},
+    ],
+}
+NUMBERS = {"double": 8, "float": 4}  # bytes of fixed width
+VARINTS = ("long", "int")
 
 _PAD = 16  # zero bytes appended to a batch's data so reads past a message end stay in bounds
 
@@ -96,10 +90,14 @@ class _Frames:
         self.data = np.concatenate([data, np.zeros(_PAD, np.uint8)])
         self.present = ~np.asarray(column.is_null(), dtype=bool)
         self.code = np.zeros(self.rows, dtype=np.int16)
+        self.errors: list[str | None] = [None]  # decode_error texts by code; 0 means no error
 
     def fail(self, where: np.ndarray, text: str) -> None:
         """Record ``text`` for rows in ``where`` that have no earlier error."""
-        self.code[where & (self.code == 0)] = _CODE[text]
+        new = where & (self.code == 0)
+        if new.any():
+            self.code[new] = len(self.errors)
+            self.errors.append(text)
 
     @property
     def ok(self) -> np.ndarray:
@@ -129,9 +127,21 @@ class _Frames:
         value = (result >> np.uint64(1)).astype(np.int64) ^ -(result & np.uint64(1)).astype(np.int64)
         return value, after, complete
 
-    def string(self, pos: np.ndarray, field: str) -> tuple[pa.Array, np.ndarray]:
-        """Read an Avro string per row at ``pos``; returns (string array, position after it)."""
+    def number(self, pos: np.ndarray, field: str, kind: str, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Read a double or float at ``pos`` of the rows ``held``; returns (float64 values, position after it)."""
+        width = NUMBERS[kind]
+        self.fail(held & (pos + width > self.length), f"{field}: {kind} cut short")
+        read = self.ok & held
+        at = np.where(read, self.start + pos, 0)[:, None] + np.arange(width)
+        values = np.ascontiguousarray(self.data[at]).view(f"<f{width}").ravel().astype(np.float64)
+        return values, np.where(read, pos + width, pos)
+
+    def string(self, pos: np.ndarray, field: str, held: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Read an Avro string at ``pos`` of the rows ``held``, an empty one in all others; returns
+        (string array, position after it)."""
         size, body, complete = self.varint(pos, 10)
+        if not held.all():
+            size, body, complete = np.where(held, size, 0), np.where(held, body, pos), complete | ~held
         # Compared with the bytes left, so a corrupt length near 2**63 cannot overflow.
         fits = complete & (size >= 0) & (size <= self.length - body)
         self.fail(~fits, f"{field}: length cut short or invalid")
@@ -176,40 +186,97 @@ class _Frames:
         return pc.if_else(pa.array(ok), picked, pa.scalar(None, pa.large_binary()))
 
 
-def decode_batch(column: pa.Array) -> list[pa.Array]:
-    """Decode one Arrow binary column; returns arrays in the order of ``DECODED_FIELDS``."""
+class Field:
+    """A field of a writer's record: its name, its type, and its places in a union with null."""
+
+    def __init__(self, declared: dict):
+        kind, self.name, self.null = declared["type"], declared["name"], None
+        if isinstance(kind, list):
+            if len(kind) != 2 or "null" not in kind:
+                raise ValueError(f"{self.name}: only unions of null and one other type can be read")
+            self.null = kind.index("null")
+            kind = kind[1 - self.null]
+        self.kind = kind["type"] if isinstance(kind, dict) else kind
+        wanted = {"value": (*NUMBERS, *VARINTS), "timestamp": VARINTS}.get(self.name, ("string",))
+        if self.kind not in (wanted if self.name in _FIELDS else ("string", *NUMBERS, *VARINTS)):
+            raise ValueError(f"{self.name}: cannot read type {self.kind}")
+
+
+_FIELDS = [field["name"] for field in READING_SCHEMA["fields"]]
+
+
+def writer_fields(schema: str | dict) -> list[Field]:
+    """The fields of a writer's schema, given as Avro JSON, if readings can be made from them.
+
+    Fields match by name. Others are skipped, and a missing ``value`` is null; the rest must be there.
+    """
+    fields = [Field(declared) for declared in (json.loads(schema) if isinstance(schema, str) else schema)["fields"]]
+    missing = set(_FIELDS) - {field.name for field in fields} - {"value"}
+    if missing:
+        raise ValueError(f"schema lacks {', '.join(sorted(missing))}")
+    return fields
+
+
+_WRITERS = {SCHEMA_ID: writer_fields(READING_SCHEMA)}
+
+
+def decode_batch(column: pa.Array, writers: dict[int, list[Field]] = _WRITERS) -> list[pa.Array]:
+    """Decode one Arrow binary column; returns arrays in the order of ``DECODED_FIELDS``.
+
+    Each message is read by its own writer's schema: where a batch has several, the messages of each
+    are decoded together and put back in their places.
+    """
     f = _Frames(column)
-    rows = f.rows
     f.fail(~f.present, "null message value")
     f.fail(f.length < 5, "frame shorter than 5 bytes")
-    zero = np.zeros(rows, dtype=np.int64)
+    zero = np.zeros(f.rows, dtype=np.int64)
     f.fail(f.byte(zero) != 0, "first byte is not 0x00")
-    schema_id = np.zeros(rows, dtype=np.uint64)
+    schema_id = np.zeros(f.rows, dtype=np.uint64)
     for k in range(1, 5):
         schema_id = (schema_id << np.uint64(8)) | f.byte(zero + k)
-    f.fail(schema_id != SCHEMA_ID, "unknown schema id")
-    pos = zero + 5
+    f.fail(~np.isin(schema_id, np.array(list(writers), np.uint64)), "unknown schema id")
+    used = np.unique(schema_id[f.ok])
+    if len(used) < 2:
+        return _decode_records(f, writers[int(used[0])] if len(used) else _WRITERS[SCHEMA_ID])
+    groups = [np.flatnonzero(f.ok & (schema_id == number)) for number in used] + [np.flatnonzero(~f.ok)]
+    parts = [decode_batch(column.take(pa.array(rows)), writers) for rows in groups if len(rows)]
+    back = pa.array(np.argsort(np.concatenate(groups)))
+    return [pa.concat_arrays(arrays).take(back) for arrays in zip(*parts)]
+
+
+def _decode_records(f: _Frames, fields: list[Field]) -> list[pa.Array]:
+    """The readings in the bodies of ``f``, all written with the same ``fields``."""
+    rows = f.rows
+    pos = np.full(rows, 5, dtype=np.int64)
     texts = {}
-    for field in ("reading_id", "device_id", "metric"):
-        texts[field], pos = f.string(pos, field)
-
-    branch, body, complete = f.varint(pos, 10)
-    f.fail(~complete, "value: union index cut short")
-    f.fail((branch != 0) & (branch != 1), "value: bad union index")
-    has_double = branch == 1
-    pos = np.where(f.ok, body, pos)
-    f.fail(has_double & (pos + 8 > f.length), "value: double cut short")
-    idx = np.where(f.ok & has_double, f.start + pos, 0)[:, None] + np.arange(8)
-    doubles = np.ascontiguousarray(f.data[idx]).view("<f8").ravel()
-    value_ok = f.ok & has_double
-    pos = np.where(f.ok & has_double, pos + 8, pos)
-
-    texts["unit"], pos = f.string(pos, "unit")
-
-    millis, after, complete = f.varint(pos, 10)
-    f.fail(~complete, "timestamp: cut short or invalid")
-    f.fail((millis > MAX_EPOCH_MS) | (millis < -MAX_EPOCH_MS), "timestamp: out of range")
-    f.fail(after != f.length, "trailing bytes after the record")
+    value, has_value = np.zeros(rows), np.zeros(rows, dtype=bool)
+    for field in fields:
+        held = np.ones(rows, dtype=bool)
+        if field.null is not None:
+            branch, body, complete = f.varint(pos, 10)
+            f.fail(~complete, f"{field.name}: union index cut short")
+            f.fail((branch != 0) & (branch != 1), f"{field.name}: bad union index")
+            held = branch != field.null
+            pos = np.where(f.ok, body, pos)
+            if field.name in _FIELDS and field.name != "value":
+                f.fail(~held, f"{field.name}: null")
+        if field.kind == "string":
+            # Rows without the field read an empty string, where they stand.
+            text, after = f.string(pos, field.name, held)
+            pos = np.where(held, after, pos)
+            texts[field.name] = text
+        elif field.kind in NUMBERS:
+            numbers, pos = f.number(pos, field.name, field.kind, held)
+        else:
+            numbers, after, complete = f.varint(pos, 10)
+            f.fail(held & ~complete, f"{field.name}: cut short or invalid")
+            pos = np.where(held & f.ok, after, pos)
+        if field.name == "value":
+            value, has_value = numbers.astype(np.float64), held
+        elif field.name == "timestamp":
+            millis = numbers
+            f.fail((millis > MAX_EPOCH_MS) | (millis < -MAX_EPOCH_MS), "timestamp: out of range")
+    f.fail(pos != f.length, "trailing bytes after the record")
 
     ok = f.ok
     null_mask = pa.array(~ok)
@@ -217,37 +284,36 @@ def decode_batch(column: pa.Array) -> list[pa.Array]:
     def keep(arr: pa.Array) -> pa.Array:
         return pc.if_else(null_mask, pa.scalar(None, arr.type), arr).cast(pa.string())
 
-    value = pa.array(doubles, mask=~(value_ok & ok))
     event_time = pa.array(
         np.where(ok, millis, 0) * 1000, type=pa.timestamp("us", tz="UTC"), mask=~ok
     )
-    error = pa.array(np.array(ERRORS, dtype=object)[f.code], type=pa.string())
     return [
         keep(texts["reading_id"]),
         keep(texts["device_id"]),
         keep(texts["metric"]),
-        value,
+        pa.array(value, mask=~(has_value & ok)),
         keep(texts["unit"]),
         event_time,
-        error,
+        pa.array(np.array(f.errors, dtype=object)[f.code], type=pa.string()),
         pa.array(ok),
     ]
 
 
-def decode_column(frame: Column, fields: list[str] | None = None) -> Column:
+def decode_column(frame: Column, fields: list[str] | None = None, schemas: dict[int, str] | None = None) -> Column:
     """A struct column with the decoded ``fields`` (default all six reading fields), then
     ``decode_error`` and ``decoded``, computed from the framed Avro bytes in ``frame``.
 
     It is a scalar Arrow UDF: Spark sends only the bytes to Python, whole Arrow batches at a
     time, and keeps every other column of the row on the JVM side.
     """
+    writers = _WRITERS if schemas is None else {number: writer_fields(text) for number, text in schemas.items()}
     wanted = [f.name for f in DECODED_FIELDS[:6]] if fields is None else list(fields)
     picks = [i for i, f in enumerate(DECODED_FIELDS) if f.name in wanted or i >= 6]
     schema = StructType([DECODED_FIELDS[i] for i in picks])
     names = [f.name for f in schema.fields]
 
     def run(frames: pa.Array) -> pa.Array:
-        decoded = decode_batch(frames)
+        decoded = decode_batch(frames, writers)
         return pa.StructArray.from_arrays([decoded[i] for i in picks], names=names)
 
     # Declared non-deterministic only so that Catalyst never copies the call: a filter on
@@ -261,6 +327,7 @@ def decode(
     keep: list[str] | None = None,
     keep_bytes_as: str | None = None,
     fields: list[str] | None = None,
+    schemas: dict[int, str] | None = None,
 ) -> DataFrame:
     """Decode framed Avro in ``value_col`` into the reading fields.
 
@@ -270,11 +337,13 @@ def decode(
     ``decode_error`` and ``decoded``. One output row per input row, in the same partitions;
     text is kept exactly as sent. Ask only for the fields a job uses: each one is built in
     Python and sent back.
+
+    ``schemas`` has the writers' schemas by registry id, as Avro JSON; by default only schema 1.
     """
     if keep is None:
         keep = [c for c in df.columns if c != value_col]
     extra = [F.col(value_col).alias(keep_bytes_as)] if keep_bytes_as else []
-    staged = df.select(*keep, *extra, decode_column(F.col(value_col), fields).alias("__decoded"))
+    staged = df.select(*keep, *extra, decode_column(F.col(value_col), fields, schemas).alias("__decoded"))
     return staged.select(*keep, *([keep_bytes_as] if keep_bytes_as else []), "__decoded.*")
 
 

@@ -20,14 +20,16 @@ def decode_log(
     keep: list[str] | None = None,
     keep_bytes_as: str | None = None,
     fields: list[str] | None = None,
+    schemas: dict[int, str] | None = None,
 ) -> DataFrame:
     """Decode every message; keeps ``partition``, ``offset`` and any ``keep`` columns, and the
     decoded ``fields`` (default all).
 
     One row per message: undecodable ones get ``decoded = false`` and a ``decode_error``.
+    ``schemas`` has the Avro schemas of the log's writers by registry id, if not only schema 1.
     """
     wanted = ["partition", "offset"] + [c for c in (keep or []) if c not in ("partition", "offset")]
-    return avro.decode(log, value_col="value", keep=wanted, keep_bytes_as=keep_bytes_as, fields=fields)
+    return avro.decode(log, value_col="value", keep=wanted, keep_bytes_as=keep_bytes_as, fields=fields, schemas=schemas)
 
 
 def decoded_messages(log: DataFrame) -> DataFrame:
@@ -47,6 +49,6 @@ def raw_projection(decoded: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(log: DataFrame) -> DataFrame:
+def raw_rows(log: DataFrame, schemas: dict[int, str] | None = None) -> DataFrame:
     """One raw row per decodable message of ``log``."""
-    return raw_projection(decode_log(log))
+    return raw_projection(decode_log(log, schemas=schemas))
