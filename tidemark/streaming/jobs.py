@@ -100,10 +100,12 @@ def _start(frame: DataFrame, sink: str, checkpoint: str, *, mode: str = "append"
 
 def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint: str, *,
                      fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
-                     available_now: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     available_now: bool = False, max_files_per_trigger: int | None = None,
+                     schemas: dict[int, str] | None = None) -> StreamingQuery:
     """Stream every decodable message into the day-partitioned raw table.
 
     ``table`` is a folder, or ``table:<name>`` for a catalog table (Iceberg in deployment).
+    ``schemas`` has the Avro schemas of the log's writers by registry id, if not only schema 1.
 
     Nothing is filtered or de-duplicated; undecodable messages are skipped here and left to the
     dead-letter query. The watermark is declared as the source declares it; the passthrough has
@@ -112,7 +114,7 @@ def start_raw_ingest(spark: SparkSession, log_path: str, table: str, checkpoint:
     session.configure(spark)
     guard_sink(spark, table, checkpoint)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
-    rows = ingest.raw_rows(stream).withWatermark("event_time", WATERMARK_DELAY)
+    rows = ingest.raw_rows(stream, schemas).withWatermark("event_time", WATERMARK_DELAY)
     if table.startswith("table:"):
         return _start(rows, table, checkpoint, partition_by=["day"], trigger=trigger, available_now=available_now)
     raw_table.create_raw_table(spark, table)
@@ -124,7 +126,8 @@ def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, si
                        checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
                        trigger: str = COMMIT_INTERVAL, available_now: bool = False,
                        max_files_per_trigger: int | None = None,
-                       sink_options: dict | None = None) -> StreamingQuery:
+                       sink_options: dict | None = None,
+                       schemas: dict[int, str] | None = None) -> StreamingQuery:
     """Stream rejected messages, bytes unchanged, with reason and source position.
 
     ``sink`` is a folder for a Parquet dead-letter output, or ``kafka:<topic>`` to publish the
@@ -134,7 +137,9 @@ def start_dead_letters(spark: SparkSession, log_path: str, limits: DataFrame, si
     """
     session.configure(spark)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
-    decoded = ingest.decode_log(stream, keep=["key"], keep_bytes_as="message", fields=["metric", "value"])
+    decoded = ingest.decode_log(
+        stream, keep=["key"], keep_bytes_as="message", fields=["metric", "value"], schemas=schemas
+    )
     rejects = routing.dead_letters(routing.classify(decoded, limits))
     if sink.startswith("kafka:"):
         records = routing.as_kafka_records(rejects, sink[len("kafka:"):] or DEAD_LETTER_TOPIC)
@@ -150,7 +155,8 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
                         checkpoint: str, *, fmt: str = "parquet", options: dict | None = None,
                         watermark: str = WATERMARK_DELAY, trigger: str = COMMIT_INTERVAL,
                         available_now: bool = False, max_files_per_trigger: int | None = None,
-                        max_clock_lead: str | None = None) -> StreamingQuery:
+                        max_clock_lead: str | None = None,
+                        schemas: dict[int, str] | None = None) -> StreamingQuery:
     """Stream accepted readings into one-minute windows per series; closed windows are
     appended once the watermark passes their end, and later rows for them are dropped.
 
@@ -164,7 +170,7 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     stream = logsrc.stream_log(spark, log_path, fmt, options, max_files_per_trigger)
     decoded = ingest.decode_log(
-        stream, keep=["timestamp"], fields=["device_id", "metric", "value", "event_time"]
+        stream, keep=["timestamp"], fields=["device_id", "metric", "value", "event_time"], schemas=schemas
     )
     if max_clock_lead:
         decoded = decoded.where(
@@ -178,14 +184,15 @@ def start_minute_rollup(spark: SparkSession, log_path: str, limits: DataFrame, s
 def start_all_sinks(spark: SparkSession, log_path: str, limits: DataFrame, base: str, *,
                     fmt: str = "parquet", options: dict | None = None, trigger: str = COMMIT_INTERVAL,
                     available_now: bool = False, max_files_per_trigger: int | None = None,
-                    max_clock_lead: str | None = None, table: str | None = None) -> dict[str, StreamingQuery]:
+                    max_clock_lead: str | None = None, table: str | None = None,
+                    schemas: dict[int, str] | None = None) -> dict[str, StreamingQuery]:
     """The full streaming job: raw passthrough, dead letters and rollup, each with its own
     checkpoint below ``base/_checkpoints``. ``max_clock_lead`` guards the rollup's watermark
     (see ``start_minute_rollup``). Raw rows go to the catalog table ``table`` if given, else to a
     folder below ``base``."""
     raw = f"table:{table}" if table else f"{base}/raw"
     kw = dict(fmt=fmt, options=options, trigger=trigger, available_now=available_now,
-              max_files_per_trigger=max_files_per_trigger)
+              max_files_per_trigger=max_files_per_trigger, schemas=schemas)
     cp = f"{base}/_checkpoints"
     return {
         "raw": start_raw_ingest(spark, log_path, raw, f"{cp}/raw", **kw),
