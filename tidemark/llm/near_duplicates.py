@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.frames import stored
 from tidemark.llm.text import let
-from tidemark.llm.wordhash import shingle_sets
+from tidemark.llm.wordhash import mix, shingle_sets
 from tidemark.sources.tables import table_path
 
 WIDTH = 5
@@ -24,6 +24,8 @@ SKETCH = 32
 MISSING = 14
 BLOCK_SHINGLES = 1_000_000
 HUBS = 8
+BANDS = 24
+BAND = 6
 
 
 def sketches(documents: DataFrame, width: int) -> DataFrame:
@@ -108,45 +110,65 @@ def _similar_size(a: Column, b: Column, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """Documents grouped so that all near duplicates of a document are in its family.
+def _bands(documents: DataFrame, width: int) -> DataFrame:
+    """Keys that documents share if they are alike: ``BANDS`` per document, of ``BAND`` minima each.
 
-    Inverted lists of the lookup values give the candidates. A list's hub is its document with the
-    fewest unshared values, such as the original of many edited copies. Comparing each document
-    with its lists' hubs needs no pairs within a list. Pairs are formed only where a document is
-    not yet connected with most of its list.
+    The minima are those of the whole shingle set under permutations of the one hash function. Two sets
+    that are 80% alike share a key in all but 1 of 10^3 cases; at 30% it is 1 in 60 that do.
+    """
+    salts = np.random.default_rng(5).integers(1, 2**63, BANDS * BAND, dtype=np.uint64)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for values in shingle_sets(batch["text"], width):
+                minima = np.array([mix(values.view(np.uint64) ^ salt).min() for salt in salts]).reshape(BANDS, BAND)
+                key = np.arange(BANDS, dtype=np.uint64)
+                for column in minima.T:
+                    key = mix(key ^ column)
+                found.append(key.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(found, pa.list_(pa.int64()))], ["node", "keys"])
+
+    return documents.mapInArrow(keys, "node long, keys array<long>").select("node", F.explode("keys").alias("value"))
+
+
+def _near_hubs(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents (a) and the hub (b) of a list that they are in, where both may be alike.
+
+    A list's hub is its document with the fewest unshared values, such as the original of many edited
+    copies. So no pairs within a list are needed.
     """
-    lists = stored(
-        _lookups(sets.select("node", "n", F.explode("sketch").alias("value"))), "duplicates"
-    )
     hubs = lists.groupBy("value").agg(F.min(F.struct("unshared", "node", "n")).alias("hub"))
+    # As wide as the estimate that follows: copies that lost a part still join their family.
     to_hub = (
         lists.join(hubs, "value")
-        .where((F.col("node") != F.col("hub.node")) & _similar_size(F.col("n"), F.col("hub.n"), percent))
+        .where((F.col("node") != F.col("hub.node")) & _similar_size(F.col("n"), F.col("hub.n"), percent - 30))
         .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
     )
-    near_hub = stored(_alike(to_hub, sets, percent), "duplicates")
+    return stored(_alike(to_hub, sets, percent), "duplicates")
+
+
+def _families(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Documents grouped so that all near duplicates of a document are in its family.
+
+    Inverted lists of the lookup values give the candidates, and each document is compared with the
+    hubs of its lists. Some lists then hold documents of several groups, for example where unrelated
+    ones share a passage. The documents of these lists are dealt anew, by keys that only documents
+    with mostly the same words share, and compared with the hubs of those.
+    """
+    lists = stored(
+        _lookups(sets.select("node", "n", F.explode("sketch").alias("value"))), "duplicates"
+    )
+    near_hub = _near_hubs(lists, sets, percent)
     homes = connected_components(near_hub).withColumnRenamed("component", "home")
     placed = lists.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
-    usual = (
-        placed.groupBy("value", "home").count()
-        .groupBy("value").agg(F.max(F.struct("count", "home")).alias("most"), F.sum("count").alias("n_docs"))
-        .where(F.col("most.count") < F.col("n_docs"))
-        .select("value", F.col("most.home").alias("usual"))
-    )
-    mixed = placed.join(usual, "value").select("value", "node", "n", "home", "usual")
-    strays = mixed.where("home <> usual").select(
-        "value", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("home").alias("home_a")
-    )
-    across = (
-        strays.join(mixed, "value")
-        .where(
-            (F.col("home") != F.col("home_a")) & _similar_size(F.col("n"), F.col("n_a"), percent)
-            & ((F.col("home") == F.col("usual")) | (F.col("a") < F.col("node")))
-        )
-        .select("a", F.col("node").alias("b")).distinct()
+    mixed = placed.groupBy("value").agg(F.min("home").alias("one"), F.max("home").alias("other")).where("one <> other")
+    nodes = stored(placed.join(mixed, "value").select("node").distinct(), "duplicates")
+    texts = documents.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node")
+    dealt = stored(
+        _bands(texts, width).join(sets.select("node", "n"), "node").withColumn("unshared", F.lit(0)), "duplicates"
     )
-    return connected_components(near_hub.unionAll(_alike(across, sets, percent)))
+    return connected_components(near_hub.unionAll(_near_hubs(dealt, sets, percent)))
 
 
 def _links(width: int, percent: int):
@@ -267,7 +289,7 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
         "duplicates",
     )
     sets = classes.drop("digest")
-    links = _exact_links(documents, sets, _families(sets, percent), width, percent)
+    links = _exact_links(documents, sets, _families(documents, sets, width, percent), width, percent)
     return (
         sketched.join(classes.select("digest", "node"), "digest", "left")
         .join(connected_components(links), "node", "left")

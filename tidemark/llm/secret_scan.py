@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.spans import clear_of, count_of, joined, matches
 from tidemark.llm.text import let
 from tidemark.sources.tables import table_path
 
@@ -31,67 +32,34 @@ KINDS = [form[0] for form in (*FORMS, RANDOM)]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_"
 STATES = len(ALPHABET) + 1
 MIN_LOG_RATIO = 12.0
-TRAINING_DOCS = 300
-
-SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def _matches(text: Column, form: tuple[str, str, int, int]) -> Column:
-    """Matches of one form as ``SPANS``; positions are in characters, ends exclusive.
-
-    The lengths of the matches and of the text between them add up to the positions.
-    """
+    """Matches of one form with their kind; those that are too short are dropped."""
     kind, pattern, group, least = form
-    found = F.zip_with(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)),
-        lambda whole, value: F.struct(whole.alias("whole"), value.alias("value")),
-    )
-    steps = F.zip_with(
-        F.split(text, pattern, -1), found,
-        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("match")),
+    long_enough = F.filter(matches(text, pattern, group), lambda match: F.char_length(match.value) >= least)
+    return F.transform(
+        long_enough,
+        lambda match: F.struct(match.start, F.lit(KINDS.index(kind)).alias("kind"), match.end.alias("end"), match.value),
     )
 
-    def add(state: Column, step: Column) -> Column:
-        start = state.at + step.gap
-        end = start + F.coalesce(F.char_length(step.match.whole), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"),
-            step.match.value.alias("value"),
-        )
-        long_enough = F.char_length(step.match.value) >= least
-        spans = F.when(long_enough, F.array_append(state.spans, span)).otherwise(state.spans)
-        return F.struct(end.alias("at"), spans.cast(SPANS).alias("spans"))
-
-    nothing = F.array().cast(SPANS)
-    begin = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-    return F.when(
-        text.rlike(pattern), F.aggregate(steps, begin, add, lambda state: state.spans)
-    ).otherwise(nothing)
-
-
-def training_samples(documents: DataFrame, max_docs: int = TRAINING_DOCS) -> DataFrame:
-    """Labelled strings: ``value`` and whether it is ``random``.
-
-    Ordinary ones are the words of at most ``max_docs`` documents, alone and joined to identifiers
-    as programs have them. Random ones are digests of the same texts in base 64 and 16.
+
+def training_samples(documents: DataFrame) -> DataFrame:
+    """Labelled strings of all documents: ``value``, whether it is ``random``, and how ``often`` it is there.
+
+    Ordinary ones are the words too short to be judged, in the forms that programs' identifiers have them: between underscores,
+    with a capital at the start, and with a capital after the last letter. Random ones are digests of the same texts
+    in base 64 and 16.
     """
-    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_docs).distinct()
-    texts = documents.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"))
-    plain = F.col("text")
-    for _, pattern, _, _ in FORMS:
-        plain = F.regexp_replace(plain, pattern, " ")
-    found = let(
-        F.regexp_extract_all(plain, F.lit("[A-Za-z0-9]{2,}"), F.lit(0)),
-        lambda parts: F.concat(
-            parts,
-            F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.concat_ws("_", a, b)),
-            F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda a, b: F.concat(a, F.initcap(F.coalesce(b, F.lit(""))))),
-        ),
-    )
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text"))
+    found = F.regexp_extract_all("text", F.lit("[A-Za-z0-9]{2,}+"), F.lit(0))
+    words = texts.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("often"))
+    words = words.where(F.char_length("word") < RANDOM[3])
+    first, last = F.substring("word", 1, 1), F.right("word", F.lit(1))
+    ordinary = F.explode(F.array(F.concat(F.lit("_"), "word", F.lit("_")), F.initcap("word"), F.concat(last, F.upper(first))))
     digest = F.sha2("text", 256)
-    return texts.select(F.explode(found).alias("value"), F.lit(False).alias("random")).unionAll(
-        texts.select(F.explode(F.array(F.base64(F.unhex(digest)), digest)), F.lit(True))
+    return words.select(ordinary.alias("value"), F.lit(False).alias("random"), "often").unionAll(
+        texts.select(F.explode(F.array(F.base64(F.unhex(digest)), digest)), F.lit(True), F.lit(1).cast("long"))
     )
 
 
@@ -105,11 +73,11 @@ def log_ratios(samples: DataFrame) -> list[float]:
     )
     counts = (
         samples.where(F.char_length("value") > 1)
-        .select("random", pair.alias("pair"))
-        .select("random", _state(F.substring("pair", 1, 1)).alias("a"), _state(F.substring("pair", 2, 1)).alias("b"))
-        .groupBy("random", "a", "b").count().collect()
+        .select("random", "often", pair.alias("pair"))
+        .select("random", "often", _state(F.substring("pair", 1, 1)).alias("a"), _state(F.substring("pair", 2, 1)).alias("b"))
+        .groupBy("random", "a", "b").agg(F.sum("often").alias("often")).collect()
     )
-    pairs = {(row.random, row.a, row.b): row["count"] for row in counts}
+    pairs = {(row.random, row.a, row.b): row.often for row in counts}
     firsts = Counter()
     for (random, a, _), count in pairs.items():
         firsts[random, a] += count
@@ -151,14 +119,8 @@ def find_secrets(
     fixed = F.concat(*(_matches(text, form) for form in FORMS))
 
     def with_random(both: Column) -> Column:
-        return F.concat(
-            both.fixed,
-            F.filter(
-                both.long,
-                lambda span: ~F.exists(both.fixed, lambda other: (other.start < span.end) & (span.start < other.end))
-                & (_log_ratio(span.value, table) >= min_log_ratio),
-            ),
-        )
+        random = F.filter(both.long, lambda span: _log_ratio(span.value, table) >= min_log_ratio)
+        return F.concat(both.fixed, clear_of(random, both.fixed))
 
     both = F.struct(fixed.alias("fixed"), _matches(text, RANDOM).alias("long"))
     return documents.select("doc_id", F.array_sort(let(both, with_random)).alias("spans"))
@@ -169,15 +131,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(table_path(tables_dir, "documents"))
     found = find_secrets(documents, log_ratios(training_samples(documents)))
 
-    def joined(spans: Column) -> Column:
-        names = F.array(*map(F.lit, KINDS))
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start.cast("string"), s.end.cast("string"))), ","
-        )
-
     fixed = F.filter("spans", lambda span: span.kind < len(FORMS))
-    counts = [
-        F.size(F.filter("spans", lambda span, kind=kind: span.kind == kind)).cast("long").alias(f"n_{name}")
-        for kind, name in enumerate(KINDS[: len(FORMS)])
-    ]
-    return found.select("doc_id", *counts, F.sha2(joined(fixed), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    counts = [count_of(F.col("spans"), kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[: len(FORMS)])]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(fixed, KINDS), 256).alias("base_sha256"), joined(F.col("spans"), KINDS).alias("spans")
+    )

@@ -20,7 +20,7 @@ _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result (a bijection)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -53,7 +53,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         return starts, np.zeros(0, np.uint64)
     place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
     powers = np.multiply.accumulate(np.full(place.max() + 1, _STEP))
-    return starts, _mix(np.add.reduceat(np.where(inside, _BYTE[data] * powers[place], 0), starts))
+    return starts, mix(np.add.reduceat(np.where(inside, _BYTE[data] * powers[place], 0), starts))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -66,7 +66,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         starts, words = word_hashes(data, ends)
         rolled = words.copy()
         for shift in range(1, width):
-            rolled[:-shift] = _mix(rolled[:-shift] * _STEP + words[shift:])
+            rolled[:-shift] = mix(rolled[:-shift] * _STEP + words[shift:])
         bounds = np.r_[0, np.searchsorted(starts, ends)]
         for low, high in zip(bounds[:-1], bounds[1:]):
             if high - low >= width:
@@ -74,7 +74,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             elif high > low:
                 whole = np.array([high - low], np.uint64)
                 for word in words[low:high]:
-                    whole = _mix(whole * _STEP + word)
+                    whole = mix(whole * _STEP + word)
                 yield whole.view(np.int64)
             else:
                 yield np.zeros(0, np.int64)
