@@ -17,6 +17,7 @@ CASES = [
     (batch.series_quality_scorecard, quality.SCORECARD_SQL),
     (batch.quality_report, quality.QUALITY_REPORT_SQL),
     (batch.minute_rollup, rollup.MINUTE_ROLLUP_SQL),
+    (batch.device_minute_states, rollup.MINUTE_STATES_SQL),
     (batch.consumer_lag, offsets.CONSUMER_LAG_SQL),
     (batch.raw_history_load, raw_table.RAW_HISTORY_LOAD_SQL),
 ]

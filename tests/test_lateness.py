@@ -90,3 +90,22 @@ def test_late_drops_match_a_plain_pass(spark):
     )
     got = {r.day: [r.readings, r.dropped] for r in lateness.late_drop_estimate(frame).collect()}
     assert got == want and sum(dropped for _, dropped in want.values()) > 20
+
+
+def test_clocks_are_corrected_by_their_median_error(spark):
+    source = data_dir("odd")
+    rows = spark.read.parquet(f"{source}/reading_log.parquet").withColumn("ms", F.unix_millis("timestamp")).collect()
+    messages = {(r.partition, r.offset): (r.ms, plain_decode(None if r.value is None else bytes(r.value))) for r in rows}
+    errors = {}
+    for ms, reading in messages.values():
+        if reading:
+            errors.setdefault(reading[1], []).append(reading[5] - ms)
+    errors = {device: sorted(found)[(len(found) - 1) // 2] for device, found in errors.items()}
+    want = {}
+    for place, (_, reading) in messages.items():
+        if reading:
+            error = errors[reading[1]]
+            want[place] = (error, reading[5] - (error if abs(error) > 60_000 else 0))
+    got = batch.clock_corrected_readings(spark, source)
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got.select("partition", "offset", "clock_error_ms", F.unix_millis("event_time")).collect()} == want
+    assert got.count() == len(want) and any(abs(error) > 60_000 for error, _ in want.values())

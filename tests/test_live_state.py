@@ -133,3 +133,31 @@ def test_quality_history(spark, scratch, messages, pieces, limits):
             assert values[0] <= r.approx_median <= values[-1]
         else:
             assert r.approx_median is None
+
+
+def test_repeated_sends(spark, scratch):
+    """Against plain Python, with the log cut into one batch and into nine, and a short memory."""
+    rows = log.read_log(spark, f"{data_dir('odd')}/reading_log.parquet")
+    frames = sorted(
+        (r.partition, r.offset, r.ms, bytes(r.value), decode(bytes(r.value)))
+        for r in rows.withColumn("ms", F.unix_millis("timestamp")).where("value IS NOT NULL").collect()
+    )
+    for pieces, memory in ((1, state.MEMORY_MS), (9, state.MEMORY_MS), (9, 2_000)):
+        last, want = {}, set()
+        for partition, offset, ms, value, reading in frames:
+            if reading:
+                original = last.get((partition, value))
+                if original and ms - original[1] <= memory:
+                    want.add((partition, offset, original[0], ms - original[1], reading[1], reading[0]))
+                last[partition, value] = offset, ms
+        base = f"{scratch}/{pieces}-{memory}"
+        log.write_in_send_order(rows, f"{base}/log", pieces)
+        for _ in range(2):
+            state.start_repeat_report(
+                spark, f"{base}/log", f"{base}/repeats", f"{base}/checkpoint", memory_ms=memory, available_now=True,
+                max_files_per_trigger=1,
+            ).awaitTermination()
+        found = [tuple(r) for r in state.read_repeats(spark, f"{base}/repeats").collect()]
+        assert len(found) == len(set(found)) and set(found) == want and want
+    held = {r.hour for r in spark.read.parquet(f"{base}/repeats_recent").select("hour").distinct().collect()}
+    assert len(held) < 3  # older hours are forgotten

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefn import day_key, unix_day
 from tidemark.operators.sequence import prior_running_max
+from tidemark.sources.tables import small
 
 WATERMARK_DELAY_MS = 30_000
 
@@ -47,6 +48,41 @@ def reopened_days(decoded: DataFrame) -> DataFrame:
     )
 
 
+def clock_errors(decoded: DataFrame, slot_ms: int = 4_096) -> DataFrame:
+    """Per device the median of event time minus send time over its messages, in milliseconds.
+
+    Of an even number of messages the lower middle value counts. The exact median is found in two
+    steps, first the slot of ``slot_ms`` that holds it and then its place there, so that no task gets
+    all messages of a busy device. ``decoded`` must carry the message ``timestamp``.
+    """
+    error = F.unix_millis("event_time") - F.unix_millis("timestamp")
+    counts = decoded.where("decoded").groupBy("device_id", error.alias("clock_error_ms")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("slot", F.floor(F.col("clock_error_ms") / slot_ms))
+
+    def holding_middle(parts: DataFrame, by: str, middle: Column) -> DataFrame:
+        """The row of each device, in the order ``by``, in which the messages reach place ``middle``."""
+        ordered = Window.partitionBy("device_id").orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+        counted = parts.withColumn("upto", F.sum("n").over(ordered)).withColumn("middle", middle)
+        return counted.where((F.col("upto") > F.col("middle")) & (F.col("upto") - F.col("n") <= F.col("middle")))
+
+    slots = counts.groupBy("device_id", "slot").agg(F.sum("n").alias("n"))
+    total = F.sum("n").over(Window.partitionBy("device_id"))
+    slots = holding_middle(slots, "slot", F.floor((total - 1) / 2))
+    place = slots.select("device_id", "slot", (F.col("middle") - F.col("upto") + F.col("n")).alias("place"))
+    return holding_middle(counts.join(place, ["device_id", "slot"]), "clock_error_ms", F.col("place")).select(
+        "device_id", "clock_error_ms"
+    )
+
+
+def correct_clocks(readings: DataFrame, errors: DataFrame, tolerance_ms: int = 60_000) -> DataFrame:
+    """Move the event times of devices whose clocks are more than ``tolerance_ms`` off by their error."""
+    wrong = F.abs("clock_error_ms") > tolerance_ms
+    corrected = F.timestamp_millis(F.unix_millis("event_time") - F.col("clock_error_ms"))
+    return readings.join(small(errors), "device_id").withColumn(
+        "event_time", F.when(wrong, corrected).otherwise(F.col("event_time"))
+    )
+
+
 def clock_skew_report(decoded: DataFrame, ahead_ms: int = 60_000, behind_ms: int = 1_800_000) -> DataFrame:
     """Per device: how its event times sit against the log's send times.
 

@@ -160,6 +160,20 @@ def late_drop_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_drop_estimate(routing.classify(decoded, _limits(spark, tables_dir)))
 
 
+def clock_corrected_readings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every decodable message with its event time corrected for its device's clock error, in a table
+    of their own by corrected day. Clocks at most a minute off count as right. A rerun replaces the rows."""
+    session.configure(spark)
+    log = _log(spark, tables_dir)
+    errors = lateness.clock_errors(ingest.decode_log(log, keep=["timestamp"], fields=["device_id", "event_time"]))
+    rows = lateness.correct_clocks(ingest.decode_log(log).where("decoded"), errors)
+    columns = ["partition", "offset", *RAW_COLUMNS[:5], "clock_error_ms", "event_time"]
+    rows = rows.select(*columns, day_key(F.col("event_time")).alias("day"))
+    path = _out(spark, "clock_corrected_readings", out)
+    changes.replace(raw_table.by_day(rows), path, whole=True)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # --- dead-letter routing ----------------------------------------------------------------------
 
 
@@ -287,6 +301,13 @@ def accepted_minute_rollup(spark: SparkSession, tables_dir: str, out: str | None
     return rollup_table.write(rows, _out(spark, "accepted_minute_rollup", out))
 
 
+def device_minute_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known value of every metric, side by side per device and minute."""
+    session.configure(spark)
+    valid = routing.accepted_readings(_raw(spark, tables_dir), _limits(spark, tables_dir)).where("value IS NOT NULL")
+    return rollup.minute_states(valid)
+
+
 # --- quality ----------------------------------------------------------------------------------
 
 

@@ -51,15 +51,17 @@ def notes(spark: SparkSession, table: str, kind: str) -> list[dict]:
     return [json.loads(files.read(f"{table}/_done/{kind}/{name}"))["note"] for name in files.names(f"{table}/_done/{kind}")]
 
 
-def append(rows: DataFrame, table: str, name: str | None = None, by: str = "day", note: dict | None = None) -> str:
+def append(rows: DataFrame, table: str, name: str | None = None, by: str = "day", note: dict | None = None,
+           drop: list[str] | None = None) -> str:
     """Add rows to the partitions of ``table``, all or none; returns the change's name.
 
     Every writing task adds a file to each partition that it has rows of, so deal ``rows`` first.
 
     A change that is given the same name again adds nothing, so a stream can repeat its last batch.
     ``note`` is published with the rows in one step, for example the log position after them.
+    Partition folders in ``drop`` leave the table.
     """
-    return _change(rows, table, name or f"append/{uuid.uuid4().hex}", by, "append", note)
+    return _change(rows, table, name or f"append/{uuid.uuid4().hex}", by, "append", note, drop)
 
 
 def replace(rows: DataFrame, table: str, name: str | None = None, by: str = "day", whole: bool = False,
@@ -118,7 +120,8 @@ def _file_prefix(name: str) -> str:
     return name.replace("/", "-") + "-"
 
 
-def _change(rows: DataFrame, table: str, name: str, by: str, mode: str, note: dict | None) -> str:
+def _change(rows: DataFrame, table: str, name: str, by: str, mode: str, note: dict | None,
+            drop: list[str] | None = None) -> str:
     spark = rows.sparkSession
     files = Files(spark, table)
     settle(spark, table)
@@ -132,7 +135,7 @@ def _change(rows: DataFrame, table: str, name: str, by: str, mode: str, note: di
         for file in files.names(f"{change}/{staged}/{part}"):
             files.move(f"{change}/{staged}/{part}/{file}", f"{change}/{staged}/{part}/{_file_prefix(name)}{file}")
     live = [part for part in files.names(table) if "=" in part]
-    gone = sorted(set(live) - set(new)) if mode == "whole" else []
+    gone = sorted(set(live) - set(new)) if mode == "whole" else drop or []
     record = {"mode": mode, "rows": staged, "new": new, "gone": gone, "note": note or {}}
     files.write_new(f"{change}/record", json.dumps(record))
     _publish(files, table, name, own=True)
@@ -150,7 +153,7 @@ def _publish(files: Files, table: str, name: str, own: bool = False) -> None:
     for part in record["new"] + record["gone"]:
         new, live, old = f"{change}/{record['rows']}/{part}", f"{table}/{part}", f"{table}/_replaced/{name}/{part}"
         waiting = files.names(new)
-        if record["mode"] == "append":
+        if record["mode"] == "append" and part not in record["gone"]:
             for file in waiting:
                 files.move(f"{new}/{file}", f"{live}/{file}")
             continue
@@ -163,7 +166,7 @@ def _publish(files: Files, table: str, name: str, own: bool = False) -> None:
             if own:
                 _made[live] = set(waiting)
     files.move(f"{change}/record", f"{table}/_done/{name}")
-    if record["mode"] != "append":
+    if record["mode"] != "append" or record["gone"]:
         for folder in _outdated.pop(table, []):
             files.remove(folder)
         _outdated[table] = outdated

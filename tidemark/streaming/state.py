@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import fs, session
 from tidemark.functions.timefn import day_key
-from tidemark.operators import history, ingest, latest, routing, silence
+from tidemark.operators import history, ingest, latest, repeats, routing, silence
 from tidemark.schema import RAW
 from tidemark.sources import changes, tables
 from tidemark.sources import log as logsrc
-from tidemark.streaming.jobs import COMMIT_INTERVAL, guard_sink, start_changes
+from tidemark.streaming.jobs import COMMIT_INTERVAL, guard_sink, start_changes, start_raw_ingest
 
 MAX_SILENCE_MS = 300_000
+MEMORY_MS = 7_200_000
 
 LATEST = "bucket int, device_id string, metric string, event_time timestamp, timestamp timestamp, partition int, offset long, reading_id string, value double, unit string"
 HEARD = "hour string, slot long, device_id string, metric string, first timestamp, last timestamp"
@@ -186,3 +187,59 @@ def quality_history(spark: SparkSession, tables_dir: str, loads: int = 4, out: s
         spark, f"{base}/log", limits, f"{base}/figures", f"{base}/_checkpoint", available_now=True, max_files_per_trigger=1
     ).awaitTermination()
     return read_history(spark, f"{base}/figures")
+
+
+# --- repeated sends ---------------------------------------------------------------------------
+
+
+def start_repeat_report(
+    spark: SparkSession, log_path: str, table: str, checkpoint: str, *, memory_ms: int = MEMORY_MS,
+    trigger: str = COMMIT_INTERVAL, available_now: bool = False, **source,
+) -> StreamingQuery:
+    """Report readings that were sent before, with the same bytes on the same log partition.
+
+    ``table`` gets a row per repeat. ``{table}_recent`` remembers the messages of the last
+    ``memory_ms``, by hour; older hours leave it. Batches must follow the order of the log.
+    """
+    log = _stream(spark, log_path, table, checkpoint, source)
+    messages = ingest.decode_log(log, keep=["timestamp"], keep_bytes_as="message", fields=["device_id", "reading_id"])
+    messages = messages.where("decoded").select(
+        repeats.hour_of(F.col("timestamp")).alias("hour"), F.concat_ws(":", "partition", F.md5("message")).alias("content"),
+        "partition", "offset", "timestamp", "device_id", "reading_id",
+    )
+
+    def update(rows: DataFrame, name: str) -> None:
+        recent = f"{table}_recent"
+        changes.settle(spark, recent)
+        rows = rows.persist()
+        first, last = rows.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if first is not None:
+            needed = F.timestamp_millis(F.unix_millis(F.lit(first)) - memory_ms)
+            hours = spark.range(1).select(
+                repeats.hour_of(needed), repeats.hour_of(F.timestamp_millis(F.unix_millis(F.lit(last)) - memory_ms))
+            ).first()
+            held = [part for part in fs.Files(spark, recent).names(recent) if part.startswith("hour=")]
+            known = None
+            if held:
+                known = spark.read.schema(rows.schema).parquet(recent).where(F.col("hour") >= hours[0])
+            changes.append(repeats.find(rows, known, memory_ms).hint("rebalance", "day"), table, name)
+            old = [part for part in held if part < f"hour={hours[1]}"]
+            changes.append(rows.hint("rebalance", "hour"), recent, name, by="hour", drop=old)
+        rows.unpersist()
+
+    return start_changes(messages, update, checkpoint, trigger=trigger, available_now=available_now)
+
+
+def read_repeats(spark: SparkSession, table: str) -> DataFrame:
+    changes.settle(spark, table)
+    return spark.read.schema(repeats.REPEATS).parquet(table).drop("day")
+
+
+def repeated_send_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Report every repeated send of the log, while the raw table still gets every message."""
+    base = out or session.run_dir(spark, "repeated_send_stream")
+    log_path = tables.table_path(tables_dir, "reading_log")
+    raw = start_raw_ingest(spark, log_path, f"{base}/raw", f"{base}/_raw_checkpoint", available_now=True)
+    start_repeat_report(spark, log_path, f"{base}/repeats", f"{base}/_checkpoint", available_now=True).awaitTermination()
+    raw.awaitTermination()
+    return read_repeats(spark, f"{base}/repeats")
