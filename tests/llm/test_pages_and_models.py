@@ -176,3 +176,26 @@ def test_empty_tables(spark):
     ):
         assert frame.isEmpty()
     assert quality.train(docs, spark.createDataFrame([], "doc_id long, quality int")) is None
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<h2 id="related-work">Kept</h2>', '<section class="market-share"><p>Kept</p></section>',
+        "<header><span>by someone</span><h1>Kept</h1><p>3 May</p></header>", '<p class="share">Kept</p>',
+    ],
+)
+def test_parts_of_the_article_are_kept(part):
+    page = f"""<html><body><header><h1>Site</h1></header><article>{part}<p>Text of the article.</p>
+    <div class="share-buttons">Share</div></article><footer><h2>About</h2></footer></body></html>"""
+    assert extraction.main_text(page, None) == "Kept\nText of the article."
+
+
+@pytest.mark.parametrize("n_pages", [1, 60])
+def test_pages_may_hold_what_separates_records(spark, tmp_path, n_pages):
+    end = archive.RECORD_END
+    texts = [f"{end}{i}{end}{end}<p>{'x' * i}</p>{end[:4]}" for i in range(n_pages)]
+    rows = [(i, "http://a.example/", text) for i, text in enumerate(texts)]
+    archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/archives")
+    found = archive.read_archives(spark, f"{tmp_path}/archives").collect()
+    assert {r.page_id: bytes(r.payload).decode() for r in found} == dict(enumerate(texts)) and len(found) == n_pages

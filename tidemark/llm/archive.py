@@ -11,6 +11,7 @@ import base64
 import re
 import struct
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -31,7 +32,9 @@ MIN_REVISIT_BYTES = 1000
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary"
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def _record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str = "1970-01-01T00:00:00Z"
+) -> bytes:
     """One WARC record; a revisit has the HTTP header of its payload but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     name = lambda page: f"<urn:page:{'' if page is None else page}>"
@@ -41,6 +44,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: {name(page_id)}",
+        f"WARC-Date: {date}",
         *([] if url is None else ["WARC-Target-URI: " + re.sub(r"[\x00-\x20%\x7f]", lambda c: f"%{ord(c[0]):02X}", url)]),
         f"WARC-Payload-Digest: sha1:{sha1}",
         *(
@@ -74,6 +78,21 @@ def _parsed(record: bytes) -> dict[str, object]:
     }
 
 
+def _packed(packer: zstandard.ZstdCompressor, record: bytes) -> bytes:
+    """A record's Zstandard frame.
+
+    A page may hold the bytes that end a record, and compression may leave them as they are. They are
+    then cut in the middle, into two frames that readers put together again.
+    """
+    end = RECORD_END.encode("ascii")
+    packed = packer.compress(record)
+    if end in packed:
+        pieces = record.split(end)
+        parts = [(end[4:] if i else b"") + piece + (end[:4] if i < len(pieces) - 1 else b"") for i, piece in enumerate(pieces)]
+        packed = b"".join(map(packer.compress, parts))
+    return packed
+
+
 def _dictionary(pages: DataFrame) -> bytes:
     """A dictionary from the starts of at most ``SAMPLE_RECORDS`` pages, chosen by hash."""
     chosen = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS).distinct()
@@ -82,9 +101,11 @@ def _dictionary(pages: DataFrame) -> bytes:
     ).limit(SAMPLE_RECORDS)
     records = [_record(row.page_id, row.url, bytes(row.payload), row.digest, None) for row in sample.collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except zstandard.ZstdError:  # too few or too uniform records: they are the dictionary
-        return b"".join(records)[-DICTIONARY_BYTES:] or _record(0, "", b"", "00" * 20, None)
+        dictionary = b"".join(records)[-DICTIONARY_BYTES:] or _record(0, "", b"", "00" * 20, None)
+    end = RECORD_END.encode("ascii")
+    return dictionary.replace(end, b" " * len(end))
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
@@ -102,6 +123,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         .where("n > 1").drop("n")
     )
     dictionary = _dictionary(pages)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
@@ -115,7 +137,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
             for row in zip(*columns):
                 page_id, url, content, digest, stored = (value.as_py() for value in row)
                 refers_to = None if stored == page_id else stored
-                yield frame([packer.compress(_record(page_id, url, content, digest, refers_to))])
+                yield frame([_packed(packer, _record(page_id, url, content, digest, refers_to, date))])
 
     (
         pages.join(stored_page, F.col("digest") == F.col("of"), "left")
@@ -137,7 +159,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            rows = [_parsed(reader.decompress(record.as_py())) for record in batch["record"]]
+            rows = [
+                _parsed(reader.stream_reader(record.as_py(), read_across_frames=True).read()) for record in batch["record"]
+            ]
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema(

@@ -23,6 +23,13 @@ NOT_MAIN_WORDS = frozenset(
     "footer menu modal nav navbar navigation newsletter notice popup promo recommended related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say where a part is or what shape it has: "site-footer" is a footer, but "market-share" is none.
+PLACE_WORDS = frozenset(
+    "area article bar block blog body bottom box btn button buttons card cloud col column container content elementor "
+    "entry feed fixed float form global group head header holder icons inline inner item items js left links list "
+    "main module outer overlay page panel post posts primary region right row secondary section signup site slot sticky "
+    "tags text title top unit user wrap wrapper".split()
+)
 # With one of these words, a name tells what a page has, not what the element is: "has-sidebar".
 STATE_WORDS = frozenset("closed disabled enabled has hide no open show with without".split())
 # Comments can be longer than the article.
@@ -35,6 +42,7 @@ INLINE_TAGS = frozenset(
 )
 # Blocks that hold lines of text; containers are all other elements.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption hr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW_TAGS = frozenset("script style textarea title".split())
 # Elements that hold the page or its article, whatever their class says.
 WHOLE_TAGS = frozenset("html body main article".split())
@@ -57,8 +65,8 @@ def _marks(names: list[tuple[str, ...]]) -> frozenset[str]:
     """The names among an element's class, id and role that say it is not main text."""
     marks = set()
     for name in " ".join("".join(one[1:]) for one in names).lower().split():
-        parts = set(re.split("[^a-z]+", name))
-        if parts & NOT_MAIN_WORDS and not parts & STATE_WORDS:
+        parts = set(re.split("[^a-z]+", name)) - {""}
+        if parts & NOT_MAIN_WORDS and not parts & STATE_WORDS and parts <= NOT_MAIN_WORDS | PLACE_WORDS:
             marks.add(name)
     return frozenset(marks)
 
@@ -95,8 +103,9 @@ def _marked_blocks(page: str) -> Iterator[tuple[str, str, frozenset[str], str]]:
 
     These have no text, but their tag as the last value.
     """
-    # Tag, path so far, whether it may hold main text, and the marks of it and those around it.
-    path: list[tuple[str, str, bool, frozenset[str]]] = []
+    # Tag, path so far, what of it may be main text (all, only headings or nothing), and the marks of it
+    # and those around it.
+    path: list[tuple[str, str, str, frozenset[str]]] = []
     text: list[str] = []
     at = 0
 
@@ -127,7 +136,8 @@ def _marked_blocks(page: str) -> Iterator[tuple[str, str, frozenset[str], str]]:
         else:
             names = _NAMES.findall(found[3])
             skipped = tag in NOT_MAIN_TAGS
-            marks = frozenset() if tag in WHOLE_TAGS else _marks(names)
+            # A heading's or paragraph's name tells what it is about.
+            marks = frozenset() if tag in WHOLE_TAGS | TEXT_TAGS else _marks(names)
             if tag in INLINE_TAGS and not skipped and not marks:
                 text.append(" " if main and tag == "br" else "")
                 continue
@@ -137,14 +147,18 @@ def _marked_blocks(page: str) -> Iterator[tuple[str, str, frozenset[str], str]]:
             if tag in RAW_TAGS:
                 end = re.compile(f"</{tag}", re.I).search(page, at)
                 at = end.start() if end else len(page)
-            elif tag not in VOID_TAGS and (skipped or marks or tag not in TEXT_TAGS):
+            elif tag not in VOID_TAGS and (skipped or marks or tag not in TEXT_TAGS or (tag in HEADINGS and not main)):
                 above = path[-1][1] + ">" if path else ""
-                inside = path[-1][2] if path else True
+                inside = path[-1][2] if path else "all"
+                if tag == "header" and inside and any(one[0] in ("article", "main") for one in path):
+                    inside, skipped = "headings", False  # it has the article's title
+                elif tag in HEADINGS and inside == "headings":
+                    inside = "all"
                 around = path[-1][3] if path else frozenset()
-                path.append((tag, above + _name(tag, names), inside and not skipped, around | marks))
+                path.append((tag, above + _name(tag, names), "" if skipped else inside, around | marks))
                 if tag in ("main", "article") and inside:
                     yield path[-1][1], "", around, tag
-        main = path[-1][2] if path else True
+        main = path[-1][2] == "all" if path else True
     yield from flush()
 
 
