@@ -21,8 +21,8 @@ BITS = 6
 WINDOW = 0.15
 BLOCK_VECTORS = 8_192
 MIN_BLOCKS = 20
-# So few vectors are searched whole: the windows on all curves would hold about as many together.
-WHOLE_VECTORS = 4_096
+# A window holds at least this many vectors, so that a query's neighbours have room in it.
+WHOLE_VECTORS = 20 * NEIGHBOURS
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
