@@ -15,7 +15,7 @@ from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.quality import GOOD, quality_score, train
-from tidemark.llm.text import words
+from tidemark.llm.text import SPACE, words
 from tidemark.sources.tables import table_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,7 +29,7 @@ def reject_bad(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that many of them share; those that had no other line go."""
-    kept = dedup_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    kept = dedup_lines(docs).where((F.col("n_dropped") == 0) | (F.trim("text", F.lit(SPACE)) != ""))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
 
 
