@@ -93,6 +93,25 @@ def test_url_templates_learn_from_labelled_urls(spark):
     assert {(r.path.split("/")[1], r.verdict, r.template) for r in rows} == {("shop", "block", "/shop/*"), ("news", "allow", "/news/*")}
 
 
+def test_url_templates_reach_any_depth(spark):
+    """Made-up rules that decide some URLs five segments down; repeated rows are judged alike."""
+    rules = (("block", "a.com", "/x/y/z/bad/1"), ("allow", "a.com", "/x/y/z/good/1"))
+    urls = [(i % 300, f"http://a.com/x/y/z/{kind}/{i % 300}", "") for i in range(400) for kind in ("bad", "good")]
+    rows = url_filter.judge_urls(spark.createDataFrame(urls, PAGES), rules).collect()
+    undecided = [r for r in rows if r.rule is None]
+    assert len(rows) == 800 and {(r.path.split("/")[4], r.verdict, r.template) for r in undecided} == {
+        ("bad", "block", "/*/*/*/bad/*"), ("good", "allow", "/*/*/*/good/*")
+    }
+
+
+def test_url_templates_learn_from_other_hosts(spark):
+    """Made-up hosts: no rule names c.net, whose shop is like the blocked ones elsewhere."""
+    rules = (("block", "a.com", "/shop/"), ("block", "b.org", "/shop/"), ("allow", "com", "/"), ("allow", "org", "/"))
+    urls = [(i, f"http://{host}/{kind}/{i}", "") for i in range(60) for host in ("a.com", "b.org", "c.net") for kind in ("shop", "news")]
+    rows = url_filter.judge_urls(spark.createDataFrame(urls, PAGES), rules).where("host = 'c.net'").collect()
+    assert {(r.path.split("/")[1], r.verdict) for r in rows} == {("shop", "block"), ("news", "allow")}
+
+
 def test_quality_on_held_out_documents(spark):
     scores = quality.quality_scores(spark, data_dir("sf0.1")).where("held_out")
     labels = spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet").where("quality is not null")
@@ -101,6 +120,18 @@ def test_quality_on_held_out_documents(spark):
         assert np.mean([r.predicted == label for r in rows if r.quality == label]) > 0.97
 
 
+def test_quality_learns_from_long_documents(spark):
+    """Invented texts, one of each kind, of 300,000 characters; null and repeated rows change nothing."""
+    texts = ["Plain words make a calm sentence here.\n" * 8_000, "$$$ BUY NOW!!! 9999 ###\n" * 13_000]
+    rows = [(7, texts[0]), (8, texts[1]), (8, texts[1]), (9, None), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(7, 1), (8, 0), (8, 0), (None, 1)], "doc_id long, quality int")
+    assert labels.where(quality.held_out(F.col("doc_id"))).isEmpty()
+    scored = docs.select("doc_id", quality.quality_score(F.col("text"), quality.train(docs, labels)).alias("score")).collect()
+    assert all((r.score > 0.9) == (r.doc_id == 7) for r in scored if r.doc_id != 9) and len(scored) == 5
+    assert quality.train(docs, labels, max_bytes=100) is None
+
+
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 4), (3, 3), (4, 2)])
 def test_hilbert_curve_visits_neighbouring_cells(dimensions, bits):
     cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dimensions), -1).reshape(-1, dimensions)
@@ -163,6 +194,15 @@ def test_pipeline_on_odd_rows(spark):
     assert mixed.columns[:5] == docs.columns
 
 
+def test_near_duplicate_stage_compares_rows_by_text(spark, tmp_path):
+    """Made-up rows: repeated ids with unlike texts, rows without an id, equal rows and near copies."""
+    text = lambda word: " ".join(f"{word}{i}" for i in range(100))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("a") + " end"), (None, text("c")), (None, text("d")), (3, text("c"))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted(row.text[0] for row in kept) == ["a", "b", "c", "d"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     pages = spark.createDataFrame([], PAGES)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import shingle_hashes
-from tidemark.sources.tables import small, table_path
+from tidemark.llm.text import shingle_hashes, words
+from tidemark.sources.tables import table_path
 
 WIDTH = 5
 CONTAINMENT = 0.8
 SKETCH = 16
+# Items with more hashes than this in total (16 MB) are joined without broadcasting.
+BROADCAST_HASHES = 2_000_000
+
+
+def _widths(text: Column) -> Column:
+    """Words per shingle of an item: ``WIDTH``, or all its words if they are fewer."""
+    return F.least(F.size(words(text)), F.lit(WIDTH))
 
 
 def _retained(items: DataFrame) -> DataFrame:
@@ -39,28 +46,32 @@ def find_contaminated(
 
     Returns doc_id, item_id and containment, the share of the item's distinct 5-grams found
     anywhere in the whole document, where that is at least ``containment``. Words are compared
-    with A-Z lower-cased. Items under five words are too common to mark a leak and match nothing,
-    as do null and empty texts. Repeated rows of a table give one pair.
+    with A-Z lower-cased. An item of fewer words is one shingle, which documents hold where those
+    words follow each other. Null and empty texts match nothing. Repeated rows of a table give one
+    pair.
     """
-    items = items.select("item_id", shingle_hashes(F.col("text"), WIDTH).alias("shingles")).where(
-        (F.size("shingles") > 0) & F.col("item_id").isNotNull()
-    )
+    items = items.where("item_id is not null").withColumn("width", _widths(F.col("text"))).where("width > 0")
+    # At most WIDTH different numbers; only those in use are looked for in the documents.
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
+    shingles = F.coalesce(*(F.when(F.col("width") == width, shingle_hashes(F.col("text"), width)) for width in widths or [WIDTH]))
+    items = items.select("item_id", shingles.alias("shingles"))
+    n_hashes = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    hinted = F.broadcast if n_hashes <= BROADCAST_HASHES else lambda frame: frame
+    held = F.flatten(F.array(*(shingle_hashes(F.col("text"), width) for width in widths or [WIDTH])))
     documents = documents.select("doc_id", "text")
-    values = documents.select(
-        "doc_id", F.explode(shingle_hashes(F.col("text"), WIDTH)).alias("value")
-    )
+    values = documents.select("doc_id", F.explode(held).alias("value"))
     candidates = (
-        values.join(small(_retained(items)), "value")
+        values.join(hinted(_retained(items)), "value")
         .groupBy("doc_id", "item_id", "retained")
         .agg(F.count("*").alias("hits"))
         # A contained item shares about 80% of its values; a fifth leaves room for chance.
         .where(F.col("hits") * 5 >= F.col("retained"))
         .select(F.col("doc_id").alias("id"), "item_id")
     )
-    pairs = candidates.join(small(items), "item_id").join(
+    pairs = candidates.join(hinted(items), "item_id").join(
         documents, F.col("id").eqNullSafe(F.col("doc_id"))
     )
-    found = F.size(F.array_intersect("shingles", shingle_hashes(F.col("text"), WIDTH)))
+    found = F.size(F.array_intersect("shingles", held))
     return (
         pairs.select("doc_id", "item_id", (found / F.size("shingles")).alias("containment"))
         .where(F.col("containment") >= containment)

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.wordhash import text_blocks, word_hashes
 from tidemark.sources.tables import table_path
 
 TRAINING_DOCS = 3_000
-# Longer documents are scored like any other but are not used for training.
-TRAINING_CHARS = 200_000
+# Bytes of text that are collected for training, at most.
+TRAINING_BYTES = 32_000_000
+# Lines that are trained as one chain, at most; longer texts make several.
+CHAIN_LINES = 200
 STEPS = 300
 GOOD = 0.5
 
@@ -120,6 +122,11 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = STEPS) -> LineModel:
     blocks = list(line_features(texts))
     per_text = np.concatenate([block[0] for block in blocks])
     features = np.concatenate([block[2] for block in blocks])
+    chains = -(-per_text // CHAIN_LINES)
+    last = np.cumsum(chains) - 1
+    rest = per_text - (chains - 1) * CHAIN_LINES
+    labels, per_text = np.repeat(labels, chains), np.full(chains.sum(), CHAIN_LINES)
+    per_text[last] = rest
     order, counts = _by_place(per_text)
     features, truth = features[order], np.repeat(labels, per_text)[order]
     # Lines of good and of bad texts weigh the same in total, so that 0.5 separates them.
@@ -161,16 +168,26 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def train(documents: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> LineModel | None:
-    """A model from at most ``max_docs`` labelled documents, chosen by hash; None without any."""
+def train(
+    documents: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_bytes: int = TRAINING_BYTES
+) -> LineModel | None:
+    """A model from a bounded sample of labelled documents; None without any.
+
+    At most ``max_docs`` are chosen by hash, long ones included. Should their texts pass ``max_bytes``
+    together, the longest of them are left out. Of rows that share a doc_id, one is used.
+    """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id")).limit(max_docs)
     )
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
     rows = (
-        documents.select("doc_id", "text").where(F.char_length("text") <= TRAINING_CHARS)
-        .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
+        documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+        .withColumn("bytes", F.sum(size).over(Window.orderBy(size, "doc_id")))
+        .where(F.col("bytes") <= max_bytes)
+        .select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
     )
     if not rows.num_rows:
         return None

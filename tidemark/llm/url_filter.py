@@ -19,7 +19,6 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-LEVELS = 3
 MIN_URLS = 20
 MIN_DEVIATION = 3.0
 SMOOTHING = 10.0
@@ -45,46 +44,54 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return F.array_max(F.array(*fits))
 
 
-def _templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (host, path, labelled, blocked) with the template of each path in its host's tree.
+def _templates(urls: DataFrame, tree: str, template: str) -> DataFrame:
+    """``urls`` (path, labelled, blocked) with the ``template`` of each path in the tree it is in.
 
-    The tree grows level by level. A segment stays a branch of its own if at least ``MIN_URLS``
-    URLs share it and its labelled URLs are blocked clearly more or less often than those of all
-    its siblings. Other segments vary or behave alike, and become one wildcard branch. What lies
-    below the last level is part of that level's branch.
+    URLs with the same value in column ``tree`` share a tree, which grows level by level. A segment
+    stays a branch of its own if at least ``MIN_URLS`` URLs share it and its labelled URLs are blocked
+    clearly more or less often than those of all its siblings. Other segments vary or behave alike,
+    and become one wildcard branch. The tree is complete once no branch has enough URLs with unlike
+    labels to split again; what lies below is part of the branch.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    tree = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(LEVELS):
+    urls = urls.withColumn("segments", segments).withColumn(template, F.lit(""))
+    level = 0
+    while True:
         # Kept, as each level reads the one above several times.
-        tree = stored(tree.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")
-        children = tree.where(F.col("segment").isNotNull()).groupBy("host", "template", "segment").agg(
+        urls = stored(urls.withColumn("segment", F.get("segments", F.lit(level))), "url-tree")
+        children = urls.where(F.col("segment").isNotNull()).groupBy(tree, template, "segment").agg(
             F.count("*").alias("n"), F.sum("labelled").alias("n_labelled"), F.sum("blocked").alias("n_blocked")
         )
-        parents = children.groupBy("host", "template").agg(
-            (F.sum("n_blocked") / F.nullif(F.sum("n_labelled"), F.lit(0))).alias("rate")
+        parents = (
+            children.groupBy(tree, template)
+            .agg(F.sum("n").alias("n_urls"), (F.sum("n_blocked") / F.nullif(F.sum("n_labelled"), F.lit(0))).alias("rate"))
+            .where((F.col("n_urls") >= MIN_URLS) & (F.col("rate") > 0) & (F.col("rate") < 1))
         )
+        if parents.isEmpty():
+            break
         expected = F.col("n_labelled") * F.col("rate")
-        deviation = F.abs(F.col("n_blocked") - expected) / F.sqrt(expected * (1 - F.col("rate")) + 1e-9)
+        deviation = F.abs(F.col("n_blocked") - expected) / F.sqrt(expected * (1 - F.col("rate")))
         branches = (
-            children.where(F.col("n") >= MIN_URLS)
-            .join(parents, ["host", "template"])
-            .where((F.col("n_labelled") > 0) & (deviation >= MIN_DEVIATION))
-            .select("host", "template", "segment", F.lit(True).alias("own"))
+            children.where((F.col("n") >= MIN_URLS) & (F.col("n_labelled") > 0))
+            .join(parents, [tree, template])
+            .where(deviation >= MIN_DEVIATION)
+            .select(tree, template, "segment", F.lit(True).alias("own"))
         )
         name = F.when(F.col("own"), F.col("segment")).when(F.col("segment").isNotNull(), F.lit("*"))
-        tree = tree.join(branches, ["host", "template", "segment"], "left").withColumn(
-            "template", F.concat("template", F.coalesce(F.concat(F.lit("/"), name), F.lit("")))
+        urls = urls.join(branches, [tree, template, "segment"], "left").withColumn(
+            template, F.concat(template, F.coalesce(F.concat(F.lit("/"), name), F.lit("")))
         ).drop("own")
-    return stored(tree.drop("segments", "segment"), "url-tree")
+        level += 1
+    below = F.when(F.col("segment").isNotNull(), "/*").otherwise("")
+    return urls.withColumn(template, F.regexp_replace(F.concat(template, below), r"(/\*)+$", "/*")).drop("segments", "segment")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """A verdict for every URL: that of the longest fitting rule, else that of its template.
 
     URLs that a rule decides serve as labelled examples. A template's share of blocked examples is
-    smoothed towards its host's share, and that towards the share among all hosts; templates above
-    ``MAX_BLOCKED`` are blocked. Returns page_id, host, path, rule (null if none fits), verdict and
+    smoothed towards that of the same template on all hosts, this towards the host's share, and that
+    towards the share among all URLs; templates above ``MAX_BLOCKED`` are blocked. Returns page_id, host, path, rule (null if none fits), verdict and
     template. Null URLs and those without ``://`` have an empty host and path and are judged like
     any other; repeated rows are judged alike.
     """
@@ -98,14 +105,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
             F.coalesce(F.col("fit.verdict") == "block", F.lit(False)).cast("int").alias("blocked"),
         )
     )
-    tree = _templates(urls)
-    templates = tree.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-    hosts = templates.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("b").alias("host_b"))
-    overall = hosts.agg((F.sum("host_b") / F.nullif(F.sum("host_n"), F.lit(0))).alias("rate")).first().rate or 0.0
-    host_rate = (F.col("host_b") + SMOOTHING * overall) / (F.col("host_n") + SMOOTHING)
-    rate = (F.col("b") + SMOOTHING * host_rate) / (F.col("n") + SMOOTHING)
-    rejected = templates.join(hosts, "host").select("host", "template", (rate > MAX_BLOCKED).alias("rejected"))
-    return tree.join(rejected, ["host", "template"]).select(
+    tree = _templates(_templates(urls.withColumn("all", F.lit("")), "all", "shared"), "host", "template")
+    counts = tree.groupBy("host", "template", "shared").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
+    total = lambda key, name: counts.groupBy(key).agg(F.sum("n").alias(f"{name}_n"), F.sum("b").alias(f"{name}_b"))
+    overall = counts.agg((F.sum("b") / F.nullif(F.sum("n"), F.lit(0))).alias("rate")).first().rate or 0.0
+    smoothed = lambda blocked, n, towards: (F.col(blocked) + SMOOTHING * towards) / (F.col(n) + SMOOTHING)
+    rate = smoothed("b", "n", smoothed("shared_b", "shared_n", smoothed("host_b", "host_n", F.lit(overall))))
+    rejected = counts.join(total("host", "host"), "host").join(total("shared", "shared"), "shared").select(
+        "host", "template", "shared", (rate > MAX_BLOCKED).alias("rejected")
+    )
+    return tree.join(rejected, ["host", "template", "shared"]).select(
         "page_id", "host", "path", "rule",
         F.coalesce("decided", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
         "template",
