@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.contamination import find_contaminated
+from tidemark.llm.contamination import WIDTH, find_contaminated
 from tidemark.llm.frames import stored
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.mixing import mix_sources
@@ -34,15 +34,24 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Documents without a doc_id all stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null")).select(*COLUMNS)
+    """One document of each group of near duplicates.
+
+    Rows are compared by their texts, also where they share a doc_id or have none. Texts without
+    words are no duplicates; of equal rows one stays.
+    """
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    kept = near_duplicates(docs.select(F.col("row").alias("doc_id"), "text")).where("kept")
+    kept = kept.select(F.col("doc_id").alias("row")).distinct()
+    return docs.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no item of the table ``benchmark``."""
-    found = find_contaminated(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    """Documents that hold no item of the table ``benchmark``.
+
+    Items under five words stand in ordinary prose too, so they make no document go.
+    """
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    found = find_contaminated(docs, items.where(F.size(words(F.col("text"))) >= WIDTH))
     leaks = found.select(F.col("doc_id").alias("leak")).distinct()
     return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak")), "left_anti").select(*COLUMNS)
 
