@@ -73,6 +73,10 @@ class Files:
         """Delete a file or folder; only for what the running job made itself."""
         self._fs.delete(self._hadoop.Path(path), True)
 
+    def remove_at_exit(self, path: str) -> None:
+        """Delete a file or folder that the running job made when its application ends."""
+        self._fs.deleteOnExit(self._hadoop.Path(path))
+
     def set_time(self, path: str, millis: int) -> None:
         """Set a file's modification time."""
         self._fs.setTimes(self._hadoop.Path(path), millis, -1)
