@@ -58,6 +58,19 @@ def test_headings_beside_the_body_are_kept(tag):
         assert extraction.main_text(page, winner) == f"Title\nIntro\n{body.strip()}"
 
 
+def test_articles_in_several_containers_are_whole(spark):
+    part = lambda word, n: f"<p>{' '.join([word] * n)}</p>"
+    page = lambda n: (
+        f"<html><body><div id=page><div class=start>{part('one', 30 + n)}</div><div class=rest>{part('two', 20)}</div>"
+        "<div class=teaser><p>Read on</p></div></div></body></html>"
+    )
+    want = lambda n: " ".join(["one"] * (30 + n)) + "\n" + " ".join(["two"] * 20)
+    rows = [(n, "http://a.org/1", page(n)) for n in range(5)]
+    got = {r.page_id: r.text for r in extraction.extract_main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {n: want(n) for n in range(5)}
+    assert extraction.main_text(page(0), None) == want(0)
+
+
 def test_archives_round_trip(spark, tmp_path):
     large = "<p>é\r\n\r\n" * 300
     rows = [(1, "http://a.org/ x%", large), (7, None, large), (3, "u", large), (4, "u", None), (5, "u", "s"), (6, "u", "s"), (5, "u", "s")]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import stored
 from tidemark.llm.url_filter import host_and_path
 from tidemark.sources.tables import small, table_path
 
@@ -189,18 +190,32 @@ def _belongs(at: str, path: str) -> bool:
     return path.startswith(f"{at}>") and re.split("[>.]", at.rpartition(">")[2])[0] not in ("", "html", "body")
 
 
-def main_text(page: str, winner: str | None) -> str:
-    """The article around the containers at ``winner``, or around the page's own best if it has none."""
+def winning_paths(scores: dict[str, float]) -> list[str]:
+    """The path with the highest score, then those in the same parent with half of that or more.
+
+    The latter hold the rest of an article in several containers. An article or main element needs none.
+    """
+    best = min(scores, key=lambda one: (-scores[one], one))
+    parent = best.rpartition(">")[0]
+    if not parent or _WHOLE.search(best):
+        return [best]
+    beside = [one for one in scores if one != best and one.rpartition(">")[0] == parent]
+    return [best, *sorted(one for one in beside if 2 * scores[one] >= scores[best])]
+
+
+def main_text(page: str, winner: str | None, *beside: str) -> str:
+    """The article around the containers at ``winner`` and ``beside``, or around the page's own best.
+
+    The latter is for pages that have nothing at ``winner``.
+    """
     found = blocks(page)
-    for path in (winner, None):
-        if path is None and found:
-            scores = container_scores(found)
-            path = min(scores, key=lambda one: (-scores[one], one))
-        if path is not None:
-            path = _whole(path)
-            if path == "" or any(at == path or at.startswith(f"{path}>") for at, _ in found):
-                return "\n".join(line for at, line in found if _belongs(at, path))
-    return ""
+    if not found:
+        return ""
+    whole = None if winner is None else _whole(winner)
+    if whole is None or whole and not any(at == whole or at.startswith(f"{whole}>") for at, _ in found):
+        winner, *beside = winning_paths(container_scores(found))
+    paths = {_whole(path) for path in (winner, *beside)}
+    return "\n".join(line for at, line in found if any(_belongs(at, path) for path in paths))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -208,7 +223,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Every page scores its containers by the text in them. The scores are votes for the containers'
     tag-class paths, summed per host; the text then comes from the article around the host's
-    winning path, or around the page's own best container where the page lacks that path. Returns page_id, url and text:
+    winning paths, or around the page's own best containers where the page lacks the first of them.
+    Returns page_id, url and text:
     blocks in page order, one per line, with character references decoded. Null and empty pages
     have an empty text. Pages without a host vote together; repeated rows vote and count each.
     """
@@ -228,21 +244,30 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     votes = pages.select(host.alias("host"), "html").mapInArrow(vote, "host string, path string, votes double")
     # Rounded, so that the order in which votes are added cannot decide between equal paths.
-    votes = votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes"))
-    winners = votes.groupBy(F.col("host").alias("of")).agg(
-        F.min(F.struct((-F.col("votes")).alias("rank"), "path"))["path"].alias("winner")
+    votes = stored(votes.groupBy("host", "path").agg(F.round(F.sum("votes"), 6).alias("votes")), "extraction")
+    # A page gives at most 1.5 votes, so few paths of a host can have a tenth of all.
+    totals = votes.groupBy(F.col("host").alias("of")).agg(
+        F.sum("votes").alias("total"), F.min(F.struct((-F.col("votes")).alias("rank"), "path"))["path"].alias("best")
+    )
+    winners = (
+        votes.join(totals, F.col("host").eqNullSafe(F.col("of")))
+        .where((F.col("path") == F.col("best")) | (F.col("votes") * 10 >= F.col("total")))
+        .groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("path", "votes"))).alias("scores"))
     )
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), path.as_py()) for page, path in zip(batch["html"], batch["winner"])]
+            texts = [
+                main_text(page.as_py(), *winning_paths(dict(scores.as_py())) if scores.is_valid else [None])
+                for page, scores in zip(batch["html"], batch["scores"])
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
 
     return (
         pages.join(small(winners), host == F.col("of"), "left")
-        .select("page_id", "url", "html", "winner")
+        .select("page_id", "url", "html", "scores")
         .mapInArrow(extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
     )
 
