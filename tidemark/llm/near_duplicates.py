@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.frames import stored
+from tidemark.llm.frames import discard, stored
 from tidemark.llm.text import let
 from tidemark.llm.wordhash import mix, shingle_sets
 from tidemark.sources.tables import table_path
@@ -168,7 +168,10 @@ def _families(documents: DataFrame, sets: DataFrame, width: int, percent: int) -
     dealt = stored(
         _bands(texts, width).join(sets.select("node", "n"), "node").withColumn("unshared", F.lit(0)), "duplicates"
     )
-    return connected_components(near_hub.unionAll(_near_hubs(dealt, sets, percent)))
+    near_new_hub = _near_hubs(dealt, sets, percent)
+    families = connected_components(near_hub.unionAll(near_new_hub))
+    discard(lists, near_hub, nodes, dealt, near_new_hub)
+    return families
 
 
 def _links(width: int, percent: int):
@@ -251,6 +254,7 @@ def _exact_links(
     alone = {"home": F.col("node"), "asks": F.lit(True), "largest": F.lit(None).cast("long")}
     links = linked(within.withColumns(alone))
     if large.isEmpty():
+        discard(texts)
         return links
     homes = connected_components(links).withColumnRenamed("component", "home")
     placed = large.join(homes, "node", "left").withColumn("home", F.coalesce("home", "node"))
@@ -267,7 +271,9 @@ def _exact_links(
         "family", "block", "node", "text", "home", "largest", F.lit(False).alias("asks"),
         F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
     )
-    return links.unionAll(linked(visits.select(*columns).unionAll(visited.select(*columns))))
+    links = links.unionAll(linked(visits.select(*columns).unionAll(visited.select(*columns))))
+    discard(texts)
+    return links
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
