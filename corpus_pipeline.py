@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import WIDTH, find_contaminated
-from tidemark.llm.frames import stored
+from tidemark.llm.frames import discard, stored
 from tidemark.llm.line_dedup import dedup_lines
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
@@ -90,6 +90,9 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training mix of the table ``documents``."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    kept = []
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), "pipeline")
+        discard(*kept)
+        kept = [docs]
     return docs
