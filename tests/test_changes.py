@@ -114,6 +114,17 @@ def test_compaction_splits_days_at_the_target_size(spark, scratch):
     assert second == {day: r.files_after for day, r in first.items()}
 
 
+def test_compaction_writes_each_file_in_its_own_task(spark, scratch):
+    """Parts that shared a task would end in one file, several times the target size."""
+    rows = tables.read_readings(spark, f"{data_dir('sf0.01')}/readings_raw.parquet").select(*RAW_COLUMNS)
+    changes.append(rows.repartition(24), scratch)
+    size = sum(Files(spark, scratch).sizes(f"{scratch}/day=2026-03-09").values())
+    report = {r.day: r for r in upkeep.compact_raw_days(spark, scratch, target_size=size // 12 + 1).collect()}
+    assert report["2026-03-09"].files_after == 12
+    held = spark.read.parquet(f"{scratch}/day=2026-03-09").groupBy(F.input_file_name()).count()
+    assert held.agg(F.max("count")).first()[0] < 1.5 * report["2026-03-09"].rows / 12
+
+
 def test_table_is_restored_from_the_log(spark, scratch):
     source = data_dir("sf0.001")
     history = tables.read_readings(spark, f"{source}/readings_raw.parquet").select(*RAW_COLUMNS)

@@ -16,6 +16,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task that writes to a few partitions passes its rows straight on to their files. Without this
+    # it first sorts all of them by partition, which takes memory for every row.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 

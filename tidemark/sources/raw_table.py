@@ -8,6 +8,7 @@ deployment form of the same append (the Iceberg runtime is not bundled here).
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,20 @@ def by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "day")
 
 
+def in_parts(rows: DataFrame, parts: dict[str, int]) -> DataFrame:
+    """The rows of the days in ``parts``, each day dealt to that many tasks that get no other rows.
+
+    Equal rows land in the same task. The column ``part`` has the task's number.
+    """
+    starts = accumulate(parts.values(), initial=0)
+    deal = rows.sparkSession.createDataFrame(
+        [(day, start, count) for (day, count), start in zip(parts.items(), starts)], "day string, start int, parts int"
+    )
+    part = F.col("start") + F.pmod(F.xxhash64(*RAW_COLUMNS), "parts").cast("int")
+    dealt = rows.join(F.broadcast(deal), "day").withColumn("part", part).drop("start", "parts")
+    return dealt.repartitionById(sum(parts.values()), "part")
+
+
 def append_raw(rows: DataFrame, path: str, name: str | None = None, change: str | None = None) -> str | None:
     """Append rows (the raw columns) to the table; never upserts or removes anything.
 
@@ -131,12 +146,9 @@ def compact(spark: SparkSession, path: str, target_size: int = 512 << 20) -> Dat
     merged = {part: count for part, count in wanted.items() if count < len(before[part])}
     table = spark.read.schema(RAW).parquet(path)
     if merged:
-        counts = spark.createDataFrame(
-            [(unescape(part), count) for part, count in merged.items()], "day string, n_files int"
-        )
-        # One task writes one file: days are dealt whole, or in n_files equal parts.
-        dealt = only_days(table, [unescape(part) for part in merged]).join(F.broadcast(counts), "day").withColumn("part", F.pmod(F.xxhash64(*RAW_COLUMNS), "n_files"))
-        dealt = dealt.repartition(sum(merged.values()), "day", "part").select(*RAW_COLUMNS)
+        # One task writes one file.
+        parts = {unescape(part): count for part, count in merged.items()}
+        dealt = in_parts(only_days(table, list(parts)), parts).select(*RAW_COLUMNS)
         changes.replace(dealt, path, f"compact/{uuid.uuid4().hex}")
     after = day_files()
     report = spark.createDataFrame(
