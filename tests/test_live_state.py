@@ -135,6 +135,22 @@ def test_quality_history(spark, scratch, messages, pieces, limits):
             assert r.approx_median is None
 
 
+def test_log_in_send_order_has_small_files(spark, scratch):
+    """However few the steps, no task sorts more than a file's messages, and every step comes in order."""
+    rows = log.read_log(spark, f"{data_dir(SCALE)}/reading_log.parquet")
+    total = rows.count()
+    log.write_in_send_order(rows, f"{scratch}/log", 2, file_messages=total // 8)
+    per_file = spark.read.parquet(f"{scratch}/log").groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] < total / 4
+    steps = []
+    log.stream_log(
+        spark, f"{scratch}/log", max_files_per_trigger=log.files_per_step(spark, f"{scratch}/log", 2)
+    ).writeStream.foreachBatch(
+        lambda part, _: steps.append(part.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first())
+    ).option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(steps) == 2 and steps[0][1] <= steps[1][0] and steps[0][2] + steps[1][2] == total
+
+
 def test_repeated_sends(spark, scratch):
     """Against plain Python, with the log cut into one batch and into nine, and a short memory."""
     rows = log.read_log(spark, f"{data_dir('odd')}/reading_log.parquet")

@@ -99,14 +99,23 @@ def write_log(messages: DataFrame, path: str, fmt: str = "parquet", partitions:
     ).write.mode("append").format(fmt).options(**(options or {})).save(path)
 
 
-def write_in_send_order(messages: DataFrame, path: str, files: int) -> None:
-    """Lay a log out as ``files`` Parquet files, each holding the messages sent after those before.
+def write_in_send_order(messages: DataFrame, path: str, steps: int, file_messages: int = 1_000_000) -> None:
+    """Lay a log out as Parquet files, each holding the messages sent after those before.
 
-    A stream that takes one file at a time then replays the log as it came in.
+    A stream that takes ``files_per_step`` files at a time then replays the log as it came in, in
+    ``steps`` steps. A step is one file, or several of up to about ``file_messages`` messages, as one
+    task sorts and writes each file.
     """
+    files = steps * max(1, -(-messages.count() // (steps * file_messages)))
     dealt = messages.select(*LOG.fieldNames()).repartitionByRange(files, "timestamp", "partition", "offset")
     dealt.sortWithinPartitions("timestamp", "partition", "offset").write.parquet(path)
     # File streams take files by modification time, and tasks end in any order.
     kept = Files(messages.sparkSession, path)
     for order, name in enumerate(kept.names(path)):
         kept.set_time(f"{path}/{name}", 1_000 * (order + 1))
+
+
+def files_per_step(spark: SparkSession, path: str, steps: int) -> int:
+    """How many files of a log from ``write_in_send_order`` a stream takes at a time."""
+    files = [name for name in Files(spark, path).names(path) if name.startswith("part-")]
+    return max(1, -(-len(files) // steps))

@@ -251,7 +251,8 @@ def minute_rollup_repair(spark: SparkSession, tables_dir: str, out: str | None =
     if not fs.has_hidden_entries(spark, f"{base}/log"):
         logsrc.write_in_send_order(messages, f"{base}/log", batches)
     start_minute_rollup(spark, f"{base}/log", limits, f"{base}/rollup", f"{base}/_checkpoint",
-                        available_now=True, max_files_per_trigger=1).awaitTermination()
+                        available_now=True,
+                        max_files_per_trigger=logsrc.files_per_step(spark, f"{base}/log", batches)).awaitTermination()
     rollup_table.correct(spark, f"{base}/rollup", batch.log_rollup(messages, limits))
     return rollup_table.read(spark, f"{base}/rollup")
 

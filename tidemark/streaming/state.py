@@ -184,7 +184,8 @@ def quality_history(spark: SparkSession, tables_dir: str, loads: int = 4, out: s
         messages = logsrc.read_log(spark, tables.table_path(tables_dir, "reading_log"))
         logsrc.write_in_send_order(messages, f"{base}/log", loads)
     start_quality_history(
-        spark, f"{base}/log", limits, f"{base}/figures", f"{base}/_checkpoint", available_now=True, max_files_per_trigger=1
+        spark, f"{base}/log", limits, f"{base}/figures", f"{base}/_checkpoint", available_now=True,
+        max_files_per_trigger=logsrc.files_per_step(spark, f"{base}/log", loads),
     ).awaitTermination()
     return read_history(spark, f"{base}/figures")
 
