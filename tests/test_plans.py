@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.operators import ingest, lateness, offsets, quality, routing
-from tidemark.plans import batch
-from tidemark.sources import raw_table
+from tidemark.plans import batch, upkeep
+from tidemark.sources import changes, raw_table
 from tidemark.sources.log import read_log
 from tidemark.sources.tables import read_limits, table_path
 
@@ -49,6 +49,22 @@ def test_raw_write_keeps_a_small_day_in_one_file(spark, scratch):
     assert files.groupBy("day").count().agg(F.max("count")).first()[0] == 1
 
 
+def test_restoring_shuffles_readings_once(spark, scratch, monkeypatch):
+    """From the log and the table to the mended days, readings are dealt among tasks a single time."""
+    log = read_log(spark, table_path(data_dir("sf0.001"), "reading_log"))
+    for _ in range(2):
+        raw_table.append_raw(ingest.raw_rows(log), scratch)
+    plans, replace = [], changes.replace
+
+    def recorded(rows, table, *args, **kw):
+        plans.append(_plan(rows).split("== Initial Plan ==")[0])
+        return replace(rows, table, *args, **kw)
+
+    monkeypatch.setattr(changes, "replace", recorded)
+    assert upkeep.restore_from_log(spark, scratch, log)
+    assert len(plans) == 1 and len(re.findall(r"(?<!\w)Exchange ", plans[0])) == 1
+
+
 def test_restart_skips_read_offsets_in_the_scan(spark):
     log = read_log(spark, table_path(data_dir("sf0.01"), "reading_log"))
     commits = spark.createDataFrame([(0, 100), (1, None), (2, 0)], "partition int, committed_offset long")

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import session
-from tidemark.fs import Files
+from tidemark.functions.timefn import day_key
 from tidemark.operators import ingest
 from tidemark.schema import RAW_COLUMNS
 from tidemark.sources import changes, raw_table
 
 TARGET_SIZE = 512 << 20
+# Readings that one task compares with the log; it writes as many to a file.
+TASK_ROWS = 1_000_000
 
 
 def compact_raw_days(spark: SparkSession, table: str, target_size: int = TARGET_SIZE) -> DataFrame:
@@ -33,22 +38,26 @@ def restore_from_log(spark: SparkSession, table: str, log: DataFrame) -> list[st
     """
     session.configure(spark)
     changes.settle(spark, table)
-    path = session.run_dir(spark, "sent_readings")
-    rows = ingest.raw_rows(log).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("sent"))
-    rows.withColumn("held", F.lit(0).cast("long")).write.parquet(path)
-    sent = spark.read.parquet(path)
-
-    def counts(days: list[str]) -> DataFrame:
-        held = raw_table.read_raw(spark, table, days).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("held"))
-        both = sent.where(F.col("day").isin(days)).unionByName(held.withColumn("sent", F.lit(0).cast("long")))
-        return both.groupBy(*RAW_COLUMNS).agg(F.sum("sent").alias("sent"), F.sum("held").alias("held"))
-
-    days = [row.day for row in sent.select("day").distinct().collect()]
-    wrong = counts(days).where("sent > 0 AND sent <> held").select("day").distinct()
-    wrong = sorted(row.day for row in wrong.collect())
+    day = day_key(F.col("event_time")).alias("day")
+    logged = ingest.decode_log(log, fields=["event_time"]).where("decoded").groupBy(day).count()
+    sizes = Counter({row.day: row["count"] for row in logged.collect()})
+    held = raw_table.read_raw(spark, table, list(sizes))
+    sizes.update({row.day: row["count"] for row in held.groupBy("day").count().collect()})
+    if not sizes:
+        return []
+
+    # Equal rows meet in one task, which later writes them: the readings cross the network once.
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = ingest.raw_rows(log).select("*", one.alias("sent"), none.alias("held")).unionByName(
+        held.select(*RAW_COLUMNS, none.alias("sent"), one.alias("held"))
+    )
+    dealt = raw_table.in_parts(both, {day: -(-size // TASK_ROWS) for day, size in sizes.items()})
+    counts = dealt.groupBy("part", *RAW_COLUMNS).agg(F.sum("sent").alias("sent"), F.sum("held").alias("held"))
+    counts = counts.persist(StorageLevel.DISK_ONLY)
+    wrong = sorted(row.day for row in counts.where("sent > 0 AND sent <> held").select("day").distinct().collect())
     if wrong:
         times = F.when(F.col("sent") > 0, F.col("sent")).otherwise(F.col("held")).cast("int")
-        right = counts(wrong).select(*RAW_COLUMNS, F.explode(F.array_repeat(F.lit(1), times))).select(*RAW_COLUMNS)
-        changes.replace(raw_table.by_day(right), table)
-    Files(spark, path).remove(path)
+        right = raw_table.only_days(counts, wrong).select(*RAW_COLUMNS, F.explode(F.array_repeat(F.lit(1), times)))
+        changes.replace(right.select(*RAW_COLUMNS), table)
+    counts.unpersist()
     return wrong
